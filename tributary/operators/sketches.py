@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import ship_package
+
 _SUMMARY_SCHEMA = "item string, cnt long, is_total boolean"
 
 
@@ -44,6 +46,7 @@ def heavy_hitters(df: DataFrame, item: str, support: float, k: int) -> DataFrame
     true count).  Every item at or above ``support * N`` is reported; an item is
     reported only if its true count is at least ``(support - 1/(k+1)) * N``.
     """
+    ship_package(df.sparkSession)
     rows = df.select(F.col(item).cast("string").alias(item)).where(F.col(item).isNotNull())
     summaries = rows.mapInPandas(_misra_gries(k, item), _SUMMARY_SCHEMA)
     total = summaries.where("is_total").agg(F.sum("cnt")).scalar()

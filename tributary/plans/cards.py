@@ -127,3 +127,30 @@ def topic_replay(spark: SparkSession, base_dir: str, end: str = "2025-06-15T00:0
     from tributary.operators.scans import replay_until
     records = card_records(spark, base_dir)
     return replay_until(records, end).select("partition", "offset", "key", "value", "timestamp")
+
+
+def approx_distinct_accounts_hourly(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per hour: exact keyed records and the estimated number of distinct account keys."""
+    from tributary.operators.sketches import capped_distinct
+    keyed = card_records(spark, base_dir).where(F.col("key").isNotNull())
+    agg = keyed.groupBy(floor_time("timestamp", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("key", rsd).alias("_est"))
+    return agg.select("hour_start", "records", F.least("_est", "records").cast("long").alias("accounts"))
+
+
+def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day: valid amount count, approximate median and 95th percentile."""
+    from tributary.functions.time import utc_date
+    valid = tx.valid_amounts(card_records(spark, base_dir))
+    agg = valid.groupBy(utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("amount", [0.5, 0.95], accuracy).alias("_q"))
+    return agg.select("day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def approx_heavy_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts sending at least 1% of keyed records, counts within 0.1% of all records."""
+    from tributary.operators.sketches import heavy_hitters
+    keyed = tx.with_account(card_records(spark, base_dir)).where(F.col("key").isNotNull())
+    hh = heavy_hitters(keyed, "account", support=0.01, k=1000)
+    return hh.select(F.col("account").alias("account_id"), F.col("cnt").alias("records"))

@@ -19,11 +19,22 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state of processors with timers and several state variables needs RocksDB."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def build_session(app_name: str = "tributary", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
@@ -66,3 +77,39 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared checkpoint root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Operators that run Python in tasks (pandas UDFs, grouped maps, stateful
+    processors) call this.  Clusters that install the package on every
+    executor lose nothing; elsewhere the package is zipped and distributed
+    with ``addPyFile``.
+    """
+    import zipfile
+
+    from pyspark import cloudpickle
+
+    import tributary
+
+    # Functions and classes of this package travel by value, so Python workers
+    # (including those of stateful streaming operators) need not import it.
+    cloudpickle.register_pickle_by_value(tributary)
+    sc = spark.sparkContext
+    ident = id(sc._jsc)
+    if ident in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tributary-code-"), "tributary.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(ident)
