@@ -56,3 +56,20 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = _validity(spark, base_dir).groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.coalesce("ok", F.lit(False))).alias("valid"))
     return agg.withColumn("rejected", F.col("records") - F.col("valid"))
+
+
+# Reference SQL (DuckDB dialect) for the offset audit.
+
+OFFSET_GAPS_SQL = """
+WITH rows AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM card_txns
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM stock_ticks
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM text_lines
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM employee_lines
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM location_lines),
+per AS (SELECT topic, "partition", "offset", count(*) AS copies, max("timestamp") AS ts FROM rows GROUP BY 1, 2, 3)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing, CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
+       max(ts) AS max_timestamp
+FROM per GROUP BY 1, 2
+"""

@@ -154,3 +154,59 @@ def approx_heavy_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = tx.with_account(card_records(spark, base_dir)).where(F.col("key").isNotNull())
     hh = heavy_hitters(keyed, "account", support=0.01, k=1000)
     return hh.select(F.col("account").alias("account_id"), F.col("cnt").alias("records"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# queries whose result plain SQL states exactly.
+
+DISTINCT_CARD_RECORDS_SQL = """
+SELECT DISTINCT "partition" AS source_partition, "offset" AS source_offset, key, value, "timestamp"
+FROM card_txns
+"""
+
+EXACTLY_ONCE_LOG_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM card_txns
+"""
+
+DECODED_ENVELOPE_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp",
+       try(decode(key)) AS key_text, try(decode(value)) AS value_text,
+       coalesce(try(decode(value)) IS NOT NULL, false) AS value_valid
+FROM card_txns
+"""
+
+DUPLICATE_SUBMISSIONS_SQL = """
+WITH r AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM card_txns WHERE value IS NOT NULL)
+SELECT key, value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_timestamp
+FROM r GROUP BY key, value HAVING count(*) >= 2
+"""
+
+PARTITION_HOURLY_LOAD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM card_txns)
+SELECT "partition", to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_start, count(*) AS records,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys
+FROM r GROUP BY 1, 2
+"""
+
+ACCOUNT_RECORD_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", key FROM card_txns WHERE key IS NOT NULL)
+SELECT decode(key) AS account_id, count(*) AS records FROM r GROUP BY 1
+"""
+
+LATEST_RECORD_PER_ACCOUNT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM card_txns WHERE key IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM r)
+SELECT decode(key) AS account_id, value, "timestamp", "partition", "offset" FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+REPLAY_UNTIL_MID_MONTH_SQL = """
+WITH r AS (SELECT DISTINCT * FROM card_txns),
+c AS (SELECT "partition", min("offset") AS cut FROM r
+      WHERE "timestamp" >= TIMESTAMPTZ '2025-06-15 00:00:00+00' GROUP BY 1)
+SELECT r."partition", r."offset", r.key, r.value, r."timestamp"
+FROM r LEFT JOIN c ON r."partition" = c."partition"
+WHERE c.cut IS NULL OR r."offset" < c.cut
+"""

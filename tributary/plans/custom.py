@@ -122,3 +122,15 @@ def live_table_join(spark: SparkSession, base_dir: str) -> DataFrame:
     runner.run_available(jobs.live_join_stream(spark, emp_log, loc_log), out + "-ckpt",
                          sinks.batch_overwriter(out))
     return spark.read.parquet(out).drop("batch_id")
+
+
+# Reference SQL (DuckDB dialect) for the user-code queries with a fixed answer.
+
+EMPLOYEES_REKEYED_BY_LOCATION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employee_lines WHERE value IS NOT NULL),
+f AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS p FROM e)
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN len(p) = 3 THEN p[3] ELSE '' END AS key,
+       CASE WHEN len(p) = 3 THEN p[2] || ':' || p[1] ELSE ':' END AS value
+FROM f
+"""

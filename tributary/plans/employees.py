@@ -93,3 +93,76 @@ def location_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
                           ["loc_name"]).drop("versions")
     joined = joins.lookup_join(current.drop("versions"), table, "loc_id")
     return joined.groupBy("loc_id", "loc_name").agg(F.count(F.lit(1)).alias("headcount"))
+
+
+# Reference SQL (DuckDB dialect) for the employee and location queries.
+
+_PARSED_LINES = """
+WITH e0 AS (SELECT DISTINCT * FROM employee_lines WHERE value IS NOT NULL),
+e1 AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM e0),
+emp AS (SELECT "partition", "offset", "timestamp", len(f) = 3 AS is_valid,
+               CASE WHEN len(f) = 3 THEN f[1] ELSE '' END AS first_name,
+               CASE WHEN len(f) = 3 THEN f[2] ELSE '' END AS last_name,
+               CASE WHEN len(f) = 3 THEN f[3] ELSE '' END AS loc_id FROM e1),
+l0 AS (SELECT DISTINCT * FROM location_lines WHERE value IS NOT NULL),
+l1 AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM l0),
+loc AS (SELECT "partition", "offset", "timestamp", len(f) = 2 AS is_valid,
+               CASE WHEN len(f) = 2 THEN f[1] ELSE '' END AS loc_id,
+               CASE WHEN len(f) = 2 THEN f[2] ELSE '' END AS loc_name FROM l1),
+final_loc AS (SELECT loc_id, loc_name, "timestamp", versions FROM (
+                SELECT *, row_number() OVER (PARTITION BY loc_id ORDER BY "timestamp" DESC, "offset" DESC) AS rn,
+                       count(*) OVER (PARTITION BY loc_id) AS versions FROM loc) WHERE rn = 1)
+"""
+
+PARSED_EMPLOYEES_SQL = _PARSED_LINES + """
+SELECT "partition", "offset", "timestamp", first_name, last_name, loc_id, is_valid FROM emp
+"""
+
+PARSED_LOCATIONS_SQL = _PARSED_LINES + """
+SELECT "partition", "offset", "timestamp", loc_id, loc_name, is_valid FROM loc
+"""
+
+LOCATION_TABLE_SQL = _PARSED_LINES + """
+SELECT loc_id, loc_name, "timestamp" AS updated_at, versions FROM final_loc
+"""
+
+EMPLOYEES_WITH_FINAL_LOCATION_SQL = _PARSED_LINES + """
+SELECT e."partition" AS emp_partition, e."offset" AS emp_offset, e.loc_id,
+       e.last_name || ':' || e.first_name || ':' || f.loc_name AS value
+FROM emp e JOIN final_loc f ON e.loc_id = f.loc_id
+"""
+
+EMPLOYEES_WITH_LOCATION_AS_OF_SQL = _PARSED_LINES + """,
+j AS (SELECT e."partition" AS emp_partition, e."offset" AS emp_offset, e.loc_id, e.first_name, e.last_name,
+             e."timestamp", l.loc_name,
+             row_number() OVER (PARTITION BY e."partition", e."offset" ORDER BY l."timestamp" DESC, l."offset" DESC) AS rn
+      FROM emp e JOIN loc l ON e.loc_id = l.loc_id AND l."timestamp" <= e."timestamp")
+SELECT emp_partition, emp_offset, loc_id, last_name || ':' || first_name || ':' || loc_name AS value, "timestamp"
+FROM j WHERE rn = 1
+"""
+
+EMPLOYEES_WITHOUT_LOCATION_SQL = _PARSED_LINES + """,
+first_seen AS (SELECT loc_id, min("timestamp") AS first_time FROM loc GROUP BY 1)
+SELECT e."partition", e."offset", e."timestamp", e.loc_id,
+       CASE WHEN f.first_time IS NULL THEN 'never' ELSE 'later' END AS reason
+FROM emp e LEFT JOIN first_seen f ON e.loc_id = f.loc_id
+WHERE f.first_time IS NULL OR e."timestamp" < f.first_time
+"""
+
+LOCATION_RENAMES_SQL = _PARSED_LINES + """,
+v AS (SELECT *, lag(loc_name) OVER (PARTITION BY loc_id ORDER BY "timestamp", "offset") AS old_name,
+             row_number() OVER (PARTITION BY loc_id ORDER BY "timestamp", "offset") AS rn
+      FROM loc WHERE is_valid)
+SELECT loc_id, "timestamp", "offset", old_name, loc_name AS new_name FROM v WHERE rn = 1 OR old_name <> loc_name
+"""
+
+HEADCOUNT_PER_LOCATION_SQL = _PARSED_LINES + """,
+cur AS (SELECT first_name, last_name, loc_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY first_name, last_name
+                                       ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+          FROM emp WHERE is_valid) WHERE rn = 1),
+fin AS (SELECT loc_id, loc_name FROM (
+          SELECT *, row_number() OVER (PARTITION BY loc_id ORDER BY "timestamp" DESC, "offset" DESC) AS rn
+          FROM loc WHERE is_valid) WHERE rn = 1)
+SELECT c.loc_id, f.loc_name, count(*) AS headcount FROM cur c JOIN fin f ON c.loc_id = f.loc_id GROUP BY 1, 2
+"""

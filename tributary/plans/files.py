@@ -43,3 +43,29 @@ def file_relay(spark: SparkSession, base_dir: str, folder: str = "inbox") -> Dat
     return lines.select(file_name("path").alias("file_name"), "line_no", "value",
                         F.concat(printable(F.lit(None).cast("string")), F.lit(":"), printable("value"))
                         .alias("sink_line"))
+
+
+# Reference SQL (DuckDB dialect) for the file queries.
+
+_FILE_LINES = """
+WITH f AS (SELECT path, string_split_regex(content, '\\r\\n|\\r|\\n') AS parts FROM source_files),
+g AS (SELECT path, CASE WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] ELSE parts END AS lines FROM f),
+x AS (SELECT path, unnest(lines) AS value, CAST(generate_subscripts(lines, 1) AS BIGINT) AS line_no FROM g)
+"""
+
+CONSTANT_KEY_LINES_SQL = _FILE_LINES + """
+SELECT 'myKey' AS key, value, path, line_no FROM x
+"""
+
+KEYED_LINES_SQL = _FILE_LINES + """
+SELECT path, line_no, substr(value, 1, strpos(value, ':') - 1) AS key, substr(value, strpos(value, ':') + 1) AS value
+FROM x WHERE strpos(value, ':') > 0
+"""
+
+DROP_FOLDER_SINK_LINES_SQL = _FILE_LINES + """
+SELECT regexp_extract(path, '[^/]*$') AS file_name, line_no, value, 'null:' || value AS sink_line
+FROM x
+WHERE starts_with(path, 'inbox/') AND strpos(substr(path, 7), '/') = 0
+  AND starts_with(regexp_extract(path, '[^/]*$'), 'file-source')
+  AND NOT suffix(regexp_extract(path, '[^/]*$'), 'done')
+"""

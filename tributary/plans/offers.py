@@ -74,3 +74,14 @@ def account_spend_segments(spark: SparkSession, base_dir: str, k: int = 4) -> Da
     c1 = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("segment") + 1)
     c2 = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("segment") + 1)
     return assigned.select("account_id", "n", "x1", "x2", "segment", c1.alias("c1"), c2.alias("c2"))
+
+
+# Reference SQL (DuckDB dialect) for acceptance statistics.
+
+ACCEPTANCE_BY_TENURE_SQL = """
+SELECT tenure_months, count(*) AS offers, count(accepted) AS answered,
+       count(*) FILTER (WHERE accepted = 1) AS accepted,
+       CASE WHEN count(accepted) > 0
+            THEN CAST(count(*) FILTER (WHERE accepted = 1) AS DOUBLE) / count(accepted) END AS rate
+FROM offer_outcomes GROUP BY 1
+"""

@@ -38,3 +38,36 @@ def avro_employee_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "employees-avro")
     publish_employees_avro(spark, staff_records(spark, base_dir), path)
     return read_avro(spark, path, EMPLOYEE_RECORD_SCHEMA).select(*EMPLOYEE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for staff conformance.
+
+_CONFORMED = """
+WITH r AS (SELECT *, CASE WHEN firstName IS NULL THEN 'missing_first_name'
+                          WHEN lastName IS NULL THEN 'missing_last_name'
+                          WHEN status IS NOT NULL AND status NOT IN ('SALARY', 'HOURLY', 'PART_TIME', 'RETIRED')
+                            THEN 'bad_status'
+                          WHEN phoneNumber IS NOT NULL AND (phoneNumber.areaCode IS NULL OR phoneNumber.prefix IS NULL
+                                                            OR phoneNumber.number IS NULL) THEN 'incomplete_phone'
+                     END AS reject_reason
+           FROM staff_records),
+c AS (SELECT key, firstName, nickName, lastName,
+             CASE WHEN reject_reason IS NULL THEN coalesce(age, -1) ELSE age END AS age,
+             CASE WHEN reject_reason IS NULL THEN coalesce(emails, []::VARCHAR[]) ELSE emails END AS emails,
+             CASE WHEN reject_reason IS NULL AND phoneNumber IS NOT NULL
+                  THEN struct_pack(areaCode := phoneNumber.areaCode,
+                                   countryCode := coalesce(phoneNumber.countryCode, ''),
+                                   prefix := phoneNumber.prefix, number := phoneNumber.number)
+                  ELSE phoneNumber END AS phoneNumber,
+             CASE WHEN reject_reason IS NULL THEN coalesce(status, 'SALARY') ELSE status END AS status,
+             updated_at, reject_reason
+      FROM r)
+"""
+
+CONFORMED_STAFF_SQL = _CONFORMED + """
+SELECT key, firstName, nickName, lastName, age, emails, phoneNumber, status, updated_at, reject_reason FROM c
+"""
+
+ACCEPTED_EMPLOYEES_SQL = _CONFORMED + """
+SELECT key, firstName, nickName, lastName, age, emails, phoneNumber, status FROM c WHERE reject_reason IS NULL
+"""

@@ -81,3 +81,52 @@ def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     occ = token_occurrences(text_records(spark, base_dir), with_empty=False)
     hh = sketches.heavy_hitters(occ, "token", support=0.005, k=2000)
     return hh.select(F.col("token").alias("word"), F.col("cnt").alias("count"))
+
+
+# Reference SQL (DuckDB dialect) for the text queries.
+
+_LINES = """
+WITH l AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM text_lines WHERE value IS NOT NULL)
+"""
+_TOKENS = """
+CASE WHEN value = '' THEN ['']
+     WHEN NOT regexp_matches(value, '[A-Za-z0-9_]') THEN []::VARCHAR[]
+     WHEN regexp_matches(value, '^[^A-Za-z0-9_]') THEN list_concat([''], regexp_extract_all(value, '[A-Za-z0-9_]+'))
+     ELSE regexp_extract_all(value, '[A-Za-z0-9_]+') END
+"""
+
+TOKEN_COUNTS_SQL = _LINES + f"""
+, t AS (SELECT unnest({_TOKENS}) AS token FROM l)
+SELECT token, count(*) AS count FROM t GROUP BY 1
+"""
+
+WORD_COUNTS_AS_TEXT_SQL = _LINES + """
+, w AS (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM l WHERE key IS NOT NULL)
+SELECT word, CAST(count(*) AS VARCHAR) AS count FROM w GROUP BY 1
+"""
+
+WORD_COUNTS_SQL = _LINES + """
+, w AS (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM l WHERE key IS NOT NULL)
+SELECT word, count(*) AS count FROM w GROUP BY 1
+"""
+
+RUNNING_TOKEN_COUNTS_SQL = _LINES + f"""
+, t AS (SELECT "partition", "offset", "timestamp", {_TOKENS} AS toks FROM l),
+o AS (SELECT "partition", "offset", "timestamp", unnest(toks) AS token, generate_subscripts(toks, 1) AS pos FROM t)
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, token,
+       count(*) OVER (PARTITION BY token ORDER BY "timestamp", "partition", "offset", pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM o
+"""
+
+TOP_100_WORDS_SQL = _LINES + """
+, w AS (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM l),
+c AS (SELECT word, count(*) AS count FROM w GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM c ORDER BY count DESC, word LIMIT 100
+"""
+
+WORD_COUNTS_PER_SOURCE_SQL = _LINES + """
+, w AS (SELECT key AS source, unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM l WHERE key IS NOT NULL)
+SELECT source, word, count(*) AS count FROM w GROUP BY 1, 2
+"""

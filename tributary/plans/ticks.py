@@ -105,3 +105,108 @@ def keyed_text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     records = tick_records(spark, base_dir)
     line = F.concat(printable("key"), F.lit(":"), printable("value"))
     return records.select("partition", "offset", line.alias("line"))
+
+
+# Reference SQL (DuckDB dialect) for the tick queries.
+
+_TICKS_WITH_STREAM_TIME = """
+WITH r AS (SELECT DISTINCT * FROM stock_ticks),
+t AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time,
+             coalesce(regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INTEGER) IS NOT NULL, false)
+               AS price_ok
+      FROM r)
+"""
+
+
+def _kept_ticks_sql(seconds: int) -> str:
+    return _TICKS_WITH_STREAM_TIME + f""",
+k AS (SELECT key AS symbol, try_cast(value AS INTEGER) AS price, "timestamp", "partition", "offset",
+             to_timestamp(floor(epoch("timestamp") / {seconds}) * {seconds}) AS window_start,
+             to_timestamp(floor(epoch("timestamp") / {seconds}) * {seconds} + {seconds}) AS window_end
+      FROM t
+      WHERE key IS NOT NULL AND price_ok
+        AND (stream_time IS NULL
+             OR to_timestamp(floor(epoch("timestamp") / {seconds}) * {seconds} + {seconds})
+                >= stream_time - INTERVAL 1 DAY))
+"""
+
+
+def _window_average_sql(source: str) -> str:
+    return source + """
+SELECT symbol, window_start, window_end, count(*) AS n, CAST(sum(price) AS BIGINT) AS total,
+       CAST(CASE WHEN sum(price) >= 0 THEN sum(price) // count(*) ELSE -((-sum(price)) // count(*)) END AS BIGINT)
+         AS avg_price
+FROM k GROUP BY symbol, window_start, window_end
+"""
+
+
+MINUTE_WINDOW_AVERAGE_SQL = _window_average_sql(_kept_ticks_sql(60))
+SECOND_WINDOW_AVERAGE_SQL = _window_average_sql(_kept_ticks_sql(1))
+
+MINUTE_WINDOW_RECOMPUTE_SQL = _window_average_sql("""
+WITH r AS (SELECT DISTINCT * FROM stock_ticks),
+k AS (SELECT key AS symbol, try_cast(value AS INTEGER) AS price,
+             to_timestamp(floor(epoch("timestamp") / 60) * 60) AS window_start,
+             to_timestamp(floor(epoch("timestamp") / 60) * 60 + 60) AS window_end
+      FROM r WHERE key IS NOT NULL AND regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INTEGER) IS NOT NULL)
+""")
+
+MINUTE_WINDOW_CHANGELOG_SQL = _kept_ticks_sql(60) + """,
+c AS (SELECT "partition", "offset", symbol, window_start,
+             count(*) OVER w AS n, CAST(sum(price) OVER w AS BIGINT) AS total
+      FROM k WINDOW w AS (PARTITION BY symbol, window_start ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT "partition", "offset", symbol, window_start, n, total,
+       CAST(CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END AS BIGINT) AS avg_price
+FROM c
+"""
+
+LATE_TICKS_SQL = _TICKS_WITH_STREAM_TIME + """
+SELECT "partition", "offset", key AS symbol, "timestamp", stream_time,
+       epoch_ms(stream_time) - epoch_ms("timestamp") AS lag_ms,
+       CASE WHEN to_timestamp(floor(epoch("timestamp") / 60) * 60 + 60) < stream_time - INTERVAL 1 DAY
+            THEN 'dropped' ELSE 'accepted' END AS status
+FROM t WHERE "timestamp" < stream_time
+"""
+
+VALID_TICKS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stock_ticks)
+SELECT "partition", "offset", key AS symbol, try_cast(value AS INTEGER) AS price, "timestamp"
+FROM r WHERE key IS NOT NULL AND regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INTEGER) IS NOT NULL
+"""
+
+LATEST_PRICE_PER_SYMBOL_SQL = """
+WITH v AS (""" + VALID_TICKS_SQL + """),
+l AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn,
+             count(*) OVER (PARTITION BY symbol) AS ticks FROM v)
+SELECT symbol, price, "timestamp", ticks FROM l WHERE rn = 1
+"""
+
+TICK_COUNTS_PER_SYMBOL_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stock_ticks WHERE key IS NOT NULL),
+v AS (SELECT *, coalesce(regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INTEGER) IS NOT NULL, false)
+               AS ok FROM r)
+SELECT key AS symbol, count(*) FILTER (WHERE ok) AS valid, count(*) FILTER (WHERE NOT ok) AS invalid,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM v GROUP BY 1
+"""
+
+TICK_AUDIT_LINES_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp",
+       topic || ' ' || CAST("partition" AS VARCHAR) || ' ' || CAST("offset" AS VARCHAR) || ' ' || coalesce(value, 'null')
+         AS audit
+FROM stock_ticks
+"""
+
+HOURLY_OHLC_SQL = """
+WITH v AS (""" + VALID_TICKS_SQL + """)
+SELECT symbol, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_start,
+       first(price ORDER BY "timestamp", "partition", "offset") AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY "timestamp", "partition", "offset") AS close, count(*) AS n
+FROM v GROUP BY 1, 2
+"""
+
+KEYED_TEXT_LINES_SQL = """
+SELECT DISTINCT "partition", "offset", coalesce(key, 'null') || ':' || coalesce(value, 'null') AS line FROM stock_ticks
+"""
