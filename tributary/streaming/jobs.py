@@ -172,3 +172,69 @@ def start_keyed_text_sink(spark: SparkSession, topic: str, sink_folder: str, che
 
 def _log_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
+
+
+def start_location_table(spark: SparkSession, location_log: str, table: str, changelog: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
+    """The location table as streaming state: latest name and version count per id.
+
+    Each micro-batch emits the ids it changed (update mode); they are written
+    to a changelog and merged into the keyed table.  The state is bounded by
+    the number of locations.
+    """
+    from tributary.operators.upserts import merge_latest
+    locs = parse_locations(read_topic_stream(spark, location_log, _log_schema(spark, location_log)))
+    agg = locs.groupBy("loc_id").agg(
+        F.max_by(F.struct("loc_name", "timestamp"), F.struct("timestamp", "offset")).alias("_w"),
+        F.count(F.lit(1)).alias("versions"))
+    table_rows = agg.select("loc_id", F.col("_w.loc_name").alias("loc_name"),
+                            F.col("_w.timestamp").alias("updated_at"), "versions")
+    log_changes = sinks.batch_overwriter(changelog)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            log_changes(batch, batch_id)
+            merge_latest(batch, table, ["loc_id"], ["versions"])
+        finally:
+            batch.unpersist()
+
+    return runner.start(table_rows, checkpoint, write, output_mode="update", available_now=available_now,
+                        name="location_table")
+
+
+def start_account_counts(spark: SparkSession, card_log: str, changelog: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
+    """All-time record count per account key as a changelog (update mode) over the exactly-once log."""
+    records = read_topic_stream(spark, card_log, _log_schema(spark, card_log)).where(F.col("key").isNotNull())
+    counts = records.groupBy(F.col("key").cast("string").alias("account_id")).agg(F.count(F.lit(1)).alias("records"))
+    return runner.start(counts, checkpoint, sinks.batch_overwriter(changelog), output_mode="update",
+                        available_now=available_now, name="account_counts")
+
+
+def start_latest_transactions(spark: SparkSession, card_log: str, table: str, changelog: str, checkpoint: str,
+                              available_now: bool = False) -> StreamingQuery:
+    """The per-account table view of the card log; a null value deletes the account.
+
+    Changed keys, deletions included (null value), go to the changelog; the
+    keyed table is merged with tombstones for deleted keys.
+    """
+    from tributary.operators.upserts import merge_latest
+    records = read_topic_stream(spark, card_log, _log_schema(spark, card_log)).where(F.col("key").isNotNull())
+    latest = records.groupBy(F.col("key").cast("string").alias("account_id")).agg(
+        F.max_by(F.struct("value", "timestamp", "partition", "offset"),
+                 F.struct("timestamp", "partition", "offset")).alias("_w"))
+    rows = latest.select("account_id", "_w.value", "_w.timestamp", "_w.partition", "_w.offset")
+    log_changes = sinks.batch_overwriter(changelog)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            log_changes(batch, batch_id)
+            merge_latest(batch, table, ["account_id"], ["timestamp", "partition", "offset"],
+                         delete_when=F.col("value").isNull())
+        finally:
+            batch.unpersist()
+
+    return runner.start(rows, checkpoint, write, output_mode="update", available_now=available_now,
+                        name="latest_transactions")
