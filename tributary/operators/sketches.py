@@ -1,8 +1,11 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna sketch (``percentile_approx``); both aggregate
-partially on the map side.  Heavy hitters use a Misra-Gries summary of ``k``
+Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``),
+which keeps an exact list of hashed coupons while a group is small and a
+fixed-size register array (2^lg_k entries) once it grows, so small groups are
+counted exactly and large ones within about 0.8 / sqrt(2^lg_k / 1.2).
+Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``).  All
+aggregate partially on the map side.  Heavy hitters use a Misra-Gries summary of ``k``
 counters per task, merged by summing: every estimate is at most the true count
 and at least the true count minus ``N / (k + 1)`` (Agarwal et al., *Mergeable
 Summaries*, PODS 2012), whatever the key skew.
@@ -55,6 +58,6 @@ def heavy_hitters(df: DataFrame, item: str, support: float, k: int) -> DataFrame
     return merged.where(F.col("cnt") >= threshold).select(F.col("item").alias(item), "cnt")
 
 
-def capped_distinct(c: Column | str, upper: Column, rsd: float) -> Column:
-    """Estimated distinct count, never above a known upper bound."""
-    return F.least(F.approx_count_distinct(c, rsd), upper)
+def distinct_estimate(c: Column | str, lg_k: int = 14) -> Column:
+    """Estimated number of distinct values (an aggregate expression)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))

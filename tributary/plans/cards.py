@@ -129,12 +129,12 @@ def topic_replay(spark: SparkSession, base_dir: str, end: str = "2025-06-15T00:0
     return replay_until(records, end).select("partition", "offset", "key", "value", "timestamp")
 
 
-def approx_distinct_accounts_hourly(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_accounts_hourly(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Per hour: exact keyed records and the estimated number of distinct account keys."""
-    from tributary.operators.sketches import capped_distinct
+    from tributary.operators.sketches import distinct_estimate
     keyed = card_records(spark, base_dir).where(F.col("key").isNotNull())
     agg = keyed.groupBy(floor_time("timestamp", 3600).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("key", rsd).alias("_est"))
+        F.count(F.lit(1)).alias("records"), distinct_estimate("key", lg_k).alias("_est"))
     return agg.select("hour_start", "records", F.least("_est", "records").cast("long").alias("accounts"))
 
 

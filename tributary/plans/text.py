@@ -59,7 +59,7 @@ def payload_convert(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoded.withColumn("decoded", json_string_value("encoded"))
 
 
-def approx_vocabulary_size(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
     """Lines, word occurrences and estimated distinct words per source and overall.
 
     One pass with ``rollup``: the grand total row has a null source, so the
@@ -71,7 +71,7 @@ def approx_vocabulary_size(spark: SparkSession, base_dir: str, rsd: float = 0.00
         F.grouping("source").alias("_total"),
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("lines"),
         F.count("word").alias("words"),
-        F.approx_count_distinct("word", rsd).alias("_est"))
+        sketches.distinct_estimate("word", lg_k).alias("_est"))
     agg = agg.where((F.col("_total") == 1) | F.col("source").isNotNull())
     return agg.select("source", "lines", "words", F.least("_est", "words").cast("long").alias("distinct_words"))
 

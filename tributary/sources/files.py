@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import file_lines
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 # The drop-folder convention: files named file-source* are picked up, and a
 # name ending in 'done' marks a file that was already handled.
 SOURCE_PREFIX = "file-source"
@@ -31,14 +33,18 @@ def read_text_files(spark: SparkSession, folder: str, recursive: bool = False,
 
 def read_text_files_stream(spark: SparkSession, folder: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of a folder as a stream of (``path``, ``content``); each file is read once."""
-    reader = spark.readStream.option("wholetext", "true")
+    """New files of a folder as a stream of (``path``, ``content``); each file is read once.
+
+    The binary file source hands over each file whole (the streaming text
+    source would split it into lines); content is decoded as UTF-8.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.text(folder)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    df = reader.load(folder)
+    return df.select("path", F.col("content").cast("string").alias("content"))
 
 
 def lines_of_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
