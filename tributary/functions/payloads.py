@@ -64,10 +64,14 @@ def with_payload(df: DataFrame, value: str = "value", fields: list[str] | None =
     text_col, obj_col, n_col = f"{prefix}_text", f"{prefix}_obj", f"{prefix}_n"
     text = F.col(text_col)
     df = df.withColumn(text_col, utf8_text(value))
-    df = df.withColumns({
-        n_col: F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))),
-        obj_col: F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _payload_schema(fields), _JSON_OPTIONS),
-    })
+    # The parse is produced by a one-row generator: filters on its output
+    # cannot be pushed below it, so each payload is parsed exactly once instead
+    # of once per reference in a pushed-down predicate.
+    parsed = F.struct(
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias(n_col),
+        F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _payload_schema(fields), _JSON_OPTIONS)
+        .alias(obj_col))
+    df = df.select("*", F.inline(F.array(parsed)))
     obj, n = F.col(obj_col), F.col(n_col)
     amount = obj["v"][amount_field]
     reason = (

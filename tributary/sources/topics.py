@@ -47,8 +47,16 @@ def read_topic_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per record: landing copies share ``(topic, partition, offset)``."""
+def distinct_records(df: DataFrame, keys: list[str] | None = None, identical_copies: bool = True) -> DataFrame:
+    """One row per record: landing copies share ``(topic, partition, offset)``.
+
+    Landings re-deliver whole rows, so by default copies are removed with
+    ``distinct()``, a hash aggregate on the row.  With
+    ``identical_copies=False`` one row per record id is kept with
+    ``dropDuplicates`` (a sort-based aggregate when rows hold binary columns).
+    """
+    if identical_copies and keys is None:
+        return df.distinct()
     keys = keys or [k for k in RECORD_ID if k in df.columns]
     return df.dropDuplicates(keys)
 

@@ -118,7 +118,8 @@ def start_word_count_snapshots(spark: SparkSession, log_table: str, out_folder:
                         name="word_count_snapshot")
 
 
-def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int | None = None) -> DataFrame:
+def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Durable per-word counts in keyed state, emitted on input (and on timers when given)."""
     ship_package(spark)
     use_rocksdb_state(spark)
@@ -129,10 +130,12 @@ def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int |
         WordCounter(snapshot_ms), WORD_COUNTER_OUTPUT, "Update", "ProcessingTime" if snapshot_ms else "None")
 
 
-def live_join_stream(spark: SparkSession, employee_log: str, location_log: str) -> DataFrame:
+def live_join_stream(spark: SparkSession, employee_log: str, location_log: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Both topics live: each employee matched to the location name held in state at its arrival."""
     ship_package(spark)
-    emps = parse_employees(read_topic_stream(spark, employee_log, _log_schema(spark, employee_log)))
+    emps = parse_employees(read_topic_stream(spark, employee_log, _log_schema(spark, employee_log),
+                                             max_files_per_trigger))
     locs = parse_locations(read_topic_stream(spark, location_log, _log_schema(spark, location_log), max_files_per_trigger))
     cols = ["loc_id", "side", "timestamp", "partition", "offset", "first_name", "last_name", "loc_name"]
     tagged = emps.select(F.lit(1).alias("side"), F.lit(None).cast("string").alias("loc_name"), "*").select(*cols) \
