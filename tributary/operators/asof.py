@@ -10,6 +10,7 @@ over many buckets and tasks, and no fact-event pairs are ever formed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tributary.functions.time import floor_time
 
 def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str],
                    fact_ts: str = "timestamp", event_ts: str = "timestamp",
-                   bucket_seconds: int = 1, shuffle_partitions: int | None = None) -> DataFrame:
+                   bucket_seconds: int = 1) -> DataFrame:
     """Add to each fact ``prior_<m>`` (sum of event column ``m``) and ``prior_last``
     (latest event time) over the key's events stamped strictly before the fact.
 
@@ -35,7 +36,10 @@ def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str
                       F.lit(False).alias("_is_fact"),
                       *[F.col(m).cast("long").alias(f"_m_{m}") for m in sums], F.col(event_ts).alias("_ets"))
     u = f.unionByName(e).where(F.col("_k").isNotNull()).withColumn("_b", floor_time("_t", bucket_seconds))
-    u = u.repartition(shuffle_partitions, "_k", "_b") if shuffle_partitions else u.repartition("_k", "_b")
+    # Both the in-bucket window and the bucket totals read these narrow rows;
+    # keeping them avoids reading and cleaning the events twice.  The window
+    # shuffles them by (key, bucket); the totals aggregate map-side first.
+    u = u.persist(StorageLevel.MEMORY_AND_DISK)
 
     inside = Window.partitionBy("_k", "_b").orderBy("_t", "_tie").rowsBetween(Window.unboundedPreceding, -1)
     within = u.select(*fact_cols, "_k", "_b", "_is_fact",

@@ -16,13 +16,20 @@ SCAN_BLOCK = 100_000
 
 
 def running_max_before(df: DataFrame, value: str, out: str, group: list[str] | None = None,
-                       order: str = "offset", block: int = SCAN_BLOCK) -> DataFrame:
+                       order: str = "offset", block: int = SCAN_BLOCK, source: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows earlier in ``order`` within
     ``group`` (null for the first row).  ``order`` must be a unique integer per group.
+
+    ``source`` may give the same rows with repeats (such as the raw landing
+    behind a de-duplicated ``df``): a maximum ignores repeats, so the block
+    maxima are then taken from a narrow scan of it instead of a second pass
+    over ``df``.
     """
     group = group or ["partition"]
     with_blk = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    per_block = with_blk.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
+    blocks_from = (source if source is not None else df).select(*group, order, value)
+    per_block = (blocks_from.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+                 .groupBy(*group, "_blk").agg(F.max(value).alias("_bmax")))
     carry = per_block.select(
         *group, "_blk",
         F.max("_bmax").over(Window.partitionBy(*group).orderBy("_blk")

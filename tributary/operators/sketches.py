@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def heavy_hitters(df: DataFrame, item: str, support: float, k: int) -> DataFrame
     """
     ship_package(df.sparkSession)
     rows = df.select(F.col(item).cast("string").alias(item)).where(F.col(item).isNotNull())
-    summaries = rows.mapInPandas(_misra_gries(k, item), _SUMMARY_SCHEMA)
+    # At most k + 1 rows per task; kept so the total and the merge share one pass.
+    summaries = rows.mapInPandas(_misra_gries(k, item), _SUMMARY_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     total = summaries.where("is_total").agg(F.sum("cnt")).scalar()
     merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("cnt"))
     threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * total

@@ -27,9 +27,14 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     return with_price(ticks).where(F.col("reject_reason").isNull())
 
 
-def with_stream_time(records: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Add ``stream_time``: the greatest record time at a smaller offset in the same partition."""
-    return running_max_before(records, "timestamp", "stream_time", group=group or ["partition"])
+def with_stream_time(records: DataFrame, group: list[str] | None = None,
+                     landing: DataFrame | None = None) -> DataFrame:
+    """Add ``stream_time``: the greatest record time at a smaller offset in the same partition.
+
+    ``landing`` (the raw rows behind ``records``, repeats included) lets the
+    per-block maxima come from a narrow column scan.
+    """
+    return running_max_before(records, "timestamp", "stream_time", group=group or ["partition"], source=landing)
 
 
 def with_window(df: DataFrame, seconds: int, ts: str = "timestamp") -> DataFrame:
@@ -44,12 +49,13 @@ def too_late(window_end: str = "window_end", stream_time: str = "stream_time",
     return F.coalesce(F.col(window_end) < limit, F.lit(False))
 
 
-def kept_ticks(records: DataFrame, window_seconds: int, grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
+def kept_ticks(records: DataFrame, window_seconds: int, grace_seconds: int = DEFAULT_GRACE_SECONDS,
+               landing: DataFrame | None = None) -> DataFrame:
     """Valid ticks with their window, minus those too late for it.
 
     Stream time is taken over all records of the partition, readable or not.
     """
-    timed = with_window(with_stream_time(records), window_seconds)
+    timed = with_window(with_stream_time(records, landing=landing), window_seconds)
     return valid_ticks(timed).where(~too_late(grace_seconds=grace_seconds))
 
 

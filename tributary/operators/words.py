@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ def running_counts(occurrences: DataFrame, token: str = "token", bucket_seconds:
     partially, a window over the (few) buckets of a token gives the carry from
     earlier buckets, and an exact window runs over one bucket at a time.
     """
-    occ = occurrences.withColumn("_bucket", floor_time("timestamp", bucket_seconds))
+    # Read by both the bucket counts and the in-bucket window.
+    occ = occurrences.withColumn("_bucket", floor_time("timestamp", bucket_seconds)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     per_bucket = occ.groupBy(token, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     carry = per_bucket.select(
         token, "_bucket",

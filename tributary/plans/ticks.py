@@ -30,7 +30,7 @@ def tick_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _window_average(spark: SparkSession, base_dir: str, seconds: int) -> DataFrame:
-    kept = tk.kept_ticks(tick_records(spark, base_dir), seconds)
+    kept = tk.kept_ticks(tick_records(spark, base_dir), seconds, landing=read_table(spark, base_dir, TICK_TABLE))
     return tk.window_average(kept).select("symbol", "window_start", "window_end", "n", "total", "avg_price")
 
 
@@ -52,13 +52,14 @@ def tick_window_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tick_window_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every intermediate window average, one row per accepted tick."""
-    kept = tk.kept_ticks(tick_records(spark, base_dir), 60)
+    kept = tk.kept_ticks(tick_records(spark, base_dir), 60, landing=read_table(spark, base_dir, TICK_TABLE))
     return tk.window_changelog(kept).select("partition", "offset", "symbol", "window_start", "n", "total", "avg_price")
 
 
 def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records stamped earlier than a record before them in their partition."""
-    timed = tk.with_window(tk.with_stream_time(tick_records(spark, base_dir)), 60)
+    timed = tk.with_window(tk.with_stream_time(tick_records(spark, base_dir),
+                                               landing=read_table(spark, base_dir, TICK_TABLE)), 60)
     late = timed.where(F.col("timestamp") < F.col("stream_time"))
     return late.select(
         "partition", "offset", F.col("key").alias("symbol"), "timestamp", "stream_time",
