@@ -160,3 +160,70 @@ def test_latest_transactions_stream_passes_deletions(spark, scratch):
     assert table == {"k2": b"v3"}
     changes = [(r.account_id, r.value) for r in spark.read.parquet(f"{scratch}/changes").orderBy("batch_id").collect()]
     assert ("k1", None) in changes
+
+
+def test_window_state_survives_restart(spark, scratch):
+    ticks = [("10", 0), ("30", 60), ("20", 5), ("5", 61), ("7", 62)]
+    _tick_files(f"{scratch}/ticks", ticks[:3])
+    out, ckpt = f"{scratch}/avg", f"{scratch}/ckpt"
+    runner.run_available(jobs.window_average_stream(spark, f"{scratch}/ticks", max_files_per_trigger=1), ckpt,
+                         sinks.batch_overwriter(out), output_mode="update")
+    _tick_files(f"{scratch}/ticks", ticks[3:])
+    runner.run_available(jobs.window_average_stream(spark, f"{scratch}/ticks", max_files_per_trigger=1), ckpt,
+                         sinks.batch_overwriter(out), output_mode="update")
+    changes = spark.read.parquet(out).orderBy("batch_id").collect()
+    last = {}
+    for r in changes:
+        last[r.window_start] = (r.n, r.total, r.avg_price)
+    assert last == {dt.datetime(1970, 1, 1, 0, 0): (2, 30, 15), dt.datetime(1970, 1, 1, 0, 1): (3, 42, 14)}
+
+
+def _line_files(folder, topic, rows_per_file):
+    epoch = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    for rows in rows_per_file:
+        t = pa.table({"key": pa.array([None] * len(rows), pa.string()), "value": [v for _, _, v in rows],
+                      "topic": [topic] * len(rows), "partition": pa.array([0] * len(rows), pa.int32()),
+                      "offset": pa.array([o for _, o, _ in rows], pa.int64()),
+                      "timestamp": pa.array([epoch + dt.timedelta(seconds=s) for s, _, _ in rows],
+                                            pa.timestamp("ms", tz="UTC"))})
+        _write_landing_files(folder, None, [t])
+
+
+def test_live_join_uses_state_between_batches(spark, scratch):
+    # Batch 1: a location and an employee; batch 2: a rename, then an employee
+    # stamped before the rename but arriving after it, and a later employee.
+    _line_files(f"{scratch}/locs", "locations", [[(2, 0, "1,Oslo")], [(4, 1, "1,Lima")]])
+    _line_files(f"{scratch}/emps", "employees", [[(1, 0, "Ann,Lee,1"), (3, 1, "Bo,Kim,1")],
+                                                 [(3, 2, "Cy,Roy,1"), (5, 3, "Di,Fox,1")]])
+    out = f"{scratch}/joined"
+    runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs", max_files_per_trigger=1),
+                         f"{scratch}/ckpt", sinks.batch_overwriter(out))
+    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert got == ["Fox:Di:Lima", "Kim:Bo:Oslo", "Roy:Cy:Oslo"]
+
+
+def test_location_table_stream_equals_batch(spark, sf001, scratch):
+    from tributary.operators.upserts import read_keyed_table
+    from tributary.plans.employees import current_locations
+    table = pq.read_table(f"{sf001}/location_lines.parquet")
+    n = table.num_rows
+    _write_landing_files(f"{scratch}/log", table, [table.slice(0, n // 2), table.slice(n // 2)])
+    _finish(jobs.start_location_table(spark, f"{scratch}/log", f"{scratch}/table", f"{scratch}/changes",
+                                      f"{scratch}/ckpt", available_now=True, max_files_per_trigger=1))
+    got = _rows(read_keyed_table(spark, f"{scratch}/table").select("loc_id", "loc_name", "updated_at", "versions"))
+    assert got == _rows(current_locations(spark, sf001))
+
+
+def test_account_count_changelog_ends_at_counts(spark, sf001, scratch):
+    from tributary.plans.cards import account_transaction_counts
+    table = pq.read_table(f"{sf001}/card_txns.parquet")
+    n = table.num_rows
+    log = f"{scratch}/log"
+    _finish(jobs.start_exactly_once_log(spark, f"{sf001}/card_txns.parquet", log, f"{scratch}/ckpt-log",
+                                        schema=spark.read.parquet(f"{sf001}/card_txns.parquet").schema,
+                                        available_now=True))
+    _finish(jobs.start_account_counts(spark, log, f"{scratch}/changes", f"{scratch}/ckpt", available_now=True))
+    changes = spark.read.parquet(f"{scratch}/changes")
+    final = changes.groupBy("account_id").agg(F.max("records").alias("records"))
+    assert _rows(final) == _rows(account_transaction_counts(spark, sf001))
+    assert n > 0
