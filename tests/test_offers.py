@@ -12,7 +12,8 @@ from tributary.plans import offers
 def _brute_force(facts, events):
     j = facts.join(events, (facts.account_id == events.account_id) & (events.timestamp < facts.offered_at), "left")
     return j.groupBy("offer_id").agg(
-        F.count(events.txns).alias("prior_txns"), F.coalesce(F.sum(events.candidates), F.lit(0)).alias("prior_candidates"),
+        F.count(events.txns).alias("prior_txns"),
+        F.coalesce(F.sum(events.candidates), F.lit(0)).alias("prior_candidates"),
         F.coalesce(F.sum(events.total), F.lit(0)).alias("prior_total"), F.max(events.timestamp).alias("last_txn_time"))
 
 

@@ -1,6 +1,5 @@
 """Approximate queries against exact answers computed by brute force."""
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tributary.operators.sketches import heavy_hitters
@@ -61,7 +60,8 @@ def test_heavy_hitters_with_one_hot_key(spark):
 
 def test_vocabulary_within_three_percent(spark, sf001):
     lines = distinct_records(spark.read.parquet(f"{sf001}/text_lines.parquet")).where(F.col("value").isNotNull())
-    occ = lines.select(F.col("key").alias("source"), F.explode(F.regexp_extract_all("value", F.lit("[A-Za-z0-9_]+"), 0)).alias("w"))
+    words = F.regexp_extract_all("value", F.lit("[A-Za-z0-9_]+"), 0)
+    occ = lines.select(F.col("key").alias("source"), F.explode(words).alias("w"))
     exact = {r.source: r.d for r in occ.where(F.col("source").isNotNull()).groupBy("source").agg(
         F.count_distinct("w").alias("d")).collect()}
     exact[None] = occ.select("w").distinct().count()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from collections import Counter
 
 from tributary.operators.transactions import instalment_candidates
-from tributary.schemas import TEXT_ENVELOPE
 from tributary.sources.topics import distinct_records
 from tributary.streaming import jobs, runner, sinks
 

@@ -38,7 +38,8 @@ def test_merge_deletes_with_tombstones(spark, scratch):
     table = f"{scratch}/acct"
     rows = spark.createDataFrame([("k1", b"v", t0), ("k2", b"w", t0)], "account_id string, value binary, ts timestamp")
     merge_latest(rows, table, ["account_id"], ["ts"], delete_when=F.col("value").isNull(), shards=1)
-    gone = spark.createDataFrame([("k1", None, t0 + dt.timedelta(seconds=1))], "account_id string, value binary, ts timestamp")
+    gone = spark.createDataFrame([("k1", None, t0 + dt.timedelta(seconds=1))],
+                                 "account_id string, value binary, ts timestamp")
     merge_latest(gone, table, ["account_id"], ["ts"], delete_when=F.col("value").isNull(), shards=1)
     assert [r.account_id for r in read_keyed_table(spark, table).collect()] == ["k2"]
 

@@ -17,7 +17,6 @@ from tributary.operators import ticks as tk
 from tributary.operators.transactions import instalment_candidates, with_account
 from tributary.plans.cards import card_records
 from tributary.plans.ticks import tick_records
-from tributary.schemas import BINARY_ENVELOPE
 from tributary.session import scratch_path
 from tributary.sources.topics import distinct_records, read_table, table_path
 from tributary.streaming import jobs, runner, sinks

@@ -56,7 +56,8 @@ def lookup_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _location_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     locs = locations(spark, base_dir).select("loc_id", "loc_name", "timestamp", "offset")
-    return joins.version_intervals(locs, "loc_id", LOCATION_ORDER).select("loc_id", "loc_name", "valid_from", "valid_to")
+    versions = joins.version_intervals(locs, "loc_id", LOCATION_ORDER)
+    return versions.select("loc_id", "loc_name", "valid_from", "valid_to")
 
 
 def employee_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def location_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that define or rename a location, with the name before and after."""
     valid = locations(spark, base_dir).where("is_valid")
     w = Window.partitionBy("loc_id").orderBy(*LOCATION_ORDER)
-    with_prev = valid.withColumn("old_name", F.lag("loc_name").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    with_prev = valid.withColumns({"old_name": F.lag("loc_name").over(w), "_first": F.row_number().over(w) == 1})
     changed = with_prev.where(F.col("_first") | (F.col("old_name") != F.col("loc_name")))
     return changed.select("loc_id", "timestamp", "offset", "old_name", F.col("loc_name").alias("new_name"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.operators.staff import EMPLOYEE_COLUMNS, accepted, conform, latest_per_key
 from tributary.session import scratch_path

@@ -88,12 +88,13 @@ def start_window_averages(spark: SparkSession, landing: str, out_table: str, che
 
 
 def start_word_count_changelog(spark: SparkSession, log_table: str, token_topic: str, counts_topic: str,
-                               checkpoint: str, available_now: bool = False, max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                               checkpoint: str, available_now: bool = False,
+                               max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Publish the token stream, and the changed count per token as 8-byte big-endian values.
 
     Reads the exactly-once text log; two queries with their own checkpoints.
     """
-    lines = read_topic_stream(spark, log_table, _log_schema(spark, log_table), max_files_per_trigger).where(F.col("value").isNotNull())
+    lines = _read_log(spark, log_table, max_files_per_trigger).where(F.col("value").isNotNull())
     tokens = token_occurrences(lines, with_empty=True).select(
         F.col("key"), F.col("token").alias("value"), "partition", "offset", "pos", "timestamp")
     token_query = runner.start(tokens, checkpoint + "/tokens", sinks.batch_overwriter(token_topic),
@@ -106,9 +107,10 @@ def start_word_count_changelog(spark: SparkSession, log_table: str, token_topic:
 
 
 def start_word_count_snapshots(spark: SparkSession, log_table: str, out_folder: str, checkpoint: str,
-                               interval: str = "10 seconds", available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               interval: str = "10 seconds", available_now: bool = False,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a count per non-empty word and replace the full snapshot (decimal text) every interval."""
-    lines = read_topic_stream(spark, log_table, _log_schema(spark, log_table), max_files_per_trigger).where(
+    lines = _read_log(spark, log_table, max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull())
     counts = token_occurrences(lines, with_empty=False).groupBy(F.col("token").alias("word")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -123,7 +125,7 @@ def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int |
     """Durable per-word counts in keyed state, emitted on input (and on timers when given)."""
     ship_package(spark)
     use_rocksdb_state(spark)
-    lines = read_topic_stream(spark, log_table, _log_schema(spark, log_table), max_files_per_trigger).where(
+    lines = _read_log(spark, log_table, max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull())
     occ = token_occurrences(lines, with_empty=False).select(F.col("token").alias("word"), F.lit(1).alias("n"))
     return occ.groupBy("word").transformWithStateInPandas(
@@ -134,9 +136,8 @@ def live_join_stream(spark: SparkSession, employee_log: str, location_log: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Both topics live: each employee matched to the location name held in state at its arrival."""
     ship_package(spark)
-    emps = parse_employees(read_topic_stream(spark, employee_log, _log_schema(spark, employee_log),
-                                             max_files_per_trigger))
-    locs = parse_locations(read_topic_stream(spark, location_log, _log_schema(spark, location_log), max_files_per_trigger))
+    emps = parse_employees(_read_log(spark, employee_log, max_files_per_trigger))
+    locs = parse_locations(_read_log(spark, location_log, max_files_per_trigger))
     cols = ["loc_id", "side", "timestamp", "partition", "offset", "first_name", "last_name", "loc_name"]
     tagged = emps.select(F.lit(1).alias("side"), F.lit(None).cast("string").alias("loc_name"), "*").select(*cols) \
         .unionByName(locs.select(F.lit(0).alias("side"), F.lit(None).cast("string").alias("first_name"),
@@ -178,6 +179,11 @@ def _log_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
+def _read_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a log table written by these jobs, with the schema its files already have."""
+    return read_topic_stream(spark, path, _log_schema(spark, path), max_files_per_trigger)
+
+
 def start_location_table(spark: SparkSession, location_log: str, table: str, changelog: str, checkpoint: str,
                          available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The location table as streaming state: latest name and version count per id.
@@ -187,7 +193,7 @@ def start_location_table(spark: SparkSession, location_log: str, table: str, cha
     the number of locations.
     """
     from tributary.operators.upserts import merge_latest
-    locs = parse_locations(read_topic_stream(spark, location_log, _log_schema(spark, location_log), max_files_per_trigger))
+    locs = parse_locations(_read_log(spark, location_log, max_files_per_trigger))
     agg = locs.groupBy("loc_id").agg(
         F.max_by(F.struct("loc_name", "timestamp"), F.struct("timestamp", "offset")).alias("_w"),
         F.count(F.lit(1)).alias("versions"))
@@ -210,7 +216,7 @@ def start_location_table(spark: SparkSession, location_log: str, table: str, cha
 def start_account_counts(spark: SparkSession, card_log: str, changelog: str, checkpoint: str,
                          available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """All-time record count per account key as a changelog (update mode) over the exactly-once log."""
-    records = read_topic_stream(spark, card_log, _log_schema(spark, card_log), max_files_per_trigger).where(F.col("key").isNotNull())
+    records = _read_log(spark, card_log, max_files_per_trigger).where(F.col("key").isNotNull())
     counts = records.groupBy(F.col("key").cast("string").alias("account_id")).agg(F.count(F.lit(1)).alias("records"))
     return runner.start(counts, checkpoint, sinks.batch_overwriter(changelog), output_mode="update",
                         available_now=available_now, name="account_counts")
@@ -224,7 +230,7 @@ def start_latest_transactions(spark: SparkSession, card_log: str, table: str, ch
     keyed table is merged with tombstones for deleted keys.
     """
     from tributary.operators.upserts import merge_latest
-    records = read_topic_stream(spark, card_log, _log_schema(spark, card_log), max_files_per_trigger).where(F.col("key").isNotNull())
+    records = _read_log(spark, card_log, max_files_per_trigger).where(F.col("key").isNotNull())
     latest = records.groupBy(F.col("key").cast("string").alias("account_id")).agg(
         F.max_by(F.struct("value", "timestamp", "partition", "offset"),
                  F.struct("timestamp", "partition", "offset")).alias("_w"))
