@@ -8,13 +8,13 @@ from tributary.operators import custom
 from tributary.operators import ticks as tk
 from tributary.operators.transactions import instalment_candidates, with_account
 from tributary.plans import custom as custom_plans
-from tributary.plans.cards import card_records
+from tributary.plans.cards import card_landing
 from tributary.plans.ticks import tick_records
 
 
 def test_process_records_equals_column_expressions(spark, sf001):
     got = Counter(tuple(r) for r in custom_plans.process_records(spark, sf001).collect())
-    cands = with_account(instalment_candidates(card_records(spark, sf001)))
+    cands = with_account(instalment_candidates(card_landing(spark, sf001))).distinct()
     tenures = F.explode(F.array(*[F.lit(m) for m in custom_plans.TENURE_MONTHS])).alias("tenure_months")
     plans = cands.select("partition", "offset", "account", "amount", tenures).select(
         "partition", "offset", "account", "amount", "tenure_months",

@@ -40,16 +40,18 @@ def running_max_before(df: DataFrame, value: str, out: str, group: list[str] | N
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_blk", "_local", "_carry")
 
 
-def replay_until(records: DataFrame, end: str, group: list[str] | None = None) -> DataFrame:
+def replay_until(records: DataFrame, end: str, group: list[str] | None = None,
+                 cutoff_source: DataFrame | None = None) -> DataFrame:
     """Per partition, the offsets before the first record stamped at or after ``end``.
 
     The cutoff table has one row per topic partition.  Records after the cutoff
     are excluded even when their own time is before ``end``, as a consumer that
-    stops at the first newer record would never see them.
+    stops at the first newer record would never see them.  ``cutoff_source``
+    may be a narrow projection (repeats allowed) to compute the cut-offs from.
     """
     group = group or ["partition"]
     end_ts = F.to_timestamp(F.lit(end))
-    cutoff = (records.where(F.col("timestamp") >= end_ts)
+    cutoff = ((cutoff_source if cutoff_source is not None else records).where(F.col("timestamp") >= end_ts)
               .groupBy(*group).agg(F.min("offset").alias("_cutoff")))
     joined = records.join(cutoff, group, "left")
     return joined.where(F.col("_cutoff").isNull() | (F.col("offset") < F.col("_cutoff"))).drop("_cutoff")

@@ -34,7 +34,8 @@ def offset_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    cards = parse_transactions(distinct_records(read_table(spark, base_dir, "card_txns")), full=False)
+    cards = distinct_records(parse_transactions(read_table(spark, base_dir, "card_txns"), full=False)
+                             .select("topic", "partition", "offset", "is_valid"))
     ticks = distinct_records(read_table(spark, base_dir, "stock_ticks"))
     emps = distinct_records(read_table(spark, base_dir, "employee_lines"))
     locs = distinct_records(read_table(spark, base_dir, "location_lines"))

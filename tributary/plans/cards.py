@@ -20,41 +20,56 @@ from tributary.sources.topics import distinct_records, read_table
 CARD_TABLE = "card_txns"
 
 
+def card_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The card topic as landed, copies included."""
+    return read_table(spark, base_dir, CARD_TABLE)
+
+
 def card_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_records(read_table(spark, base_dir, CARD_TABLE))
+    """One row per card record, every column kept."""
+    return distinct_records(card_landing(spark, base_dir))
 
 
 def transaction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of every readable transaction payload."""
-    parsed = tx.parse_transactions(card_records(spark, base_dir))
-    return parsed.where("is_valid").select(
-        "partition", "offset", "timestamp", "account_id", "holder_name", "amount", "transaction_time")
+    """Typed rows of every readable transaction payload.
+
+    Payloads are parsed where they are read; only the typed rows are shuffled
+    to remove landing copies.
+    """
+    parsed = tx.parse_transactions(card_landing(spark, base_dir))
+    return distinct_records(parsed.where("is_valid").select(
+        "partition", "offset", "timestamp", "account_id", "holder_name", "amount", "transaction_time"))
 
 
 def transaction_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine side of the ingest: unreadable records with a reason."""
-    parsed = tx.parse_transactions(card_records(spark, base_dir), full=False)
-    return parsed.where(~F.col("is_valid")).select(
-        "partition", "offset", "timestamp", F.col("value").alias("raw_value"), "reject_reason")
+    parsed = tx.parse_transactions(card_landing(spark, base_dir), full=False)
+    return distinct_records(parsed.where(~F.col("is_valid")).select(
+        "partition", "offset", "timestamp", F.col("value").alias("raw_value"), "reject_reason"))
 
 
 def decode_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record key and value as text, with a flag for bytes that are not UTF-8."""
-    return tx.decode_envelope(card_records(spark, base_dir))
+    return distinct_records(tx.decode_envelope(card_landing(spark, base_dir)))
 
 
 def stream_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record once, bytes unchanged (the batch replay of the mirror stream)."""
-    return card_records(spark, base_dir).select(
+    return distinct_records(card_landing(spark, base_dir).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        "key", "value", "timestamp")
+        "key", "value", "timestamp"))
 
 
 def instalment_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transactions above the instalment threshold, key and payload bytes unchanged."""
-    return tx.instalment_candidates(card_records(spark, base_dir)).select(
+    """Transactions above the instalment threshold, key and payload bytes unchanged.
+
+    The amount filter runs where records are read, so only candidates are
+    shuffled to remove landing copies.
+    """
+    cands = tx.instalment_candidates(card_landing(spark, base_dir))
+    return distinct_records(cands.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        "key", "value", "timestamp", "amount")
+        "key", "value", "timestamp", "amount"))
 
 
 def dedup_redelivered(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,8 +78,18 @@ def dedup_redelivered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records whose key and value bytes repeat at other offsets (producer retries)."""
-    records = card_records(spark, base_dir).where(F.col("value").isNotNull())
+    """Records whose key and value bytes repeat at other offsets (producer retries).
+
+    A narrow pass over (hash of key and value, record id) finds the hashes seen
+    at two or more records; only records with such a hash are grouped by their
+    exact bytes, so payloads of the (many) unique records are never shuffled.
+    """
+    landing = card_landing(spark, base_dir).where(F.col("value").isNotNull()).withColumn(
+        "_h", F.xxhash64(F.coalesce(F.col("key"), F.lit(bytearray())), F.col("key").isNull(), "value"))
+    repeated = (distinct_records(landing.select("_h", "partition", "offset"))
+                .groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h"))
+    suspects = landing.join(repeated, "_h", "left_semi")
+    records = distinct_records(suspects.select("key", "value", "partition", "offset", "timestamp"))
     return (records.groupBy("key", "value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"), F.min("timestamp").alias("first_timestamp"))
@@ -73,32 +98,50 @@ def duplicate_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records, bytes and null keys per topic partition and hour."""
-    records = card_records(spark, base_dir)
-    return (records.groupBy("partition", floor_time("timestamp", 3600).alias("hour_start"))
+    narrow = card_landing(spark, base_dir).select(
+        "partition", "offset", floor_time("timestamp", 3600).alias("hour_start"),
+        F.octet_length("value").alias("_bytes"), F.col("key").isNull().alias("_null_key"))
+    return (distinct_records(narrow).groupBy("partition", "hour_start")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
-                 F.count_if(F.col("key").isNull()).alias("null_keys")))
+                 F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("bytes"),
+                 F.count_if("_null_key").alias("null_keys")))
+
+
+def _keyed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record ids of keyed records with the account and record time (narrow, one row per record)."""
+    keyed = tx.with_account(card_landing(spark, base_dir)).where(F.col("key").isNotNull())
+    return distinct_records(keyed.select("partition", "offset", "timestamp", "account"))
 
 
 def account_transaction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time record count per account key."""
-    records = tx.with_account(card_records(spark, base_dir)).where(F.col("key").isNotNull())
-    return records.groupBy(F.col("account").alias("account_id")).agg(F.count(F.lit(1)).alias("records"))
+    return _keyed_ids(spark, base_dir).groupBy(F.col("account").alias("account_id")).agg(
+        F.count(F.lit(1)).alias("records"))
 
 
 def account_latest_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The table view of the topic: latest record per account; a null value deletes it."""
+    """The table view of the topic: latest record per account; a null value deletes it.
+
+    Landing copies cannot change which record is latest, so no de-duplication
+    is needed: ``max_by`` keeps one candidate per account in each task.
+    """
     from tributary.operators.tables import latest_by_key
-    records = tx.with_account(card_records(spark, base_dir)).where(F.col("key").isNotNull())
+    records = tx.with_account(card_landing(spark, base_dir)).where(F.col("key").isNotNull())
     latest = latest_by_key(records, ["account"], ["timestamp", "partition", "offset"],
-                           ["value", "timestamp", "partition", "offset"])
+                           ["value", "timestamp", "partition", "offset"], count_versions=False)
     return latest.where(F.col("value").isNotNull()).select(
         F.col("account").alias("account_id"), "value", "timestamp", "partition", "offset")
 
 
+def valid_card_amounts(spark: SparkSession, base_dir: str, *extra) -> DataFrame:
+    """Valid records as narrow rows (record id, time, account, amount, extras), one per record."""
+    valid = tx.valid_amounts(card_landing(spark, base_dir))
+    return distinct_records(valid.select("partition", "offset", "timestamp", "account", "amount", *extra))
+
+
 def account_hourly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, total and truncated average of valid amounts per account and hour."""
-    valid = tx.valid_amounts(card_records(spark, base_dir)).where(F.col("key").isNotNull())
+    valid = valid_card_amounts(spark, base_dir).where(F.col("account").isNotNull())
     agg = (valid.groupBy(F.col("account").alias("account_id"), floor_time("timestamp", 3600).alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
     return agg.withColumn("avg_amount", F.expr("total div n"))
@@ -106,7 +149,8 @@ def account_hourly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def instalment_candidates_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: qualifying transactions, their total and the latest one's time."""
-    cands = tx.with_account(tx.instalment_candidates(card_records(spark, base_dir))).where(F.col("key").isNotNull())
+    cands = valid_card_amounts(spark, base_dir).where(
+        F.col("account").isNotNull() & (F.col("amount") > F.lit(tx.INSTALMENT_THRESHOLD)))
     return (cands.groupBy(F.col("account").alias("account_id"))
             .agg(F.count(F.lit(1)).alias("candidates"), F.sum("amount").alias("total"),
                  F.max("timestamp").alias("last_time")))
@@ -114,34 +158,41 @@ def instalment_candidates_by_account(spark: SparkSession, base_dir: str) -> Data
 
 def hourly_instalment_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour: records landed, readable records, candidates and their total."""
-    parsed = tx.parse_transactions(card_records(spark, base_dir), full=False)
+    parsed = tx.parse_transactions(card_landing(spark, base_dir), full=False)
+    narrow = distinct_records(parsed.select("partition", "offset", floor_time("timestamp", 3600).alias("hour_start"),
+                                            "is_valid", "amount"))
     is_cand = F.col("is_valid") & (F.col("amount") > F.lit(tx.INSTALMENT_THRESHOLD))
-    return (parsed.groupBy(floor_time("timestamp", 3600).alias("hour_start"))
+    return (narrow.groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if("is_valid").alias("valid"),
                  F.count_if(is_cand).alias("candidates"),
                  F.coalesce(F.sum(F.when(is_cand, F.col("amount"))), F.lit(0)).cast("long").alias("candidate_total")))
 
 
 def topic_replay(spark: SparkSession, base_dir: str, end: str = "2025-06-15T00:00:00Z") -> DataFrame:
-    """Each partition from its first offset up to the first record at or after ``end``."""
+    """Each partition from its first offset up to the first record at or after ``end``.
+
+    The cut-off per partition is a minimum, which landing copies cannot change,
+    so it is taken from a narrow scan of the landing.
+    """
     from tributary.operators.scans import replay_until
-    records = card_records(spark, base_dir)
-    return replay_until(records, end).select("partition", "offset", "key", "value", "timestamp")
+    landing = card_landing(spark, base_dir)
+    replayed = replay_until(landing, end, cutoff_source=landing.select("partition", "offset", "timestamp"))
+    return distinct_records(replayed.select("partition", "offset", "key", "value", "timestamp"))
 
 
 def approx_distinct_accounts_hourly(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Per hour: exact keyed records and the estimated number of distinct account keys."""
     from tributary.operators.sketches import distinct_estimate
-    keyed = card_records(spark, base_dir).where(F.col("key").isNotNull())
+    keyed = _keyed_ids(spark, base_dir)
     agg = keyed.groupBy(floor_time("timestamp", 3600).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"), distinct_estimate("key", lg_k).alias("_est"))
+        F.count(F.lit(1)).alias("records"), distinct_estimate("account", lg_k).alias("_est"))
     return agg.select("hour_start", "records", F.least("_est", "records").cast("long").alias("accounts"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per UTC day: valid amount count, approximate median and 95th percentile."""
     from tributary.functions.time import utc_date
-    valid = tx.valid_amounts(card_records(spark, base_dir))
+    valid = valid_card_amounts(spark, base_dir)
     agg = valid.groupBy(utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("amount", [0.5, 0.95], accuracy).alias("_q"))
@@ -151,8 +202,7 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
 def approx_heavy_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts sending at least 1% of keyed records, counts within 0.1% of all records."""
     from tributary.operators.sketches import heavy_hitters
-    keyed = tx.with_account(card_records(spark, base_dir)).where(F.col("key").isNotNull())
-    hh = heavy_hitters(keyed, "account", support=0.01, k=1000)
+    hh = heavy_hitters(_keyed_ids(spark, base_dir), "account", support=0.01, k=1000)
     return hh.select(F.col("account").alias("account_id"), F.col("cnt").alias("records"))
 
 

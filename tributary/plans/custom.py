@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 from tributary.operators import custom
 from tributary.operators import ticks as tk
 from tributary.operators.transactions import instalment_candidates, with_account
-from tributary.plans.cards import card_records
+from tributary.plans.cards import card_landing
 from tributary.plans.ticks import tick_records
 from tributary.session import scratch_path
 from tributary.sources.topics import distinct_records, read_table, table_path
@@ -37,9 +37,9 @@ def instalment_plans(record: dict) -> list[dict]:
 
 def process_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Instalment plans generated by record code for every qualifying transaction."""
-    cands = with_account(instalment_candidates(card_records(spark, base_dir)))
-    return custom.process_records(cands, instalment_plans, PLAN_SCHEMA,
-                                  columns=["partition", "offset", "account", "amount"])
+    cands = with_account(instalment_candidates(card_landing(spark, base_dir)))
+    once = distinct_records(cands.select("partition", "offset", "account", "amount"))
+    return custom.process_records(once, instalment_plans, PLAN_SCHEMA)
 
 
 FOLD_SCHEMA = ("symbol string, window_start timestamp, window_end timestamp, n long, total long, avg_price long")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tributary.operators import ml
 from tributary.operators.asof import prior_activity
-from tributary.operators.transactions import INSTALMENT_THRESHOLD, valid_amounts
-from tributary.plans.cards import card_records
+from tributary.operators.transactions import INSTALMENT_THRESHOLD
+from tributary.plans.cards import valid_card_amounts
 from tributary.session import ensure_rdd_checkpoint_dir, scratch_path
 from tributary.sources.topics import read_table
 
@@ -31,7 +31,7 @@ def offer_acceptance_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _card_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = valid_amounts(card_records(spark, base_dir)).where(F.col("account").isNotNull())
+    valid = valid_card_amounts(spark, base_dir).where(F.col("account").isNotNull())
     return valid.select(F.col("account").alias("account_id"), "timestamp",
                         F.lit(1).alias("txns"),
                         (F.col("amount") > F.lit(INSTALMENT_THRESHOLD)).cast("int").alias("candidates"),
@@ -64,7 +64,7 @@ def instalment_acceptance_model(spark: SparkSession, base_dir: str, model_path:
 def account_spend_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Accounts in ``k`` spending segments by activity and average amount (converged k-means)."""
     ensure_rdd_checkpoint_dir(spark)
-    valid = valid_amounts(card_records(spark, base_dir)).where(F.col("account").isNotNull())
+    valid = valid_card_amounts(spark, base_dir).where(F.col("account").isNotNull())
     per_account = valid.groupBy(F.col("account").alias("account_id")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("amount").alias("_mean"))
     points = per_account.select(

@@ -36,12 +36,22 @@ def _split_write(parsed: DataFrame, ok: F.Column, good_cols: list, bad_cols: lis
 
 
 def ingest_transactions(records: DataFrame, table: str, quarantine: str) -> None:
-    """Typed transactions to ``table``; unreadable payloads with their reason to ``quarantine``."""
-    parsed = parse_transactions(distinct_records(records)).withColumn("day", utc_date("timestamp"))
-    _split_write(parsed, F.col("is_valid"),
-                 ["partition", "offset", "timestamp", "account_id", "holder_name", "amount", "transaction_time", "day"],
-                 ["partition", "offset", "timestamp", F.col("value").alias("raw_value"), "reject_reason"],
-                 table, quarantine, partition_by=["day"])
+    """Typed transactions to ``table`` (by day); unreadable payloads with their reason to ``quarantine``.
+
+    Payloads are parsed where they are read, once; each output removes landing
+    copies from its own narrow rows.
+    """
+    parsed = parse_transactions(records).withColumn("day", utc_date("timestamp")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = parsed.where("is_valid").select("partition", "offset", "timestamp", "account_id", "holder_name",
+                                                "amount", "transaction_time", "day")
+        distinct_records(typed).write.mode("append").partitionBy("day").parquet(table)
+        rejects = parsed.where(~F.col("is_valid")).select(
+            "partition", "offset", "timestamp", F.col("value").alias("raw_value"), "reject_reason")
+        distinct_records(rejects).write.mode("append").parquet(quarantine)
+    finally:
+        parsed.unpersist()
 
 
 def ingest_ticks(records: DataFrame, table: str, quarantine: str) -> None:

@@ -51,9 +51,11 @@ def distinct_records(df: DataFrame, keys: list[str] | None = None, identical_cop
     """One row per record: landing copies share ``(topic, partition, offset)``.
 
     Landings re-deliver whole rows, so by default copies are removed with
-    ``distinct()``, a hash aggregate on the row.  With
-    ``identical_copies=False`` one row per record id is kept with
-    ``dropDuplicates`` (a sort-based aggregate when rows hold binary columns).
+    ``distinct()``, a hash aggregate on the row.  Because copies are identical,
+    ``df`` may also be any per-record projection of the landing that keeps the
+    record id: projecting (and parsing, filtering) first means only the narrow
+    result is shuffled.  With ``identical_copies=False`` one row per record id
+    is kept with ``dropDuplicates``.
     """
     if identical_copies and keys is None:
         return df.distinct()
