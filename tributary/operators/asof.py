@@ -10,7 +10,6 @@ over many buckets and tasks, and no fact-event pairs are ever formed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +34,15 @@ def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str
                       F.col(key).alias("_k"), F.col(event_ts).alias("_t"), F.lit(1).alias("_tie"),
                       F.lit(False).alias("_is_fact"),
                       *[F.col(m).cast("long").alias(f"_m_{m}") for m in sums], F.col(event_ts).alias("_ets"))
-    u = f.unionByName(e).where(F.col("_k").isNotNull()).withColumn("_b", floor_time("_t", bucket_seconds))
-    # Both the in-bucket window and the bucket totals read these narrow rows;
-    # keeping them avoids reading and cleaning the events twice.  The window
-    # shuffles them by (key, bucket); the totals aggregate map-side first.
-    u = u.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both the in-bucket window and the bucket totals read these rows.  When
+    # the events come from a de-duplicating aggregate, both branches share its
+    # shuffle (Spark reuses the identical exchange), so the events are read and
+    # cleaned once; the totals aggregate map-side before their own small shuffle.
+    # Non-nullable join keys keep the optimizer from inferring null filters that
+    # would make the two branches' inputs differ and defeat the shared shuffle.
+    u = (f.unionByName(e).where(F.col("_k").isNotNull())
+         .withColumns({"_k": F.coalesce("_k", F.lit("")),
+                       "_b": F.coalesce(floor_time("_t", bucket_seconds), F.timestamp_micros(F.lit(0)))}))
 
     inside = Window.partitionBy("_k", "_b").orderBy("_t", "_tie").rowsBetween(Window.unboundedPreceding, -1)
     within = u.select(*fact_cols, "_k", "_b", "_is_fact",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +16,9 @@ def dense_sequence(df: DataFrame, group: list[str], order: str, out: str, start:
     ``order`` values: counts per block give each block's base (a window over
     the blocks of a group), and a window over one block numbers its rows.
     """
-    # Read by both the block counts and the in-block numbering.
-    blk = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block))).persist(StorageLevel.MEMORY_AND_DISK)
+    # A non-nullable block id keeps the two branches' inputs identical, so a
+    # de-duplicating shuffle beneath them is shared.
+    blk = df.withColumn("_blk", F.coalesce(F.floor(F.col(order) / F.lit(block)), F.lit(-1)))
     counts = blk.groupBy(*group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     base = counts.select(*group, "_blk", F.coalesce(
         F.sum("_n").over(Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +30,12 @@ def running_counts(occurrences: DataFrame, token: str = "token", bucket_seconds:
     partially, a window over the (few) buckets of a token gives the carry from
     earlier buckets, and an exact window runs over one bucket at a time.
     """
-    # Read by both the bucket counts and the in-bucket window.
-    occ = occurrences.withColumn("_bucket", floor_time("timestamp", bucket_seconds)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # Read by both the bucket counts and the in-bucket window; when the lines
+    # come from a de-duplicating aggregate both branches share its shuffle.
+    # A non-nullable bucket keeps the optimizer from inferring a null filter
+    # for the join below that would make the two branches' inputs differ.
+    occ = occurrences.withColumn("_bucket", F.coalesce(floor_time("timestamp", bucket_seconds),
+                                                       F.timestamp_micros(F.lit(0))))
     per_bucket = occ.groupBy(token, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     carry = per_bucket.select(
         token, "_bucket",

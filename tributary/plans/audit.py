@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tributary.functions.prices import price_int
 from tributary.functions.text import comma_fields
 from tributary.operators.transactions import parse_transactions
+from tributary.plans.cards import card_landing
 from tributary.sources.topics import distinct_records, read_table
 
 LOG_TABLES = ["card_txns", "stock_ticks", "text_lines", "employee_lines", "location_lines"]
@@ -34,7 +35,7 @@ def offset_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    cards = distinct_records(parse_transactions(read_table(spark, base_dir, "card_txns"), full=False)
+    cards = distinct_records(parse_transactions(card_landing(spark, base_dir), full=False)
                              .select("topic", "partition", "offset", "is_valid"))
     ticks = distinct_records(read_table(spark, base_dir, "stock_ticks"))
     emps = distinct_records(read_table(spark, base_dir, "employee_lines"))

@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import floor_time
 from tributary.operators import transactions as tx
-from tributary.sources.topics import distinct_records, read_table
+from tributary.sources.topics import distinct_records, read_table, spread_small_input
 
 CARD_TABLE = "card_txns"
 
 
 def card_landing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The card topic as landed, copies included."""
-    return read_table(spark, base_dir, CARD_TABLE)
+    """The card topic as landed, copies included.
+
+    Payload parsing runs before the first shuffle, so a landing with fewer
+    splits than cores is spread out first.
+    """
+    return spread_small_input(read_table(spark, base_dir, CARD_TABLE))
 
 
 def card_records(spark: SparkSession, base_dir: str) -> DataFrame:

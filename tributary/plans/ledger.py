@@ -16,11 +16,11 @@ DEFAULT_PARTITIONS = 8
 def transaction_records(entries: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Ledger entries as envelope rows keyed by account, with JSON values.
 
-    Copies of an entry are published once.  The topic partition is a hash of
+    Copies of an entry (whole-row repeats) are published once.  The topic partition is a hash of
     the key, and offsets count up densely within a partition in entry order.
     A null column is written as a JSON null.
     """
-    unique = entries.dropDuplicates(["entry_id"])
+    unique = entries.distinct()
     value = F.to_json(F.struct(F.col("account_id").alias("AccountId"),
                                F.col("holder_name").alias("AccountHolderName"),
                                F.col("amount").alias("Amount"),

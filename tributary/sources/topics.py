@@ -31,6 +31,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores when it has fewer splits than the cluster has cores.
+
+    A Parquet row group (or a compressed text file) is never split, so a small
+    table can arrive as one task; per-record work such as payload parsing
+    would then run on one core.  Large inputs have many splits and pass
+    through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_stream(spark: SparkSession, path: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing as a stream.
