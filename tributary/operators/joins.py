@@ -50,3 +50,8 @@ def lookup_join(facts: DataFrame, table: DataFrame, key: str,
 
 def first_seen(changes: DataFrame, key: str, ts: str = "timestamp") -> DataFrame:
     return changes.groupBy(key).agg(F.min(ts).alias("first_time"))
+
+
+def left_lookup(facts: DataFrame, table: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join of each fact with a keyed table (broadcast when under the limit)."""
+    return facts.join(_maybe_broadcast(table, row_limit), key, "left")

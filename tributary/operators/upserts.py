@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.session import scratch_path
-from tributary.sources.topics import _path_exists
+from tributary.sources.topics import _path_exists, touched_partitions
 
 DEFAULT_SHARDS = 64
 
@@ -39,8 +39,7 @@ def merge_latest(changes: DataFrame, table: str, key: list[str], order_by: list[
         "_stored": F.lit(0), "_deleted": delete_when if delete_when is not None else F.lit(False)})
     both = incoming
     if _path_exists(spark, table):
-        touched = incoming.select("shard").distinct()
-        stored = (spark.read.parquet(table).join(touched, "shard", "left_semi")
+        stored = (touched_partitions(spark.read.parquet(table), incoming, ["shard"])
                   .select(*cols, "shard", "_deleted").withColumn("_stored", F.lit(1)))
         both = incoming.unionByName(stored)
     winner = F.max_by(F.struct(*values, "shard", "_deleted"), F.struct(*order_by, "_stored"))

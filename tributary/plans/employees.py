@@ -71,7 +71,7 @@ def unmatched_employee_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employee records the time-aware join drops: their location came later, or never."""
     first = joins.first_seen(locations(spark, base_dir), "loc_id")
     emps = employees(spark, base_dir)
-    joined = emps.join(F.broadcast(first), "loc_id", "left")
+    joined = joins.left_lookup(emps, first, "loc_id")
     unmatched = joined.where(F.col("first_time").isNull() | (F.col("timestamp") < F.col("first_time")))
     reason = F.when(F.col("first_time").isNull(), F.lit("never")).otherwise(F.lit("later"))
     return unmatched.select("partition", "offset", "timestamp", "loc_id", reason.alias("reason"))

@@ -101,11 +101,38 @@ def append_new_records(batch: DataFrame, table: str, id_cols: list[str],
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(id_cols)
     if _path_exists(spark, table):
-        present = spark.read.parquet(table).select(*dict.fromkeys(partition_cols + id_cols))
-        fresh = fresh.join(present, on=list(dict.fromkeys(partition_cols + id_cols)), how="left_anti")
+        keys = list(dict.fromkeys(partition_cols + id_cols))
+        present = touched_partitions(spark.read.parquet(table), fresh, partition_cols).select(*keys)
+        fresh = fresh.join(present, on=keys, how="left_anti")
     fresh.write.mode("append").partitionBy(*partition_cols).parquet(table)
 
 
+# Above this many touched storage partitions a merge scans the table with a
+# join instead of an explicit partition list.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def touched_partitions(table: DataFrame, batch: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of ``table`` in the storage partitions that ``batch`` touches.
+
+    The touched partition values (a few per micro-batch) are listed and applied
+    as a filter on the partition columns, so the scan reads only those folders.
+    """
+    touched = batch.select(*partition_cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(touched) > MAX_LISTED_PARTITIONS:
+        return table.join(batch.select(*partition_cols).distinct(), partition_cols, "left_semi")
+    if not touched:
+        return table.limit(0)
+    cond = None
+    for row in touched:
+        match = None
+        for c in partition_cols:
+            term = F.col(c).eqNullSafe(F.lit(row[c]))
+            match = term if match is None else match & term
+        cond = match if cond is None else cond | match
+    return table.where(cond)
+
+
 def write_records(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "append") -> None:
     writer = df.write.mode(mode)
