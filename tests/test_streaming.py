@@ -226,3 +226,19 @@ def test_account_count_changelog_ends_at_counts(spark, sf001, scratch):
     final = changes.groupBy("account_id").agg(F.max("records").alias("records"))
     assert _rows(final) == _rows(account_transaction_counts(spark, sf001))
     assert n > 0
+
+
+def test_periodic_snapshot_keeps_counting_across_triggers(spark, scratch):
+    _text_files(f"{scratch}/log", [["a b a"]])
+    query = jobs.start_word_count_snapshots(spark, f"{scratch}/log", f"{scratch}/snap", f"{scratch}/ckpt",
+                                            interval="1 second")
+    try:
+        query.processAllAvailable()
+        first = {r.word: r["count"] for r in spark.read.parquet(f"{scratch}/snap").collect()}
+        _text_files(f"{scratch}/log", [["a c"]])
+        query.processAllAvailable()
+        second = {r.word: r["count"] for r in spark.read.parquet(f"{scratch}/snap").collect()}
+    finally:
+        query.stop()
+    assert first == {"a": "2", "b": "1"}
+    assert second == {"a": "3", "b": "1", "c": "1"}
