@@ -80,3 +80,47 @@ def test_ledger_roundtrip(spark, sf001):
     for p, o in positions:
         per_partition.setdefault(p, []).append(o)
     assert all(sorted(v) == list(range(len(v))) for v in per_partition.values())
+
+
+def test_ingest_writers_are_complete_and_rerunnable(spark, odd, scratch):
+    from tributary.plans import employees, files, ticks
+    ticks_in = spark.read.parquet(f"{odd}/stock_ticks.parquet")
+    for _ in range(2):
+        writers.ingest_ticks(ticks_in, f"{scratch}/ticks", f"{scratch}/ticks_q")
+        writers.ingest_employee_lines(spark.read.parquet(f"{odd}/employee_lines.parquet"), f"{scratch}/emps",
+                                      f"{scratch}/emps_q")
+        writers.ingest_location_lines(spark.read.parquet(f"{odd}/location_lines.parquet"), f"{scratch}/locs",
+                                      f"{scratch}/locs_q")
+        writers.ingest_keyed_lines(files.source_files(spark, odd), f"{scratch}/kv", f"{scratch}/kv_q")
+        writers.write_audit_lines(ticks_in, f"{scratch}/audit")
+        writers.write_keyed_text(ticks_in, f"{scratch}/text")
+        writers.append_line_records(files.source_files(spark, odd), f"{scratch}/lines")
+    assert spark.read.parquet(f"{scratch}/ticks").count() == ticks.tick_ingest(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/ticks_q").count() == ticks.tick_rejects(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/emps").count() == employees.employee_ingest(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/emps_q").count() == employees.employee_ingest(spark, odd).where(
+        "not is_valid").count()
+    assert spark.read.parquet(f"{scratch}/locs").count() == employees.location_ingest(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/kv").count() == files.keyed_line_ingest(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/kv_q").count() == files.keyed_line_rejects(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/audit").count() == ticks.record_audit(spark, odd).count()
+    assert spark.read.text(f"{scratch}/text").count() == ticks.keyed_text_sink(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/lines").count() == files.text_file_ingest(spark, odd).count()
+
+
+def test_keyed_table_writers(spark, sf001, scratch):
+    from tributary.plans import cards, employees
+    locs = spark.read.parquet(f"{sf001}/location_lines.parquet")
+    writers.upsert_location_table(locs, f"{scratch}/locs")
+    got = {(r.loc_id, r.loc_name) for r in read_keyed_table(spark, f"{scratch}/locs").collect()}
+    assert got == {(r.loc_id, r.loc_name) for r in employees.current_locations(spark, sf001).collect()}
+    cards_in = spark.read.parquet(f"{sf001}/card_txns.parquet")
+    writers.upsert_latest_transactions(cards_in, f"{scratch}/latest")
+    got = {(r.account_id, r.offset) for r in read_keyed_table(spark, f"{scratch}/latest").collect()}
+    assert got == {(r.account_id, r.offset) for r in cards.account_latest_transaction(spark, sf001).collect()}
+    writers.merge_landing_into_log(cards_in, f"{scratch}/log")
+    writers.merge_landing_into_log(cards_in, f"{scratch}/log")
+    assert spark.read.parquet(f"{scratch}/log").count() == cards.dedup_redelivered(spark, sf001).count()
+    writers.publish_and_audit_ledger(spark, spark.read.parquet(f"{sf001}/ledger_entries.parquet"),
+                                     f"{scratch}/topic", f"{scratch}/audit")
+    assert spark.read.parquet(f"{scratch}/audit").count() == spark.read.parquet(f"{scratch}/topic").count()

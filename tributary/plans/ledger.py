@@ -34,7 +34,8 @@ def transaction_records(entries: DataFrame, topic: str, partitions: int = DEFAUL
 
 
 def publish_ledger(spark: SparkSession, entries: DataFrame, path: str, topic: str = "transactions") -> None:
-    write_records(transaction_records(entries, topic), path, partition_by=["partition"])
+    """Publish the entries as a topic folder partitioned by topic partition (replacing what was there)."""
+    write_records(transaction_records(entries, topic), path, partition_by=["partition"], mode="overwrite")
 
 
 def transaction_audit(records: DataFrame) -> DataFrame:

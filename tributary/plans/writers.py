@@ -3,6 +3,10 @@
 Each job writes its main table and, where records can be refused, a quarantine
 table holding the raw record and the reason.  Outputs go to paths given by the
 caller; inputs that feed two outputs are persisted so the source is read once.
+
+Re-running a job after a failure gives the same tables: outputs partitioned
+by day are replaced day by day (dynamic partition overwrite) and the others
+are replaced whole, unless ``mode="append"`` is asked for.
 """
 
 from __future__ import annotations
@@ -24,13 +28,21 @@ from tributary.sources.files import lines_of_files
 from tributary.sources.topics import distinct_records, with_offset_block
 
 
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+           fmt: str = "parquet") -> None:
+    """Write ``df``; with ``mode="overwrite"`` and partitions, only the partitions present are replaced."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).save(path)
+
+
 def _split_write(parsed: DataFrame, ok: F.Column, good_cols: list, bad_cols: list, good_path: str,
-                 bad_path: str, partition_by: list[str] | None = None) -> None:
+                 bad_path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        writer = parsed.where(ok).select(*good_cols).write.mode("append")
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(good_path)
-        parsed.where(~ok).select(*bad_cols).write.mode("append").parquet(bad_path)
+        _write(parsed.where(ok).select(*good_cols), good_path, partition_by, mode)
+        _write(parsed.where(~ok).select(*bad_cols), bad_path, None, mode)
     finally:
         parsed.unpersist()
 
@@ -46,10 +58,10 @@ def ingest_transactions(records: DataFrame, table: str, quarantine: str) -> None
     try:
         typed = parsed.where("is_valid").select("partition", "offset", "timestamp", "account_id", "holder_name",
                                                 "amount", "transaction_time", "day")
-        distinct_records(typed).write.mode("append").partitionBy("day").parquet(table)
+        _write(distinct_records(typed), table, ["day"])
         rejects = parsed.where(~F.col("is_valid")).select(
-            "partition", "offset", "timestamp", F.col("value").alias("raw_value"), "reject_reason")
-        distinct_records(rejects).write.mode("append").parquet(quarantine)
+            "partition", "offset", "timestamp", F.col("value").alias("raw_value"), "reject_reason", "day")
+        _write(distinct_records(rejects), quarantine, ["day"])
     finally:
         parsed.unpersist()
 
@@ -63,10 +75,10 @@ def ingest_ticks(records: DataFrame, table: str, quarantine: str) -> None:
 def ingest_employee_lines(records: DataFrame, table: str, quarantine: str) -> None:
     parsed = parse_employees(distinct_records(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.select("partition", "offset", "timestamp", "first_name", "last_name", "loc_id", "is_valid") \
-            .write.mode("append").parquet(table)
-        parsed.where(~F.col("is_valid")).select("partition", "offset", "timestamp", F.col("value").alias("raw_line")) \
-            .write.mode("append").parquet(quarantine)
+        _write(parsed.select("partition", "offset", "timestamp", "first_name", "last_name", "loc_id", "is_valid"),
+               table)
+        _write(parsed.where(~F.col("is_valid")).select("partition", "offset", "timestamp",
+                                                       F.col("value").alias("raw_line")), quarantine)
     finally:
         parsed.unpersist()
 
@@ -74,10 +86,9 @@ def ingest_employee_lines(records: DataFrame, table: str, quarantine: str) -> No
 def ingest_location_lines(records: DataFrame, table: str, quarantine: str) -> None:
     parsed = parse_locations(distinct_records(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.select("partition", "offset", "timestamp", "loc_id", "loc_name", "is_valid") \
-            .write.mode("append").parquet(table)
-        parsed.where(~F.col("is_valid")).select("partition", "offset", "timestamp", F.col("value").alias("raw_line")) \
-            .write.mode("append").parquet(quarantine)
+        _write(parsed.select("partition", "offset", "timestamp", "loc_id", "loc_name", "is_valid"), table)
+        _write(parsed.where(~F.col("is_valid")).select("partition", "offset", "timestamp",
+                                                       F.col("value").alias("raw_line")), quarantine)
     finally:
         parsed.unpersist()
 
@@ -126,19 +137,17 @@ def recompute_tick_windows(new_ticks: DataFrame, history: DataFrame, table: str)
 def write_audit_lines(records: DataFrame, table: str) -> None:
     audit = F.concat_ws(" ", printable("topic"), F.col("partition").cast("string"),
                         F.col("offset").cast("string"), printable("value"))
-    distinct_records(records).select("partition", "offset", "timestamp", audit.alias("audit")) \
-        .write.mode("append").parquet(table)
+    _write(distinct_records(records).select("partition", "offset", "timestamp", audit.alias("audit")), table)
 
 
 def write_keyed_text(records: DataFrame, folder: str) -> None:
     """'key:value' UTF-8 text files; each task writes its own uniquely named part file."""
     line = F.concat(printable("key"), F.lit(":"), printable("value"))
-    distinct_records(records).select(line.alias("value")).write.mode("append").text(folder)
+    _write(distinct_records(records).select(line.alias("value")), folder, fmt="text")
 
 
 def append_line_records(files: DataFrame, topic: str, key: str = file_plans.DEFAULT_KEY) -> None:
-    lines_of_files(files).select(F.lit(key).alias("key"), "value", "path", "line_no") \
-        .write.mode("append").parquet(topic)
+    _write(lines_of_files(files).select(F.lit(key).alias("key"), "value", "path", "line_no"), topic)
 
 
 def ingest_keyed_lines(files: DataFrame, table: str, quarantine: str) -> None:
@@ -151,7 +160,7 @@ def ingest_keyed_lines(files: DataFrame, table: str, quarantine: str) -> None:
 
 def publish_and_audit_ledger(spark: SparkSession, entries: DataFrame, topic: str, audit: str) -> None:
     ledger.publish_ledger(spark, entries, topic)
-    ledger.transaction_audit(spark.read.parquet(topic)).write.mode("append").parquet(audit)
+    _write(ledger.transaction_audit(spark.read.parquet(topic)), audit)
 
 
 def merge_landing_into_log(records: DataFrame, log_table: str) -> None:
