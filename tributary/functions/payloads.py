@@ -54,7 +54,7 @@ def string_field(c: Column) -> Column:
 
 def with_payload(df: DataFrame, value: str = "value", fields: list[str] | None = None,
                  amount_field: str = "Amount", prefix: str = "_p") -> DataFrame:
-    """Add the parsed payload columns needed to judge validity.
+    """Add the parsed payload columns needed to decide validity.
 
     Adds ``{prefix}_text`` (decoded text), ``{prefix}_obj`` (the parsed fields as
     VARIANTs), ``{prefix}_valid`` and ``{prefix}_reason``.  ``fields`` lists the
