@@ -1,21 +1,31 @@
 """Point-in-time aggregates: what had happened for a key strictly before each fact.
 
 Facts (such as offers) and events (such as transactions) are put in one table
-and cut into time buckets per key.  One shuffle by (key, bucket) serves both a
-window inside each bucket (events earlier in the same bucket) and the per-bucket
-totals; a window over the buckets of a key (bounded by the time span, not by the
-number of events) gives the carry from earlier buckets.  A hot key is spread
-over many buckets and tasks, and no fact-event pairs are ever formed.
+and cut into time buckets per key.  A window inside each (key, bucket) gives
+the events earlier in the same bucket; per-bucket totals, aggregated map-side,
+feed a window over the buckets of a key (bounded by the time span, not by the
+number of events) that gives the carry from earlier buckets.  A hot key is
+spread over many buckets and tasks, and no fact-event pairs are ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from tributary.functions.time import floor_time
 
 
+def _not_null(c: str, dtype: DataType) -> Column:
+    """``c`` declared non-nullable (its rows are already filtered to non-null values)."""
+    if isinstance(dtype, StringType):
+        return F.coalesce(F.col(c), F.lit(""))
+    if isinstance(dtype, NumericType):
+        return F.coalesce(F.col(c), F.lit(0).cast(dtype))
+    return F.col(c)
+
+
 def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str],
                    fact_ts: str = "timestamp", event_ts: str = "timestamp",
                    bucket_seconds: int = 1) -> DataFrame:
@@ -41,7 +51,7 @@ def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str
     # Non-nullable join keys keep the optimizer from inferring null filters that
     # would make the two branches' inputs differ and defeat the shared shuffle.
     u = (f.unionByName(e).where(F.col("_k").isNotNull())
-         .withColumns({"_k": F.coalesce("_k", F.lit("")),
+         .withColumns({"_k": _not_null("_k", facts.schema[key].dataType),
                        "_b": F.coalesce(floor_time("_t", bucket_seconds), F.timestamp_micros(F.lit(0)))}))
 
     inside = Window.partitionBy("_k", "_b").orderBy("_t", "_tie").rowsBetween(Window.unboundedPreceding, -1)
