@@ -242,3 +242,15 @@ def test_periodic_snapshot_keeps_counting_across_triggers(spark, scratch):
         query.stop()
     assert first == {"a": "2", "b": "1"}
     assert second == {"a": "3", "b": "1", "c": "1"}
+
+
+def test_live_join_state_survives_restart(spark, scratch):
+    _line_files(f"{scratch}/locs", "locations", [[(2, 0, "7,Oslo")]])
+    _line_files(f"{scratch}/emps", "employees", [[(3, 0, "Bo,Kim,7")]])
+    out, ckpt = f"{scratch}/joined", f"{scratch}/ckpt"
+    runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs"), ckpt,
+                         sinks.batch_overwriter(out))
+    _line_files(f"{scratch}/emps", "employees", [[(9, 1, "Cy,Roy,7")]])
+    runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs"), ckpt,
+                         sinks.batch_overwriter(out))
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["Kim:Bo:Oslo", "Roy:Cy:Oslo"]
