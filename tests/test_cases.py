@@ -85,3 +85,24 @@ def test_conformance_cases(spark):
     assert out[4].reject_reason == "bad_status" and out[4].status == "salary"
     assert out[5].reject_reason == "incomplete_phone"
     assert out[6].reject_reason is None and out[6].phoneNumber.countryCode == ""
+
+
+def test_windowed_tables_join_to_the_fused_average(spark):
+    rows = [("A", "10", 0), ("A", "11", 59.999), ("A", "30", 60), ("B", "-3", 1), ("B", "-4", 2)]
+    ticks = tk.with_window(tk.valid_ticks(_ticks(spark, rows)), 60)
+    joined = tk.join_windowed(tk.windowed_counts(ticks), tk.windowed_sums(ticks))
+    fused = tk.window_average(ticks)
+    cols = ["symbol", "window_start", "n", "total", "avg_price"]
+    assert sorted(joined.select(cols).collect()) == sorted(fused.select(cols).collect())
+    keyed = {(r.key, r.value) for r in tk.unwindow(fused).collect()}
+    assert keyed == {("A", 10), ("A", 30), ("B", -3)}
+
+
+def test_keyed_text_in_utf16(spark, scratch):
+    from tributary.plans.writers import write_keyed_text
+    data = [("k", "v ü", "t", 0, 0, _at(0)), (None, "x", "t", 0, 1, _at(1))]
+    write_keyed_text(spark.createDataFrame(data, TEXT_ENVELOPE), f"{scratch}/out", encoding="UTF-16BE")
+    import glob
+    text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/out/part-*")))
+    lines = sorted(text.decode("utf-16-be").split("\n"))
+    assert [l for l in lines if l] == ["k:v ü", "null:x"]

@@ -76,3 +76,30 @@ def window_changelog(ticks: DataFrame) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (ticks.withColumns({"n": F.count(F.lit(1)).over(w), "total": F.sum(F.col("price").cast("long")).over(w)})
             .withColumn("avg_price", F.expr("total div n")))
+
+
+def windowed_counts(ticks: DataFrame) -> DataFrame:
+    """Ticks per (symbol, window): a windowed table of counts."""
+    return ticks.groupBy("symbol", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+
+
+def windowed_sums(ticks: DataFrame) -> DataFrame:
+    """64-bit price total per (symbol, window): a windowed table of sums."""
+    return ticks.groupBy("symbol", "window_start", "window_end").agg(
+        F.sum(F.col("price").cast("long")).alias("total"))
+
+
+def join_windowed(counts: DataFrame, sums: DataFrame) -> DataFrame:
+    """Join two windowed tables on (symbol, window) and divide: the truncated average.
+
+    Computing both in one aggregate (:func:`window_average`) is cheaper; this
+    join serves tables that were materialized separately.
+    """
+    keys = ["symbol", "window_start", "window_end"]
+    return counts.join(sums, keys, "inner").withColumn("avg_price", F.expr("total div n"))
+
+
+def unwindow(averages: DataFrame) -> DataFrame:
+    """Drop the window from the key: records of (symbol, average price)."""
+    return averages.select(F.col("symbol").alias("key"), F.col("avg_price").alias("value"),
+                           F.col("window_end").alias("timestamp"))

@@ -140,10 +140,21 @@ def write_audit_lines(records: DataFrame, table: str) -> None:
     _write(distinct_records(records).select("partition", "offset", "timestamp", audit.alias("audit")), table)
 
 
-def write_keyed_text(records: DataFrame, folder: str) -> None:
-    """'key:value' UTF-8 text files; each task writes its own uniquely named part file."""
+def write_keyed_text(records: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
+    """'key:value' text files; each task writes its own uniquely named part file.
+
+    UTF-8 by default.  The text writer ignores ``encoding`` for row content, so
+    other encodings (such as UTF-16BE) go through the CSV writer on a single
+    column with quoting, escaping and trimming turned off.
+    """
     line = F.concat(printable("key"), F.lit(":"), printable("value"))
-    _write(distinct_records(records).select(line.alias("value")), folder, fmt="text")
+    lines = distinct_records(records).select(line.alias("value"))
+    if encoding.upper().replace("-", "") == "UTF8":
+        _write(lines, folder, fmt="text")
+        return
+    (lines.write.mode("overwrite").option("encoding", encoding).option("quote", "").option("escapeQuotes", "false")
+     .option("sep", "\u0001").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("header", "false").csv(folder))
 
 
 def append_line_records(files: DataFrame, topic: str, key: str = file_plans.DEFAULT_KEY) -> None:
