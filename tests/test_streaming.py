@@ -254,3 +254,18 @@ def test_live_join_state_survives_restart(spark, scratch):
     runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs"), ckpt,
                          sinks.batch_overwriter(out))
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["Kim:Bo:Oslo", "Roy:Cy:Oslo"]
+
+
+def test_running_count_stream_equals_batch_when_batches_follow_time(spark, sf001, scratch):
+    from tributary.plans.text import word_running_counts
+    # The stream reads an exactly-once log: one row per record, here in time order.
+    frame = pq.read_table(f"{sf001}/text_lines.parquet").to_pandas().drop_duplicates(["partition", "offset"])
+    frame = frame.sort_values(["timestamp", "partition", "offset"])
+    ordered = pa.Table.from_pandas(frame, preserve_index=False)
+    n = ordered.num_rows
+    _write_landing_files(f"{scratch}/log", ordered, [ordered.slice(0, n // 2), ordered.slice(n // 2)])
+    out = f"{scratch}/counts"
+    runner.run_available(jobs.running_count_stream(spark, f"{scratch}/log", max_files_per_trigger=1),
+                         f"{scratch}/ckpt", sinks.batch_overwriter(out))
+    got = _rows(spark.read.parquet(out).select("partition", "offset", "pos", "token", "running_count"))
+    assert got == _rows(word_running_counts(spark, sf001))

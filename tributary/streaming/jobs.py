@@ -24,8 +24,9 @@ from tributary.sources.files import DONE_SUFFIX, SOURCE_PREFIX, file_name, lines
 from tributary.sources.topics import append_new_records, read_topic_stream, with_offset_block
 from tributary.session import ship_package, use_rocksdb_state
 from tributary.streaming import runner, sinks
-from tributary.streaming.stateful import (LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, WORD_COUNTER_OUTPUT, WordCounter,
-                                          live_join_step)
+from tributary.streaming.stateful import (LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, RUNNING_COUNT_OUTPUT,
+                                          RUNNING_COUNT_STATE, WORD_COUNTER_OUTPUT, WordCounter, live_join_step,
+                                          running_count_step)
 
 
 def start_exactly_once_log(spark: SparkSession, landing: str, log_table: str, checkpoint: str,
@@ -132,6 +133,20 @@ def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int |
         WordCounter(snapshot_ms), WORD_COUNTER_OUTPUT, "Update", "ProcessingTime" if snapshot_ms else "None")
 
 
+def running_count_stream(spark: SparkSession, log_table: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every intermediate count: one update per token occurrence (empty tokens included), in stream order.
+
+    The count per token lives in keyed state; all occurrences of a token in a
+    micro-batch are numbered in one vectorized step.
+    """
+    ship_package(spark)
+    lines = _read_log(spark, log_table, max_files_per_trigger).where(F.col("value").isNotNull())
+    occ = token_occurrences(lines, with_empty=True).select("partition", "offset", "pos", "token", "timestamp")
+    return occ.groupBy("token").applyInPandasWithState(
+        running_count_step, RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE, "append", "NoTimeout")
+
+
 def live_join_stream(spark: SparkSession, employee_log: str, location_log: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Both topics live: each employee matched to the location name held in state at its arrival."""

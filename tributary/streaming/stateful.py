@@ -81,3 +81,28 @@ class WordCounter(StatefulProcessor):
 
 
 WORD_COUNTER_OUTPUT = "word string, count long, source string"
+
+
+RUNNING_COUNT_OUTPUT = StructType([
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("pos", IntegerType()),
+    StructField("token", StringType()),
+    StructField("running_count", LongType()),
+])
+RUNNING_COUNT_STATE = StructType([StructField("count", LongType())])
+
+
+def running_count_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number the occurrences of one token in stream order, continuing from the count in state.
+
+    Inside a micro-batch occurrences are ordered by (timestamp, partition,
+    offset, position); between micro-batches arrival order holds.
+    """
+    frame = pd.concat(list(batches), ignore_index=True).sort_values(
+        ["timestamp", "partition", "offset", "pos"], kind="stable")
+    start = int(state.get[0]) if state.exists else 0
+    counts = pd.Series(range(start + 1, start + 1 + len(frame)), index=frame.index, dtype="int64")
+    state.update((start + len(frame),))
+    yield pd.DataFrame({"partition": frame["partition"].astype("int32"), "offset": frame["offset"].astype("int64"),
+                        "pos": frame["pos"].astype("int32"), "token": frame["token"], "running_count": counts})
