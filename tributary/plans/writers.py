@@ -128,7 +128,9 @@ def recompute_tick_windows(new_ticks: DataFrame, history: DataFrame, table: str)
     overwrite only those days in ``table`` (partitioned by day)."""
     days = tk.valid_ticks(distinct_records(new_ticks)).select(utc_date("timestamp").alias("day")).distinct()
     valid = tk.with_window(tk.valid_ticks(distinct_records(history)), 60).withColumn("day", utc_date("window_start"))
-    affected = valid.join(F.broadcast(days), "day", "left_semi")
+    # One row per calendar day touched: small, but joined without a hint so the
+    # planner picks the strategy from its measured size.
+    affected = valid.join(days, "day", "left_semi")
     windows = tk.window_average(affected.drop("day")).withColumn("day", utc_date("window_start"))
     (windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
