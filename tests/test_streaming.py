@@ -71,9 +71,13 @@ def test_instalment_candidate_stream_equals_batch(spark, sf001, scratch):
     assert spark.read.parquet(rejects).where(F.col("reject_reason").isNull()).count() == 0
 
 
-def _tick_files(folder, ticks):
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    for i, (price, seconds) in enumerate(ticks):
+TICK_BASE = dt.datetime(2025, 6, 1)
+
+
+def _tick_files(folder, ticks, first_offset=0):
+    """One file per tick (price text, seconds after TICK_BASE), offsets counting from ``first_offset``."""
+    epoch = TICK_BASE.replace(tzinfo=dt.timezone.utc)
+    for i, (price, seconds) in enumerate(ticks, start=first_offset):
         t = pa.table({"key": ["A"], "value": [price], "topic": ["stock-ticks"],
                       "partition": pa.array([0], pa.int32()), "offset": pa.array([i], pa.int64()),
                       "timestamp": pa.array([epoch + dt.timedelta(seconds=seconds)], pa.timestamp("ms", tz="UTC"))})
@@ -86,7 +90,7 @@ def test_window_average_stream_revises_and_drops_late_ticks(spark, scratch):
     out = f"{scratch}/avg"
     runner.run_available(stream, f"{scratch}/ckpt", sinks.batch_overwriter(out), output_mode="update")
     changes = spark.read.parquet(out).orderBy("batch_id").collect()
-    first_window = [r.avg_price for r in changes if r.window_start == dt.datetime(1970, 1, 1)]
+    first_window = [r.avg_price for r in changes if r.window_start == TICK_BASE]
     assert first_window == [10, 15]
     assert all(r.total != 99 for r in changes)
 
@@ -164,17 +168,19 @@ def test_latest_transactions_stream_passes_deletions(spark, scratch):
 def test_window_state_survives_restart(spark, scratch):
     ticks = [("10", 0), ("30", 60), ("20", 5), ("5", 61), ("7", 62)]
     _tick_files(f"{scratch}/ticks", ticks[:3])
+    # A re-delivered copy of the first tick (same partition and offset) counts once.
+    _tick_files(f"{scratch}/ticks", ticks[:1])
     out, ckpt = f"{scratch}/avg", f"{scratch}/ckpt"
     runner.run_available(jobs.window_average_stream(spark, f"{scratch}/ticks", max_files_per_trigger=1), ckpt,
                          sinks.batch_overwriter(out), output_mode="update")
-    _tick_files(f"{scratch}/ticks", ticks[3:])
+    _tick_files(f"{scratch}/ticks", ticks[3:], first_offset=3)
     runner.run_available(jobs.window_average_stream(spark, f"{scratch}/ticks", max_files_per_trigger=1), ckpt,
                          sinks.batch_overwriter(out), output_mode="update")
     changes = spark.read.parquet(out).orderBy("batch_id").collect()
     last = {}
     for r in changes:
         last[r.window_start] = (r.n, r.total, r.avg_price)
-    assert last == {dt.datetime(1970, 1, 1, 0, 0): (2, 30, 15), dt.datetime(1970, 1, 1, 0, 1): (3, 42, 14)}
+    assert last == {TICK_BASE: (2, 30, 15), TICK_BASE + dt.timedelta(minutes=1): (3, 42, 14)}
 
 
 def _line_files(folder, topic, rows_per_file):

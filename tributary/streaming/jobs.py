@@ -69,10 +69,15 @@ def start_instalment_candidates(spark: SparkSession, landing: str, out_table: st
 def window_average_stream(spark: SparkSession, landing: str, window: str = "1 minute",
                           lateness: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
     """Per symbol and window: n, total and truncated average, revised by late ticks
-    until the event-time watermark (greatest time seen minus ``lateness``) passes."""
+    until the event-time watermark (greatest time seen minus ``lateness``) passes.
+
+    Landing copies share their record time, so de-duplicating by record id
+    within the same watermark counts each tick once with bounded state.
+    """
     seconds = parse_duration(window)
-    ticks = tk.valid_ticks(read_topic_stream(spark, landing, TEXT_ENVELOPE, max_files_per_trigger)).withWatermark(
-        "timestamp", lateness)
+    landed = read_topic_stream(spark, landing, TEXT_ENVELOPE, max_files_per_trigger)
+    ticks = (tk.valid_ticks(landed).withWatermark("timestamp", lateness)
+             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     agg = (ticks.groupBy("symbol", F.window("timestamp", f"{seconds} seconds").alias("w"))
            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("long")).alias("total")))
     return agg.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
