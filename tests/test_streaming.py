@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -275,3 +276,23 @@ def test_running_count_stream_equals_batch_when_batches_follow_time(spark, sf001
                          f"{scratch}/ckpt", sinks.batch_overwriter(out))
     got = _rows(spark.read.parquet(out).select("partition", "offset", "pos", "token", "running_count"))
     assert got == _rows(word_running_counts(spark, sf001))
+
+
+def test_stream_time_window_averages_equal_batch(spark, sf001, scratch):
+    from tributary.plans.ticks import stock_window_average
+    frame = pq.read_table(f"{sf001}/stock_ticks.parquet").to_pandas()
+    frame["_third"] = frame.groupby("partition")["offset"].rank(method="dense", pct=True).mul(3).clip(upper=2.999) // 1
+    # Each file holds the next third of every partition's offsets, plus copies of a few earlier rows.
+    pieces = []
+    for third in range(3):
+        part = frame[frame["_third"] == third].drop(columns="_third")
+        if third:
+            part = pd.concat([part, frame[frame["_third"] == third - 1].drop(columns="_third").head(20)])
+        pieces.append(pa.Table.from_pandas(part, preserve_index=False))
+    _write_landing_files(f"{scratch}/landing", None, pieces)
+    args = (spark, f"{scratch}/landing", f"{scratch}/avg", f"{scratch}/changes", f"{scratch}/log",
+            f"{scratch}/times", f"{scratch}/ckpt")
+    _finish(jobs.start_window_averages_by_stream_time(*args, available_now=True, max_files_per_trigger=1))
+    got = spark.read.parquet(f"{scratch}/avg").select(
+        "symbol", "window_start", "window_end", "n", "total", F.expr("total div n").alias("avg_price"))
+    assert _rows(got) == _rows(stock_window_average(spark, sf001))

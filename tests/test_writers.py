@@ -124,3 +124,17 @@ def test_keyed_table_writers(spark, sf001, scratch):
     writers.publish_and_audit_ledger(spark, spark.read.parquet(f"{sf001}/ledger_entries.parquet"),
                                      f"{scratch}/topic", f"{scratch}/audit")
     assert spark.read.parquet(f"{scratch}/audit").count() == spark.read.parquet(f"{scratch}/topic").count()
+
+
+def test_additive_merge_ignores_a_replayed_batch(spark, scratch):
+    from tributary.operators.upserts import merge_add
+    table = f"{scratch}/sums"
+    first = spark.createDataFrame([("a", 1, 10), ("b", 2, 20)], "k string, n long, total long")
+    merge_add(first, table, ["k"], ["n", "total"], batch_id=0, shards=2)
+    second = spark.createDataFrame([("a", 3, 30), ("c", 1, 5)], "k string, n long, total long")
+    changed = merge_add(second, table, ["k"], ["n", "total"], batch_id=1, shards=2)
+    replay = merge_add(second, table, ["k"], ["n", "total"], batch_id=1, shards=2)
+    got = {r.k: (r.n, r.total) for r in spark.read.parquet(table).collect()}
+    assert got == {"a": (4, 40), "b": (2, 20), "c": (1, 5)}
+    assert {r.k for r in changed.collect()} == {"a", "c"}
+    assert replay.count() == 0

@@ -54,3 +54,39 @@ def merge_latest(changes: DataFrame, table: str, key: list[str], order_by: list[
 def read_keyed_table(spark, table: str) -> DataFrame:
     """The live rows of a keyed table (tombstones and shard column removed)."""
     return spark.read.parquet(table).where(~F.col("_deleted")).drop("_deleted", "shard")
+
+
+def merge_add(increments: DataFrame, table: str, key: list[str], sums: list[str], batch_id: int,
+              shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Add ``increments`` (one row per key) into the keyed ``table`` of running sums.
+
+    Each stored row remembers the last batch that changed it, and a key whose
+    stored batch is this one or later is left alone, so replaying a batch
+    after a failure adds nothing twice.  Only the touched shards are read and
+    rewritten.  Returns the new rows of the keys this batch changed.
+    """
+    spark = increments.sparkSession
+    inc = with_shard(increments.select(*key, *sums), key, shards).withColumns(
+        {"_stored": F.lit(False), "last_batch": F.lit(batch_id).cast("long")})
+    both = inc
+    if _path_exists(spark, table):
+        stored = (touched_partitions(spark.read.parquet(table), inc, ["shard"])
+                  .select(*key, *sums, "shard", "last_batch").withColumn("_stored", F.lit(True)))
+        both = inc.unionByName(stored)
+    stored_batch = F.max(F.when(F.col("_stored"), F.col("last_batch")))
+    agg = both.groupBy(*key).agg(
+        F.first("shard").alias("shard"), stored_batch.alias("_sb"), F.max(F.when(~F.col("_stored"), 1)).alias("_inc"),
+        *[F.sum(F.when(F.col("_stored"), F.col(m))).alias(f"_s_{m}") for m in sums],
+        *[F.sum(F.when(~F.col("_stored"), F.col(m))).alias(f"_i_{m}") for m in sums])
+    apply = F.col("_inc").isNotNull() & (F.col("_sb").isNull() | (F.col("_sb") < F.lit(batch_id)))
+    merged = agg.select(
+        *key, *[(F.coalesce(F.col(f"_s_{m}"), F.lit(0)) + F.when(apply, F.coalesce(F.col(f"_i_{m}"), F.lit(0)))
+                 .otherwise(F.lit(0))).cast("long").alias(m) for m in sums],
+        F.when(apply, F.lit(batch_id)).otherwise(F.col("_sb")).cast("long").alias("last_batch"),
+        apply.alias("_changed"), "shard")
+    stage = scratch_path(spark, "merge-stage")
+    merged.write.mode("overwrite").partitionBy("shard").parquet(stage)
+    staged = spark.read.parquet(stage)
+    (staged.drop("_changed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard").parquet(table))
+    return staged.where("_changed").drop("_changed", "shard")

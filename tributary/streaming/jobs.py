@@ -22,7 +22,7 @@ from tributary.operators.words import token_occurrences
 from tributary.schemas import BINARY_ENVELOPE, TEXT_ENVELOPE
 from tributary.sources.files import DONE_SUFFIX, SOURCE_PREFIX, file_name, lines_of_files, read_text_files_stream
 from tributary.sources.topics import append_new_records, read_topic_stream, with_offset_block
-from tributary.session import ship_package, use_rocksdb_state
+from tributary.session import scratch_path, ship_package, use_rocksdb_state
 from tributary.streaming import runner, sinks
 from tributary.streaming.stateful import (LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, RUNNING_COUNT_OUTPUT,
                                           RUNNING_COUNT_STATE, WORD_COUNTER_OUTPUT, WordCounter, live_join_step,
@@ -84,6 +84,72 @@ def window_average_stream(spark: SparkSession, landing: str, window: str = "1 mi
                       "n", "total", F.expr("total div n").alias("avg_price"))
 
 
+def start_window_averages_by_stream_time(spark: SparkSession, landing: str, out_table: str, changelog: str,
+                                         tick_log: str, stream_times: str, checkpoint: str,
+                                         window: str = "1 minute", grace: str = "1 day", available_now: bool = False,
+                                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Window averages with lateness judged per topic partition, as the batch query defines it.
+
+    A tick is dropped when its window ended more than ``grace`` before the
+    greatest record time at a smaller offset in its partition.  Each
+    micro-batch keeps only records not yet in ``tick_log`` (copies removed),
+    takes stream time from the per-partition maxima in ``stream_times`` plus a
+    window over the batch, folds the kept ticks into ``out_table`` with an
+    additive merge guarded by batch id, writes the changed windows to
+    ``changelog``, and only then records the batch in the log and the maxima.
+    A replayed batch therefore changes nothing twice.  Records of a partition
+    are assumed to arrive in offset order across micro-batches, as a topic
+    consumer delivers them.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import Window
+
+    from tributary.operators.upserts import merge_add
+    from tributary.sources.topics import _path_exists, touched_partitions
+
+    seconds, grace_seconds = parse_duration(window), parse_duration(grace)
+    stream = read_topic_stream(spark, landing, TEXT_ENVELOPE, max_files_per_trigger)
+    write_changes = sinks.batch_overwriter(changelog)
+    ids = ["topic", "partition", "offset"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = with_offset_block(batch.dropDuplicates(ids))
+        if _path_exists(session, tick_log):
+            seen = touched_partitions(session.read.parquet(tick_log), fresh, ["partition", "offset_block"])
+            fresh = fresh.join(seen.select("partition", "offset_block", *ids), ["partition", "offset_block", *ids],
+                               "left_anti")
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            earlier = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(
+                Window.unboundedPreceding, -1)
+            timed = fresh.withColumn("_local", F.max("timestamp").over(earlier))
+            if _path_exists(session, stream_times):
+                carry = session.read.parquet(stream_times).select("topic", "partition", F.col("max_ts").alias("_carry"))
+                timed = timed.join(carry, ["topic", "partition"], "left")
+            else:
+                timed = timed.withColumn("_carry", F.lit(None).cast("timestamp"))
+            timed = tk.with_window(timed.withColumn("stream_time", F.greatest("_local", "_carry")), seconds)
+            kept = tk.valid_ticks(timed).where(~tk.too_late(grace_seconds=grace_seconds))
+            increments = kept.groupBy("symbol", "window_start", "window_end").agg(
+                F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("long")).alias("total"))
+            changed = merge_add(increments, out_table, ["symbol", "window_start", "window_end"], ["n", "total"],
+                                batch_id)
+            write_changes(changed.withColumn("avg_price", F.expr("total div n")).drop("last_batch"), batch_id)
+            maxima = fresh.groupBy("topic", "partition").agg(F.max("timestamp").alias("max_ts"))
+            if _path_exists(session, stream_times):
+                old = session.read.parquet(stream_times).select("topic", "partition", "max_ts")
+                maxima = maxima.unionByName(old).groupBy("topic", "partition").agg(F.max("max_ts").alias("max_ts"))
+            stage = scratch_path(session, "stream-times")
+            maxima.write.mode("overwrite").parquet(stage)
+            session.read.parquet(stage).write.mode("overwrite").parquet(stream_times)
+            append_new_records(fresh, tick_log, ids, ["partition", "offset_block"])
+        finally:
+            fresh.unpersist()
+
+    return runner.start(stream, checkpoint, write, available_now=available_now, name="window_averages_by_stream_time")
+
+
 def start_window_averages(spark: SparkSession, landing: str, out_table: str, checkpoint: str,
                           window: str = "1 minute", lateness: str = "1 day",
                           available_now: bool = False) -> StreamingQuery:
