@@ -70,3 +70,11 @@ def test_time_buckets(spark):
     assert _one(spark, ts, floor_time("v", 60), "v timestamp") == dt.datetime(2025, 6, 1, 10, 59)
     assert _one(spark, ts, floor_time("v", 3600), "v timestamp") == dt.datetime(2025, 6, 1, 10, 0)
     assert _one(spark, ts, utc_date("v"), "v timestamp") == dt.date(2025, 6, 1)
+
+
+def test_kafka_envelope_matches_the_landing_envelope():
+    from tributary.schemas import BINARY_ENVELOPE, ENVELOPE_COLUMNS
+    from tributary.sources import kafka
+    assert [f.name for f in BINARY_ENVELOPE.fields] == ENVELOPE_COLUMNS
+    assert kafka._options("h:9092", "a,b", "earliest", None) == {
+        "kafka.bootstrap.servers": "h:9092", "subscribe": "a,b", "startingOffsets": "earliest"}
