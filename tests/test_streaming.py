@@ -296,3 +296,26 @@ def test_stream_time_window_averages_equal_batch(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/avg").select(
         "symbol", "window_start", "window_end", "n", "total", F.expr("total div n").alias("avg_price"))
     assert _rows(got) == _rows(stock_window_average(spark, sf001))
+
+
+def test_line_reader_numbers_lines_across_splits(spark, scratch):
+    from tributary.sources.files import lines_of_files, read_text_files, read_text_lines
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    # Made-up file contents with every kind of line break, blank lines and a long file that spans many splits.
+    contents = {"a.txt": "one\r\ntwo\rthree\n\nfive", "b.txt": "", "c.txt": "x\n",
+                "big.txt": "".join(f"line {i}{'  pad' * (i % 7)}\n" for i in range(3000))}
+    for name, text in contents.items():
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = read_text_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        got = _rows(split.select("path", "line_no", "value"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    whole = _rows(lines_of_files(read_text_files(spark, folder)).select("path", "line_no", "value"))
+    assert got == whole
+    assert sum(got.values()) == 5 + 0 + 1 + 3000

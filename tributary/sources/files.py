@@ -8,7 +8,7 @@ lines, and blank lines are records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import file_lines
@@ -24,13 +24,37 @@ DONE_SUFFIX = "done"
 def read_text_files(spark: SparkSession, folder: str, recursive: bool = False,
                     glob: str | None = None) -> DataFrame:
     """Whole files of a folder as rows of ``path`` and ``content``."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(folder)
+    df = reader.text(folder, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
+def read_text_lines(spark: SparkSession, folder: str, recursive: bool = False, glob: str | None = None) -> DataFrame:
+    """Lines of the files in a folder as (``path``, ``line_no``, ``value``), large files split across tasks.
+
+    Each task reads a byte range of one file; line breaks are '\\n', '\\r\\n' or
+    '\\r', a final break starts no line and blank lines are records.  Line
+    numbers come from the position inside the range plus the number of lines
+    in the file's earlier ranges (a small per-range count table), so no task
+    holds a whole file.
+    """
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), "value")
+    per_block = lines.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_block.select("path", "_block", "_first",
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    numbered = lines.join(bases, ["path", "_block"], "inner")
+    return numbered.select("path", (F.col("_base") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"),
+                           "value")
+
+
 def read_text_files_stream(spark: SparkSession, folder: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of a folder as a stream of (``path``, ``content``); each file is read once.
