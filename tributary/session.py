@@ -99,7 +99,10 @@ def ship_package(spark: SparkSession) -> None:
     # Functions and classes of this package travel by value, so Python workers
     # (including those of stateful streaming operators) need not import it.
     cloudpickle.register_pickle_by_value(tributary)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     ident = id(sc._jsc)
     if ident in _SHIPPED:
         return

@@ -39,10 +39,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     would then run on one core.  Large inputs have many splits and pass
     through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (such as Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_stream(spark: SparkSession, path: str, schema: StructType,
