@@ -78,3 +78,17 @@ def test_kafka_envelope_matches_the_landing_envelope():
     assert [f.name for f in BINARY_ENVELOPE.fields] == ENVELOPE_COLUMNS
     assert kafka._options("h:9092", "a,b", "earliest", None) == {
         "kafka.bootstrap.servers": "h:9092", "subscribe": "a,b", "startingOffsets": "earliest"}
+
+
+def test_command_line_runs_a_query(data_root, scratch):
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = f"{scratch}/out"
+    env = {**os.environ, "PYTHONPATH": root}
+    subprocess.run([sys.executable, "-m", "tributary", "symbol_tick_counts", f"{data_root}/sf0.001", out,
+                    "--master", "local[2]"], check=True, env=env, cwd=scratch, timeout=600,
+                   stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
+    import pyarrow.parquet as pq
+    assert pq.read_table(out).num_rows > 0
