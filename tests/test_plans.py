@@ -33,3 +33,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_location_versions_are_broadcast(spark, sf001):
     plan = _plan(employees.employee_locations(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _exchanges(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_account_counts_never_read_the_payload(spark, sf001):
+    plan = _plan(cards.account_transaction_counts(spark, sf001))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and all("value" not in line for line in scans)
+
+
+@pytest.mark.parametrize("query", [cards.hourly_instalment_volume, cards.account_hourly_spend,
+                                   cards.approx_amount_quantiles, audit.reject_summary],
+                         ids=lambda q: q.__name__)
+def test_payload_bytes_are_not_shuffled(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert _exchanges(plan)
+    assert all("value#" not in line for line in _exchanges(plan))

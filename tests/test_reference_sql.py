@@ -71,3 +71,10 @@ def test_query_equals_reference_sql_on_dirty_tables(spark, odd, name):
 def test_streamed_query_equals_reference_sql(spark, odd, name):
     query, sql = STREAMED[name]
     assert diff(query(spark, odd), duck_connection(odd), sql) is None
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_reject_summary_line_and_tick_topics(spark, data_root, table):
+    base = f"{data_root}/{table}"
+    rows = audit.reject_summary(spark, base).where("topic <> 'card-transactions'")
+    assert diff(rows, duck_connection(base), audit.LINE_AND_TICK_REJECT_COUNTS_SQL) is None

@@ -35,22 +35,23 @@ def offset_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    cards = distinct_records(parse_transactions(card_landing(spark, base_dir), full=False)
-                             .select("topic", "partition", "offset", "is_valid"))
-    ticks = distinct_records(read_table(spark, base_dir, "stock_ticks"))
-    emps = distinct_records(read_table(spark, base_dir, "employee_lines"))
-    locs = distinct_records(read_table(spark, base_dir, "location_lines"))
+    """One row per record of each topic with whether its ingest rule accepts it.
 
-    def fields_ok(df: DataFrame, n: int) -> DataFrame:
+    Validity is decided where records are read; copies are removed from the
+    narrow (topic, partition, offset, ok) rows.
+    """
+    cards = parse_transactions(card_landing(spark, base_dir), full=False).select(
+        "topic", "partition", "offset", F.col("is_valid").alias("ok"))
+    ticks = read_table(spark, base_dir, "stock_ticks").select(
+        "topic", "partition", "offset", (F.col("key").isNotNull() & price_int("value").isNotNull()).alias("ok"))
+
+    def fields_ok(name: str, n: int) -> DataFrame:
         ok = F.col("value").isNotNull() & (F.size(comma_fields("value")) == F.lit(n))
-        return df.select("topic", F.coalesce(ok, F.lit(False)).alias("ok"))
+        return read_table(spark, base_dir, name).select("topic", "partition", "offset",
+                                                        F.coalesce(ok, F.lit(False)).alias("ok"))
 
-    return reduce(DataFrame.unionByName, [
-        cards.select("topic", F.col("is_valid").alias("ok")),
-        ticks.select("topic", (F.col("key").isNotNull() & price_int("value").isNotNull()).alias("ok")),
-        fields_ok(emps, 3),
-        fields_ok(locs, 2),
-    ])
+    narrow = [cards, ticks, fields_ok("employee_lines", 3), fields_ok("location_lines", 2)]
+    return reduce(DataFrame.unionByName, [distinct_records(df) for df in narrow])
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +76,16 @@ SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_off
        max(ts) AS max_timestamp
 FROM per GROUP BY 1, 2
 """
+
+LINE_AND_TICK_REJECT_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT topic, "partition", "offset",
+                  coalesce(key IS NOT NULL AND regexp_full_match(value, '[+-]?[0-9]+')
+                           AND try_cast(value AS INTEGER) IS NOT NULL, false) AS ok FROM stock_ticks),
+e AS (SELECT DISTINCT topic, "partition", "offset",
+             coalesce(len(string_split(regexp_replace(value, ',+$', ''), ',')) = 3, false) AS ok FROM employee_lines),
+l AS (SELECT DISTINCT topic, "partition", "offset",
+             coalesce(len(string_split(regexp_replace(value, ',+$', ''), ',')) = 2, false) AS ok FROM location_lines),
+a AS (SELECT * FROM t UNION ALL SELECT * FROM e UNION ALL SELECT * FROM l)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE ok) AS valid, count(*) FILTER (WHERE NOT ok) AS rejected
+FROM a GROUP BY topic
+"""
