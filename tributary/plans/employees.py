@@ -48,7 +48,7 @@ def current_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every employee line joined with the final location table."""
-    table = latest_by_key(locations(spark, base_dir), ["loc_id"], LOCATION_ORDER, ["loc_name"]).drop("versions")
+    table = latest_by_key(locations(spark, base_dir), ["loc_id"], LOCATION_ORDER, ["loc_name"], count_versions=False)
     joined = joins.lookup_join(employees(spark, base_dir), table, "loc_id")
     return joined.select(F.col("partition").alias("emp_partition"), F.col("offset").alias("emp_offset"),
                          "loc_id", employee_value().alias("value"))
@@ -89,10 +89,11 @@ def location_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 def location_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct employees per location by each employee's most recent line."""
     emps = employees(spark, base_dir).where("is_valid")
-    current = latest_by_key(emps, ["first_name", "last_name"], ["timestamp", "partition", "offset"], ["loc_id"])
+    current = latest_by_key(emps, ["first_name", "last_name"], ["timestamp", "partition", "offset"], ["loc_id"],
+                            count_versions=False)
     table = latest_by_key(locations(spark, base_dir).where("is_valid"), ["loc_id"], LOCATION_ORDER,
-                          ["loc_name"]).drop("versions")
-    joined = joins.lookup_join(current.drop("versions"), table, "loc_id")
+                          ["loc_name"], count_versions=False)
+    joined = joins.lookup_join(current, table, "loc_id")
     return joined.groupBy("loc_id", "loc_name").agg(F.count(F.lit(1)).alias("headcount"))
 
 
