@@ -319,3 +319,19 @@ def test_line_reader_numbers_lines_across_splits(spark, scratch):
     whole = _rows(lines_of_files(read_text_files(spark, folder)).select("path", "line_no", "value"))
     assert got == whole
     assert sum(got.values()) == 5 + 0 + 1 + 3000
+
+
+def test_word_counter_state_survives_restart(spark, scratch):
+    _text_files(f"{scratch}/log", [["a b a"]])
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    runner.run_available(jobs.word_counter_stream(spark, f"{scratch}/log"), ckpt, sinks.batch_overwriter(out),
+                         output_mode="update")
+    epoch = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    later = pa.table({"key": ["src"], "value": ["a c"], "topic": ["text-lines"], "partition": pa.array([0], pa.int32()),
+                      "offset": pa.array([1], pa.int64()),
+                      "timestamp": pa.array([epoch], pa.timestamp("ms", tz="UTC"))})
+    _write_landing_files(f"{scratch}/log", None, [later])
+    runner.run_available(jobs.word_counter_stream(spark, f"{scratch}/log"), ckpt, sinks.batch_overwriter(out),
+                         output_mode="update")
+    rows = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    assert rows == [(0, "a", 2), (0, "b", 1), (1, "a", 3), (1, "c", 1)]
