@@ -24,9 +24,9 @@ from tributary.sources.files import DONE_SUFFIX, SOURCE_PREFIX, file_name, lines
 from tributary.sources.topics import append_new_records, read_topic_stream, with_offset_block
 from tributary.session import scratch_path, ship_package, use_rocksdb_state
 from tributary.streaming import runner, sinks
-from tributary.streaming.stateful import (LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, RUNNING_COUNT_OUTPUT,
-                                          RUNNING_COUNT_STATE, WORD_COUNTER_OUTPUT, WordCounter, live_join_step,
-                                          running_count_step)
+from tributary.streaming.stateful import (IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, RUNNING_COUNT_OUTPUT,
+                                          RUNNING_COUNT_STATE, WORD_COUNTER_OUTPUT, WordCounter, counting_with_timer,
+                                          live_join_step, running_count_step)
 
 
 def start_exactly_once_log(spark: SparkSession, landing: str, log_table: str, checkpoint: str,
@@ -204,6 +204,18 @@ def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int |
         WordCounter(snapshot_ms), WORD_COUNTER_OUTPUT, "Update", "ProcessingTime" if snapshot_ms else "None")
 
 
+def timed_word_count_stream(spark: SparkSession, log_table: str, interval_ms: int = 10_000,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-word counts in keyed state, emitted on input and re-emitted by a wall-clock
+    timer every ``interval_ms`` while a word sees no input (run with a processing-time trigger)."""
+    ship_package(spark)
+    lines = _read_log(spark, log_table, max_files_per_trigger).where(
+        F.col("key").isNotNull() & F.col("value").isNotNull())
+    occ = token_occurrences(lines, with_empty=False).select(F.col("token").alias("word"), F.lit(1).alias("n"))
+    return occ.groupBy("word").applyInPandasWithState(
+        counting_with_timer(interval_ms), IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, "update", "ProcessingTimeTimeout")
+
+
 def running_count_stream(spark: SparkSession, log_table: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Every intermediate count: one update per token occurrence (empty tokens included), in stream order.

@@ -106,3 +106,27 @@ def running_count_step(key: tuple, batches: Iterator[pd.DataFrame], state: Group
     state.update((start + len(frame),))
     yield pd.DataFrame({"partition": frame["partition"].astype("int32"), "offset": frame["offset"].astype("int64"),
                         "pos": frame["pos"].astype("int32"), "token": frame["token"], "running_count": counts})
+
+
+IDLE_COUNT_OUTPUT = StructType([
+    StructField("word", StringType()),
+    StructField("count", LongType()),
+    StructField("source", StringType()),
+])
+IDLE_COUNT_STATE = StructType([StructField("count", LongType())])
+
+
+def counting_with_timer(interval_ms: int):
+    """A per-word counter that emits its count when input arrives and again every
+    ``interval_ms`` of processing time while the word is idle (a wall-clock timer)."""
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current = int(state.get[0]) if state.exists else 0
+        if state.hasTimedOut:
+            source = "timer"
+        else:
+            current += sum(int(b["n"].sum()) for b in batches)
+            state.update((current,))
+            source = "input"
+        state.setTimeoutDuration(interval_ms)
+        yield pd.DataFrame({"word": [key[0]], "count": [current], "source": [source]})
+    return step
