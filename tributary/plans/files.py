@@ -10,6 +10,7 @@ from tributary.sources.files import file_name, is_drop_file, lines_of_files, spl
 from tributary.sources.topics import read_table
 
 FILES_TABLE = "source_files"
+# The constant key a line-loading producer puts on every line record.
 DEFAULT_KEY = "myKey"
 
 
