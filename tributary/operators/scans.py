@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 SCAN_BLOCK = 100_000
 
 
+def block_of(order: str = "offset", block: int = SCAN_BLOCK) -> F.Column:
+    """The block of consecutive ``order`` values a row belongs to."""
+    return F.floor(F.col(order) / F.lit(block))
+
+
+def distinct_in_blocks(landing: DataFrame, group: list[str] | None = None, order: str = "offset",
+                       block: int = SCAN_BLOCK) -> DataFrame:
+    """Landing rows once each, hash-partitioned by (group, block) and carrying ``_blk``.
+
+    Copies share their offset, so they land in the same block: one shuffle
+    both removes them and places each block in one task for the block scans
+    below, instead of one shuffle for each.
+    """
+    group = group or ["partition"]
+    return landing.withColumn("_blk", block_of(order, block)).repartition(*group, "_blk").distinct()
+
+
 def running_max_before(df: DataFrame, value: str, out: str, group: list[str] | None = None,
                        order: str = "offset", block: int = SCAN_BLOCK, source: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows earlier in ``order`` within
@@ -26,9 +43,9 @@ def running_max_before(df: DataFrame, value: str, out: str, group: list[str] | N
     over ``df``.
     """
     group = group or ["partition"]
-    with_blk = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    with_blk = df if "_blk" in df.columns else df.withColumn("_blk", block_of(order, block))
     blocks_from = (source if source is not None else df).select(*group, order, value)
-    per_block = (blocks_from.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    per_block = (blocks_from.withColumn("_blk", block_of(order, block))
                  .groupBy(*group, "_blk").agg(F.max(value).alias("_bmax")))
     carry = per_block.select(
         *group, "_blk",

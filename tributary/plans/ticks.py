@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.codec import printable
 from tributary.functions.time import floor_time, millis_between
 from tributary.operators import ticks as tk
+from tributary.operators.scans import distinct_in_blocks
 from tributary.operators.tables import latest_by_key
 from tributary.sources.topics import distinct_records, read_table
 
@@ -29,8 +30,13 @@ def tick_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("partition", "offset", "timestamp", "key", "value", "reject_reason"))
 
 
+def _blocked_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks once each, already placed by (partition, offset block) for the stream-time scan."""
+    return distinct_in_blocks(read_table(spark, base_dir, TICK_TABLE))
+
+
 def _window_average(spark: SparkSession, base_dir: str, seconds: int) -> DataFrame:
-    kept = tk.kept_ticks(tick_records(spark, base_dir), seconds, landing=read_table(spark, base_dir, TICK_TABLE))
+    kept = tk.kept_ticks(_blocked_ticks(spark, base_dir), seconds, landing=read_table(spark, base_dir, TICK_TABLE))
     return tk.window_average(kept).select("symbol", "window_start", "window_end", "n", "total", "avg_price")
 
 
@@ -52,13 +58,13 @@ def tick_window_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tick_window_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every intermediate window average, one row per accepted tick."""
-    kept = tk.kept_ticks(tick_records(spark, base_dir), 60, landing=read_table(spark, base_dir, TICK_TABLE))
+    kept = tk.kept_ticks(_blocked_ticks(spark, base_dir), 60, landing=read_table(spark, base_dir, TICK_TABLE))
     return tk.window_changelog(kept).select("partition", "offset", "symbol", "window_start", "n", "total", "avg_price")
 
 
 def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records stamped earlier than a record before them in their partition."""
-    timed = tk.with_window(tk.with_stream_time(tick_records(spark, base_dir),
+    timed = tk.with_window(tk.with_stream_time(_blocked_ticks(spark, base_dir),
                                                landing=read_table(spark, base_dir, TICK_TABLE)), 60)
     late = timed.where(F.col("timestamp") < F.col("stream_time"))
     return late.select(
