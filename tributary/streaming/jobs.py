@@ -207,7 +207,11 @@ def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int |
 def timed_word_count_stream(spark: SparkSession, log_table: str, interval_ms: int = 10_000,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-word counts in keyed state, emitted on input and re-emitted by a wall-clock
-    timer every ``interval_ms`` while a word sees no input (run with a processing-time trigger)."""
+    timer every ``interval_ms`` while a word sees no input.
+
+    Run it with a processing-time trigger: pending timeouts keep scheduling
+    batches, so an availableNow run does not end by itself.
+    """
     ship_package(spark)
     lines = _read_log(spark, log_table, max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull())
