@@ -92,3 +92,19 @@ def test_command_line_runs_a_query(data_root, scratch):
                    stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
     import pyarrow.parquet as pq
     assert pq.read_table(out).num_rows > 0
+
+
+def test_drop_folder_selection(spark):
+    from tributary.sources.files import file_name, is_drop_file, split_keyed_line
+    paths = {"inbox/file-source-1": True, "inbox/file-source.txt": True, "inbox/file-source-1.done": False,
+             "inbox/file-source-undone": False, "inbox/file-source-2.DONE": True, "inbox/File-Source-3": False,
+             "inbox/other.txt": False, "inbox/sub/file-source-4": False, "other/inbox/file-source-5": False,
+             "inbox/file-source with space": True}
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = {r.path: (r.ok, r.name) for r in df.select("path", is_drop_file("path", "inbox").alias("ok"),
+                                                     file_name("path").alias("name")).collect()}
+    assert {p: ok for p, (ok, _) in got.items()} == paths
+    assert got["inbox/sub/file-source-4"][1] == "file-source-4"
+    assert _one(spark, "a:b:c", split_keyed_line("v")) == ["a", "b:c"]
+    assert _one(spark, ":x", split_keyed_line("v")) == ["", "x"]
+    assert _one(spark, "no colon", split_keyed_line("v")) is None
