@@ -25,9 +25,9 @@ def find_query(name: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tributary", description=__doc__.splitlines()[0])
-    parser.add_argument("query")
-    parser.add_argument("base_dir")
-    parser.add_argument("output")
+    parser.add_argument("query", help="query name, such as stock_window_average")
+    parser.add_argument("base_dir", help="folder holding the input tables as <table>.parquet")
+    parser.add_argument("output", help="where to write the result (replaced if present)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
