@@ -83,22 +83,29 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per SparkContext).
+    """Make this package usable in Python workers.
 
     Operators that run Python in tasks (pandas UDFs, grouped maps, stateful
-    processors) call this.  Clusters that install the package on every
-    executor lose nothing; elsewhere the package is zipped and distributed
-    with ``addPyFile``.
+    processors) call this.  Functions and classes of this package travel by
+    value, so Python workers (including those of stateful streaming operators)
+    need not import it.
     """
-    import zipfile
-
     from pyspark import cloudpickle
 
     import tributary
 
-    # Functions and classes of this package travel by value, so Python workers
-    # (including those of stateful streaming operators) need not import it.
     cloudpickle.register_pickle_by_value(tributary)
+    distribute_package(spark)
+
+
+def distribute_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Clusters that install the package on every executor lose nothing;
+    elsewhere it is zipped and distributed with ``addPyFile``.
+    """
+    import zipfile
+
     try:
         sc = spark.sparkContext
     except Exception:
