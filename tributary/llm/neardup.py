@@ -185,3 +185,11 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, id_col: str
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 distinct three-word shingles, and the one of each that stays."""
     return near_duplicate_components(spark, read_table(spark, base_dir, "documents"), width=3, percent=85)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, and all others; all columns stay, and so do rows without an id."""
+    groups = near_duplicate_components(spark, docs, id_col, text_col, width, percent)
+    dropped = saved(spark, groups.where("NOT kept").select(id_col).distinct(), "dropped")
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
