@@ -17,5 +17,5 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later steps, and tasks that run again after an executor was lost, read stored rows.
     """
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
