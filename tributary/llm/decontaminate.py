@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,11 @@ class ItemIndex:
     place: np.ndarray
     known: np.ndarray
 
+    @cached_property
+    def least(self) -> int:
+        """The fewest shared q-grams that are enough for any item."""
+        return min(len(codes) + 1 - Q * (int(k) + 1) for codes, k in zip(self.items, self.budgets, strict=True))
+
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> ItemIndex:
         items = [folded_codes(text) for text in texts]
@@ -92,10 +98,16 @@ class ItemIndex:
             return
         budget = self.budgets[owner]
         found = set()
+        if len(owner) < self.least:
+            return
         for shift in (0, 1):  # Each run of budget + 1 diagonals lies whole in a band of one of the two grids.
             band = (diagonal + (budget + 1) * shift) // (2 * (budget + 1))
-            pairs, counts = np.unique(np.stack([owner, band]), axis=1, return_counts=True)
-            for item, number, count in zip(*pairs, counts, strict=True):
+            low = int(band.min())
+            keys, counts = np.unique(owner * (int(band.max()) - low + 1) + band - low, return_counts=True)
+            enough = counts >= self.least
+            for key, count in zip(keys[enough], counts[enough], strict=True):
+                item, number = divmod(int(key), int(band.max()) - low + 1)
+                number += low
                 wide = int(self.budgets[item]) + 1
                 if count >= len(self.items[item]) + 1 - Q * wide:
                     found.add((int(item), int(number) * 2 * wide - wide * shift))
@@ -107,6 +119,11 @@ class ItemIndex:
         best: list[tuple[int, int, int, int]] = []
         for item, diagonal in self.regions(codes):
             own, budget = self.items[item], int(self.budgets[item])
+            begin = max(0, diagonal - budget)
+            same = codes[begin:diagonal + 3 * budget + 2 + len(own)].tobytes().find(own.tobytes())
+            if same >= 0 and same % 4 == 0:
+                best.append((item, begin + same // 4, begin + same // 4 + len(own), 0))
+                continue
             # The passage starts within the band of 2 * (budget + 1) diagonals or budget beside it.
             for first in (diagonal, diagonal + budget + 1):
                 origin = max(0, first - budget)
