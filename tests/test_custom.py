@@ -42,3 +42,15 @@ def test_map_values_accepts_any_column(spark):
     df = spark.createDataFrame([("k", "v", 0, 1)], "key string, value string, partition int, offset long")
     out = custom.map_values(df, value=F.upper("value"), key=F.concat("key", F.lit("!"))).first()
     assert (out.key, out.value, out.offset) == ("k!", "V", 1)
+
+
+def test_record_code_keeps_large_integers_beside_nulls(spark):
+    df = spark.createDataFrame([(1152921504606846977,), (None,)], "n long").coalesce(1)
+    out = custom.process_records(df, lambda r: [r], "n long")
+    assert {r.n for r in out.collect()} == {1152921504606846977, None}
+
+
+def test_fold_leaves_out_null_keys(spark):
+    df = spark.createDataFrame([(1, 2), (1, 3), (None, 4), (None, 5)], "k long, v long")
+    out = custom.fold_by_key(df, ["k"], ["v"], "k long, value long", reducer=lambda a, b: a + b, value="v")
+    assert [tuple(r) for r in out.collect()] == [(1, 5)]

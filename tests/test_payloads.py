@@ -13,6 +13,7 @@ CASES = [
     ('{"Amount":2001}', 2001),
     ('{ "x":1, "Amount":9999 } ', 9999),
     ('{"Amount":2000}', 2000),
+    ('\n\t{"Amount":2002}\r\n', 2002),
     ('{"Amount":-5}', -5),
     ('{bad', None),
     ('{"Amount":2500.5}', None),

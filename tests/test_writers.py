@@ -137,4 +137,14 @@ def test_additive_merge_ignores_a_replayed_batch(spark, scratch):
     got = {r.k: (r.n, r.total) for r in spark.read.parquet(table).collect()}
     assert got == {"a": (4, 40), "b": (2, 20), "c": (1, 5)}
     assert {r.k for r in changed.collect()} == {"a", "c"}
-    assert replay.count() == 0
+    assert {(r.k, r.n) for r in replay.collect()} == {("a", 4), ("c", 1)}
+
+
+def test_merge_touches_thousands_of_folders(spark, scratch):
+    from tributary.sources.topics import touched_partitions
+    rows = spark.range(40).selectExpr("id", "id % 20 AS block")
+    rows.write.partitionBy("block").parquet(f"{scratch}/blocks")
+    batch = spark.range(10, 5000).selectExpr("id AS block")
+    found = touched_partitions(spark.read.parquet(f"{scratch}/blocks"), batch, ["block"])
+    assert found.count() == 20
+    assert "PartitionFilters: [" in found._jdf.queryExecution().toString()

@@ -78,7 +78,7 @@ def with_payload(df: DataFrame, value: str = "value", fields: list[str] | None =
         F.when(F.col(value).isNull(), F.lit("null_value"))
         .when(text.isNull(), F.lit("invalid_utf8"))
         .when(F.trim(text) == F.lit(""), F.lit("empty_value"))
-        .when(~F.ltrim(text).startswith("{"), F.lit("not_object"))
+        .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object"))
         .when(n.isNull() | (n != F.lit(1)) | obj["_corrupt"].isNotNull() | obj["v"].isNull(),
               F.lit("malformed_json"))
         .when(amount.isNull(), F.lit("missing_amount"))

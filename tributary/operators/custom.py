@@ -1,7 +1,7 @@
 """Entry points for user code: record processors, folds and scalar functions.
 
 Built-in jobs use column expressions.  These entry points run user Python in
-Arrow batches (``mapInPandas`` / ``applyInPandas``) for logic that has no
+Arrow batches (``mapInArrow``) for logic that has no
 column form; Spark still partitions and shuffles the work.
 """
 
@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tributary.functions.time import bucket_end, floor_time
 from tributary.session import ship_package
@@ -29,14 +31,14 @@ def process_records(df: DataFrame, fn: RecordFn, output_schema: str, columns: li
     """
     ship_package(df.sparkSession)
     cols = columns or df.columns
-    names = [f.strip().split()[0] for f in output_schema.split(",")]
+    fields = to_arrow_schema(StructType.fromDDL(output_schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [row for rec in batch.to_dict("records") for row in fn(rec)]
-            yield pd.DataFrame(out, columns=names)
+            out = [row for rec in batch.to_pylist() for row in fn(rec)]
+            yield pa.RecordBatch.from_pylist(out, schema=fields)
 
-    return df.select(*cols).mapInPandas(run, output_schema)
+    return df.select(*cols).mapInArrow(run, output_schema)
 
 
 def fold_by_key(df: DataFrame, keys: list[str], order_by: list[str], output_schema: str,
@@ -54,26 +56,28 @@ def fold_by_key(df: DataFrame, keys: list[str], order_by: list[str], output_sche
 
     Rows are hash-partitioned by group and sorted within each partition, then
     folded in one pass over Arrow batches, so the cost is per record rather
-    than per group, and a group never has to fit in memory at once.
+    than per group, and a group never has to fit in memory at once.  Records with
+    a null key are left out.  An ordered fold runs in one task per group; give
+    ``window_seconds`` where a key is very frequent.
     """
     if (reducer is None) == (aggregator is None):
         raise ValueError("give either initializer and aggregator, or reducer")
     ship_package(df.sparkSession)
     group = list(keys)
-    data = df
+    data = df.dropna(subset=group)
     if window_seconds:
         data = data.withColumn("window_start", floor_time(ts, window_seconds)).withColumn(
             "window_end", bucket_end(F.col("window_start"), window_seconds))
         group += ["window_start", "window_end"]
     finish = finish or (lambda acc: {"value": acc})
-    names = [f.strip().split()[0] for f in output_schema.split(",")]
+    fields = to_arrow_schema(StructType.fromDDL(output_schema))
     ordered = data.repartition(*group).sortWithinPartitions(*group, *order_by)
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, acc, started = None, None, False
         for batch in batches:
             out = []
-            for rec in batch.to_dict("records"):
+            for rec in batch.to_pylist():
                 gkey = tuple(rec[g] for g in group)
                 if not started or gkey != current:
                     if started:
@@ -83,11 +87,11 @@ def fold_by_key(df: DataFrame, keys: list[str], order_by: list[str], output_sche
                 else:
                     acc = reducer(acc, rec[value]) if reducer is not None else aggregator(acc, rec)
             if out:
-                yield pd.DataFrame(out, columns=names)
+                yield pa.RecordBatch.from_pylist(out, schema=fields)
         if started:
-            yield pd.DataFrame([{**dict(zip(group, current)), **finish(acc)}], columns=names)
+            yield pa.RecordBatch.from_pylist([{**dict(zip(group, current)), **finish(acc)}], schema=fields)
 
-    return ordered.mapInPandas(fold, output_schema)
+    return ordered.mapInArrow(fold, output_schema)
 
 
 def map_values(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:

@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables up to this many versions are broadcast to every task; larger ones are
-# joined by a shuffle on the key (adaptive execution splits hot keys).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def _maybe_broadcast(table: DataFrame, row_limit: int) -> DataFrame:
-    """Broadcast ``table`` only after counting it under the limit."""
-    n = table.limit(row_limit + 1).count()
-    return F.broadcast(table) if n <= row_limit else table
-
-
 def version_intervals(changes: DataFrame, key: str, order_by: list[str], ts: str = "timestamp") -> DataFrame:
     """Each version of a keyed table with the interval it is current in.
 
@@ -27,8 +16,7 @@ def version_intervals(changes: DataFrame, key: str, order_by: list[str], ts: str
     return changes.withColumns({"valid_from": F.col(ts), "valid_to": F.lead(ts).over(w)})
 
 
-def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str = "timestamp",
-              row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str = "timestamp") -> DataFrame:
     """Inner join of each fact with the table version current at the fact's time.
 
     A version takes effect at its own time, so a fact at the same instant sees
@@ -36,22 +24,21 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str = "t
     most one version, so no per-fact aggregation or shuffle of the facts is
     needed when the table is broadcast.
     """
-    right = _maybe_broadcast(versions, row_limit)
+    right = versions
     cond = ((facts[key] == right[key]) & (right["valid_from"] <= facts[fact_ts])
             & (right["valid_to"].isNull() | (facts[fact_ts] < right["valid_to"])))
     return facts.join(right, cond, "inner").drop(right[key])
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, key: str,
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner join of each fact with the final table (one row per key)."""
-    return facts.join(_maybe_broadcast(table, row_limit), key, "inner")
+    return facts.join(table, key, "inner")
 
 
 def first_seen(changes: DataFrame, key: str, ts: str = "timestamp") -> DataFrame:
     return changes.groupBy(key).agg(F.min(ts).alias("first_time"))
 
 
-def left_lookup(facts: DataFrame, table: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left join of each fact with a keyed table (broadcast when under the limit)."""
-    return facts.join(_maybe_broadcast(table, row_limit), key, "left")
+def left_lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of each fact with a keyed table."""
+    return facts.join(table, key, "left")

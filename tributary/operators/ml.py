@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -26,7 +28,7 @@ def converged_kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 7,
     """Cluster ``points`` into ``k`` non-empty groups at a fixed point of Lloyd's algorithm.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd rounds
-    then repeat until the centres equal the means of their members, so every
+    then repeat until the centres are the means of their members, so every
     point is nearest to its own centre.  Each round is one distributed pass;
     only the ``k`` centres reach the driver.  ``points`` should be cached or
     checkpointed by the caller.
@@ -42,7 +44,9 @@ def converged_kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 7,
             if len(means) < k:
                 break
             new = [means[j] for j in range(k)]
-            if new == centres:
+            # Averages differ in their last bits with the order in which tasks end.
+            if all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+                   for old, mean in zip(centres, new, strict=True) for a, b in zip(old, mean, strict=True)):
                 return assigned, centres
             centres = new
     raise RuntimeError("k-means did not reach a fixed point with all groups non-empty")

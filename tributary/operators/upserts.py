@@ -63,7 +63,8 @@ def merge_add(increments: DataFrame, table: str, key: list[str], sums: list[str]
     Each stored row remembers the last batch that changed it, and a key whose
     stored batch is this one or later is left alone, so replaying a batch
     after a failure adds nothing twice.  Only the touched shards are read and
-    rewritten.  Returns the new rows of the keys this batch changed.
+    rewritten.  Returns the rows that this batch changed, also when it is replayed,
+    so that what is derived from them can be written again.
     """
     spark = increments.sparkSession
     inc = with_shard(increments.select(*key, *sums), key, shards).withColumns(
@@ -83,10 +84,10 @@ def merge_add(increments: DataFrame, table: str, key: list[str], sums: list[str]
         *key, *[(F.coalesce(F.col(f"_s_{m}"), F.lit(0)) + F.when(apply, F.coalesce(F.col(f"_i_{m}"), F.lit(0)))
                  .otherwise(F.lit(0))).cast("long").alias(m) for m in sums],
         F.when(apply, F.lit(batch_id)).otherwise(F.col("_sb")).cast("long").alias("last_batch"),
-        apply.alias("_changed"), "shard")
+        "shard")
     stage = scratch_path(spark, "merge-stage")
     merged.write.mode("overwrite").partitionBy("shard").parquet(stage)
     staged = spark.read.parquet(stage)
-    (staged.drop("_changed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard").parquet(table))
-    return staged.where("_changed").drop("_changed", "shard")
+    return staged.where(F.col("last_batch") == F.lit(batch_id)).drop("shard")

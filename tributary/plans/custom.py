@@ -94,7 +94,7 @@ def _exactly_once_log(spark: SparkSession, base_dir: str, table: str, schema=Non
     query = jobs.start_exactly_once_log(spark, table_path(base_dir, table), log, log + "-ckpt",
                                         schema=schema or landing.schema, available_now=True)
     try:
-        query.awaitTermination(3600)
+        query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
     finally:

@@ -31,23 +31,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input over all cores when it has fewer splits than the cluster has cores.
-
-    A Parquet row group (or a compressed text file) is never split, so a small
-    table can arrive as one task; per-record work such as payload parsing
-    would then run on one core.  Large inputs have many splits and pass
-    through unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (such as Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_topic_stream(spark: SparkSession, path: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing as a stream.
@@ -110,30 +93,17 @@ def append_new_records(batch: DataFrame, table: str, id_cols: list[str],
     fresh.write.mode("append").partitionBy(*partition_cols).parquet(table)
 
 
-# Above this many touched storage partitions a merge scans the table with a
-# join instead of an explicit partition list.
-MAX_LISTED_PARTITIONS = 10_000
-
-
 def touched_partitions(table: DataFrame, batch: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Rows of ``table`` in the storage partitions that ``batch`` touches.
 
-    The touched partition values (a few per micro-batch) are listed and applied
-    as a filter on the partition columns, so the scan reads only those folders.
+    The touched folders are listed and applied as one set filter on the
+    partition columns, so the scan reads only those, however many they are.
     """
-    touched = batch.select(*partition_cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(touched) > MAX_LISTED_PARTITIONS:
-        return table.join(batch.select(*partition_cols).distinct(), partition_cols, "left_semi")
-    if not touched:
-        return table.limit(0)
-    cond = None
-    for row in touched:
-        match = None
-        for c in partition_cols:
-            term = F.col(c).eqNullSafe(F.lit(row[c]))
-            match = term if match is None else match & term
-        cond = match if cond is None else cond | match
-    return table.where(cond)
+    def folder() -> F.Column:
+        return F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in partition_cols)))
+
+    touched = batch.select(folder().alias("folder")).distinct().collect()
+    return table.where(folder().isin([row["folder"] for row in touched]))
 
 
 def write_records(df: DataFrame, path: str, partition_by: list[str] | None = None,

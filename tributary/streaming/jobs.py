@@ -109,7 +109,7 @@ def start_window_averages_by_stream_time(spark: SparkSession, landing: str, out_
 
     seconds, grace_seconds = parse_duration(window), parse_duration(grace)
     stream = read_topic_stream(spark, landing, TEXT_ENVELOPE, max_files_per_trigger)
-    write_changes = sinks.batch_overwriter(changelog)
+    write_changes, write_times = sinks.batch_overwriter(changelog), sinks.batch_overwriter(stream_times)
     ids = ["topic", "partition", "offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +125,8 @@ def start_window_averages_by_stream_time(spark: SparkSession, landing: str, out_
                 Window.unboundedPreceding, -1)
             timed = fresh.withColumn("_local", F.max("timestamp").over(earlier))
             if _path_exists(session, stream_times):
-                carry = session.read.parquet(stream_times).select("topic", "partition", F.col("max_ts").alias("_carry"))
+                carry = session.read.parquet(stream_times).where(F.col("batch_id") < batch_id).groupBy("topic", "partition").agg(
+                    F.max("max_ts").alias("_carry"))
                 timed = timed.join(carry, ["topic", "partition"], "left")
             else:
                 timed = timed.withColumn("_carry", F.lit(None).cast("timestamp"))
@@ -137,12 +138,7 @@ def start_window_averages_by_stream_time(spark: SparkSession, landing: str, out_
                                 batch_id)
             write_changes(changed.withColumn("avg_price", F.expr("total div n")).drop("last_batch"), batch_id)
             maxima = fresh.groupBy("topic", "partition").agg(F.max("timestamp").alias("max_ts"))
-            if _path_exists(session, stream_times):
-                old = session.read.parquet(stream_times).select("topic", "partition", "max_ts")
-                maxima = maxima.unionByName(old).groupBy("topic", "partition").agg(F.max("max_ts").alias("max_ts"))
-            stage = scratch_path(session, "stream-times")
-            maxima.write.mode("overwrite").parquet(stage)
-            session.read.parquet(stage).write.mode("overwrite").parquet(stream_times)
+            write_times(maxima, batch_id)
             append_new_records(fresh, tick_log, ids, ["partition", "offset_block"])
         finally:
             fresh.unpersist()

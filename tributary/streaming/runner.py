@@ -28,14 +28,12 @@ def start(df: DataFrame, checkpoint: str, batch_fn: BatchFn | None = None, outpu
 
 
 def run_available(df: DataFrame, checkpoint: str, batch_fn: BatchFn | None = None, output_mode: str = "append",
-                  timeout_seconds: int = 3600, **kwargs) -> None:
-    """Process everything available now, then stop."""
+                  **kwargs) -> None:
+    """Process everything available now, however long it takes, then stop."""
     query = start(df, checkpoint, batch_fn, output_mode, available_now=True, **kwargs)
     try:
-        finished = query.awaitTermination(timeout_seconds)
+        query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_seconds}s")
     finally:
         query.stop()
