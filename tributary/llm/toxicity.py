@@ -24,7 +24,7 @@ BUCKET_BITS = 20
 #: At most this many labelled documents, those with the smallest hash of their id, are used to fit the classifier.
 SAMPLE_DOCUMENTS = 20_000
 #: The n-grams that tell toxic and other documents apart best.
-FEATURES = 8_192
+FEATURES = 1_024
 THRESHOLD = 0.3
 
 
