@@ -52,3 +52,13 @@ def test_payload_bytes_are_not_shuffled(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     assert _exchanges(plan)
     assert all("value#" not in line for line in _exchanges(plan))
+
+
+def test_location_versions_leave_no_gap(spark, sf001):
+    from itertools import pairwise
+
+    from tributary.plans import employees
+    rows = employees.location_table_versions(spark, sf001).orderBy("loc_id", "valid_from").collect()
+    assert rows and {r.loc_id for r in rows} == {r.loc_id for r in employees.current_locations(spark, sf001).collect()}
+    for one, following in pairwise(rows):
+        assert one.valid_to == (following.valid_from if one.loc_id == following.loc_id else None)

@@ -1,9 +1,8 @@
 """Queries over the employee arrival lines and the location changelog.
 
 The location table is a dimension: its size is bounded by the number of
-locations, not by the volume of employee records, so its versions are
-broadcast (after a size check) and the employee records never shuffle for the
-join.
+locations, not by the volume of employee records, so Spark can broadcast its
+versions and the employee records then never shuffle for the join.
 """
 
 from __future__ import annotations
@@ -60,6 +59,14 @@ def _location_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.select("loc_id", "loc_name", "valid_from", "valid_to")
 
 
+def location_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each location with the interval in which it was current.
+
+    Of lines of a location with the same time only the last is ever current.
+    """
+    return _location_versions(spark, base_dir).where("valid_to IS NULL OR valid_from < valid_to")
+
+
 def employee_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each employee record enriched with the location name current at its time."""
     joined = joins.asof_join(employees(spark, base_dir), _location_versions(spark, base_dir), "loc_id")
