@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import read_table, saved
+from tributary.llm.tables import computed_once, read_table, saved
 
 #: Common short notices by license.
 NOTICES = {
@@ -28,11 +28,6 @@ BANDS = 20
 CONTAINMENT = 0.8
 
 
-def _once(value: Column) -> Column:
-    """Produce one row for ``value``, so that it is computed once however often later steps use it."""
-    return F.explode(F.array(value))
-
-
 def word_shingles(text: Column) -> Column:
     """Hashes of each run of five lower-cased words, in order; the whole text if it has fewer, none for a null."""
     def shingles(words: Column) -> Column:
@@ -70,12 +65,12 @@ def license_notices(spark: SparkSession, docs: DataFrame, notices: dict[str, str
     every = F.array(*(F.lit(x) for x in sorted({x for row in known for x in row["own"]})))
     lengths = F.array(*(F.lit(n) for n in sorted({row["length"] for row in known})))
 
-    texts = docs.select(F.col(id_col).alias("id"), _once(word_shingles(F.col(text_col))).alias("shingles")).where("id IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("id"), computed_once(word_shingles(F.col(text_col))).alias("shingles")).where("id IS NOT NULL")
     # A window can share a minimum with a notice only if it has a shingle of one.
     marked = saved(spark, texts.where(F.arrays_overlap("shingles", every)), "marked-texts")
     windows = marked.select("id", "shingles", F.explode(lengths).alias("length")).select(
         "id", "length", "shingles", F.explode(F.expr("sequence(0, size(shingles) - 1, length)")).alias("at")).select(
-        "id", "length", "at", _once(F.expr("slice(shingles, at + 1, 2 * length)")).alias("part")).where(F.arrays_overlap("part", every))
+        "id", "length", "at", computed_once(F.expr("slice(shingles, at + 1, 2 * length)")).alias("part")).where(F.arrays_overlap("part", every))
     keyed = windows.select("id", "length", "at", "part", F.posexplode(_band_keys(F.col("part"))).alias("band", "key"))
     bands = templates.select("license", "own", "length", F.posexplode("keys").alias("band", "key"))
     found = keyed.join(F.broadcast(bands), ["length", "band", "key"]).select(

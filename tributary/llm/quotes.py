@@ -7,11 +7,14 @@ are in the conversation themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.components import smallest_reachable
-from tributary.llm.tables import saved
+from tributary.llm.tables import computed_once, saved
+
+#: The marks before a quoted line, each with the space after it.
+QUOTE_MARKS = r"^(?:>[ \t]?)++"
 
 
 def passage_key(text: Column) -> Column:
@@ -20,16 +23,24 @@ def passage_key(text: Column) -> Column:
 
 
 def quoted_passages(messages: DataFrame) -> DataFrame:
-    """``id, part, level, text``: runs of lines at the same quote level, numbered from the top.  Blank runs are left out."""
-    marks = F.regexp_extract("line", r"^(?:>[ \t]?)+", 0)
-    lines = messages.select("id", F.posexplode(F.split("text", r"\r?\n")).alias("at", "line")).select(
-        "id", "at", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-        F.expr("substring(line, length(regexp_extract(line, '^(?:>[ \\\\t]?)+', 0)) + 1)").alias("line"))
-    by_line = Window.partitionBy("id").orderBy("at")
-    turned = F.coalesce((F.col("level") != F.lag("level").over(by_line)).cast("int"), F.lit(0))
-    runs = lines.withColumn("turned", turned).withColumn("part", F.sum("turned").over(by_line))
-    return runs.groupBy("id", "part", "level").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines")).select(
-        "id", "part", "level", F.array_join(F.col("lines.line"), "\n").alias("text")).where(F.trim("text") != "")
+    """``id, part, level, text``: runs of lines at the same quote level, numbered from the top.  Blank runs are left out.
+
+    Each message is cut inside its own row, so no line is shuffled.
+    """
+    def level(line: Column) -> Column:
+        return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), "[^>]", ""))
+
+    def passage(start: Column, part: Column) -> Column:
+        end = F.coalesce(F.get("starts", part + 1), F.size("lines"))
+        lines = F.transform(F.slice("lines", start + 1, end - start), lambda line: F.regexp_replace(line, QUOTE_MARKS, ""))
+        return F.struct(part.alias("part"), F.get("levels", start).alias("level"), F.array_join(lines, "\n").alias("text"))
+
+    lines = messages.select("id", computed_once(F.split("text", r"\r?\n")).alias("lines"))
+    marked = lines.select("id", "lines", computed_once(F.transform("lines", level)).alias("levels"))
+    turns = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
+                     lambda i: (i == 0) | (F.get("levels", i) != F.get("levels", i - 1)))
+    runs = marked.select("id", "lines", "levels", computed_once(turns).alias("starts"))
+    return runs.select("id", F.inline(F.transform("starts", passage))).where(F.trim("text") != "")
 
 
 def linked_conversations(spark: SparkSession, messages: DataFrame, id_col: str = "message_id",

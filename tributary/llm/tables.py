@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.session import scratch_path
 
@@ -19,3 +20,8 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def computed_once(value: Column) -> Column:
+    """Produce one row for ``value``, so that it is computed once however often later steps use it."""
+    return F.explode(F.array(value))
