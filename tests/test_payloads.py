@@ -1,5 +1,6 @@
 """Strict transaction payload reading, checked case by case and against Python's json."""
 
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
@@ -41,6 +42,8 @@ CASES = [
     ('null', None),
     ('5', None),
     ('{"Amount":3000}\n', 3000),
+    ('{"Amount":4,"AccountId":{"a":1,"a":2}}', 4),
+    ('{"Amount":{"a":1,"a":2}}', None),
 ]
 
 
@@ -94,3 +97,22 @@ def test_payloads_match_python_json(spark, data_root, table):
     t = pq.read_table(path, columns=["partition", "offset", "value"]).to_pydict()
     mismatches = [(p, o) for p, o, v in zip(t["partition"], t["offset"], t["value"]) if got[(p, o)] != _reference(v)]
     assert mismatches == []
+
+
+def test_a_repeated_key_inside_one_field_leaves_the_others(spark):
+    text = '{"Amount":4,"AccountId":{"a":1,"a":2},"AccountHolderName":"Made Up","transactionTime":7}'
+    row = parse_transactions(spark.createDataFrame([(text.encode(),)], "value binary")).first()
+    assert (row.is_valid, row.amount, row.account_id, row.holder_name, row.transaction_time) == (True, 4, None, "Made Up", 7)
+
+
+def test_totals_beyond_64_bits(spark, scratch):
+    from tributary.plans.cards import account_hourly_spend
+
+    most = 2**63 - 1
+    hour = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    rows = [(key, f'{{"Amount":{amount}}}'.encode(), "cards", 0, i, hour) for i, (key, amount) in enumerate(
+        [(b"a", most), (b"a", most), (b"b", most), (b"b", most), (b"b", -most)])]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+                          ).write.parquet(f"{scratch}/card_txns.parquet")
+    got = {r.account_id: (r.n, r.total, r.avg_amount) for r in account_hourly_spend(spark, scratch).collect()}
+    assert got == {"a": (2, None, most), "b": (3, most, most // 3)}

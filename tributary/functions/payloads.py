@@ -67,10 +67,19 @@ def with_payload(df: DataFrame, value: str = "value", fields: list[str] | None =
     # The parse is produced by a one-row generator: filters on its output
     # cannot be pushed below it, so each payload is parsed exactly once instead
     # of once per reference in a pushed-down predicate.
+    def read(names: list[str]) -> Column:
+        return F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _payload_schema(names), _JSON_OPTIONS)
+
+    def each_alone(whole: Column) -> Column:
+        """A field that can't be read, such as an object with a repeated key, must not spoil the others."""
+        apart = {f: read([f]) for f in fields}
+        return F.when(whole["_corrupt"].isNull(), whole).otherwise(F.struct(
+            F.struct(*[apart[f]["v"][f].alias(f) for f in fields]).alias("v"), apart[amount_field]["_corrupt"].alias("_corrupt")))
+
+    payload = read(fields) if len(fields) == 1 else F.transform(F.array(read(fields)), each_alone)[0]
     parsed = F.struct(
         F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias(n_col),
-        F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _payload_schema(fields), _JSON_OPTIONS)
-        .alias(obj_col))
+        payload.alias(obj_col))
     df = df.select("*", F.inline(F.array(parsed)))
     obj, n = F.col(obj_col), F.col(n_col)
     amount = obj["v"][amount_field]

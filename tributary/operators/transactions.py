@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.codec import utf8_text
@@ -46,6 +46,16 @@ def valid_amounts(records: DataFrame) -> DataFrame:
     return with_account(parse_transactions(records, full=False)).where("is_valid")
 
 
+def exact_total(amount: Column | str) -> Column:
+    """The sum of 64-bit amounts as a decimal, which many extreme amounts can't overflow."""
+    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(28,0)"))
+
+
+def as_long(total: Column) -> Column:
+    """A decimal total as a 64-bit integer; null if it is out of range."""
+    return total.try_cast("bigint")
+
+
 def instalment_candidates(records: DataFrame, threshold: int = INSTALMENT_THRESHOLD) -> DataFrame:
     """Valid transactions whose amount is strictly above ``threshold``.
 

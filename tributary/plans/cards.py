@@ -144,24 +144,28 @@ def valid_card_amounts(spark: SparkSession, base_dir: str, *extra) -> DataFrame:
 
 
 def account_hourly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count, total and truncated average of valid amounts per account and hour."""
+    """Count, total and truncated average of valid amounts per account and hour.
+
+    A total beyond 64 bits is null; the average is exact all the same.
+    """
     valid = valid_card_amounts(spark, base_dir).where(F.col("account").isNotNull())
     agg = (valid.groupBy(F.col("account").alias("account_id"), floor_time("timestamp", 3600).alias("hour_start"))
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
-    return agg.withColumn("avg_amount", F.expr("total div n"))
+           .agg(F.count(F.lit(1)).alias("n"), tx.exact_total("amount").alias("total")))
+    return agg.select("account_id", "hour_start", "n", tx.as_long(F.col("total")).alias("total"),
+                      F.expr("total div n").alias("avg_amount"))
 
 
 def instalment_candidates_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per account: qualifying transactions, their total and the latest one's time."""
+    """Per account: qualifying transactions, their total (null beyond 64 bits) and the latest one's time."""
     cands = valid_card_amounts(spark, base_dir).where(
         F.col("account").isNotNull() & (F.col("amount") > F.lit(tx.INSTALMENT_THRESHOLD)))
     return (cands.groupBy(F.col("account").alias("account_id"))
-            .agg(F.count(F.lit(1)).alias("candidates"), F.sum("amount").alias("total"),
+            .agg(F.count(F.lit(1)).alias("candidates"), tx.as_long(tx.exact_total("amount")).alias("total"),
                  F.max("timestamp").alias("last_time")))
 
 
 def hourly_instalment_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per hour: records landed, readable records, candidates and their total."""
+    """Per hour: records landed, readable records, candidates and their total (null beyond 64 bits)."""
     parsed = tx.parse_transactions(card_landing(spark, base_dir), full=False)
     narrow = distinct_records(parsed.select("partition", "offset", floor_time("timestamp", 3600).alias("hour_start"),
                                             "is_valid", "amount"))
@@ -169,7 +173,7 @@ def hourly_instalment_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return (narrow.groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if("is_valid").alias("valid"),
                  F.count_if(is_cand).alias("candidates"),
-                 F.coalesce(F.sum(F.when(is_cand, F.col("amount"))), F.lit(0)).cast("long").alias("candidate_total")))
+                 tx.as_long(F.coalesce(tx.exact_total(F.when(is_cand, F.col("amount"))), F.lit(0))).alias("candidate_total")))
 
 
 def topic_replay(spark: SparkSession, base_dir: str, end: str = "2025-06-15T00:00:00Z") -> DataFrame:
