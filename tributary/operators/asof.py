@@ -3,8 +3,7 @@
 Facts (such as offers) and events (such as transactions) are put in one table
 and cut into time buckets per key.  A window inside each (key, bucket) gives
 the events earlier in the same bucket; per-bucket totals, aggregated map-side,
-feed a window over the buckets of a key (bounded by the time span, not by the
-number of events) that gives the carry from earlier buckets.  A hot key is
+are carried forward over days and then over the buckets of a day.  A hot key is
 spread over many buckets and tasks, and no fact-event pairs are ever formed.
 """
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tributary.functions.time import floor_time
+from tributary.operators.scans import carried_totals
 
 
 def _not_null(c: str, dtype: DataType) -> Column:
@@ -61,9 +61,9 @@ def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str
 
     per_bucket = u.groupBy("_k", "_b").agg(*[F.sum(f"_m_{m}").alias(f"_s_{m}") for m in sums],
                                            F.max("_ets").alias("_s_last"))
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_k", "_b", *[F.coalesce(F.sum(f"_s_{m}").over(earlier), F.lit(0)).alias(f"_c_{m}")
-                                            for m in sums], F.max("_s_last").over(earlier).alias("_c_last"))
+    carried = carried_totals(per_bucket, "_k", "_b", {**{f"_s_{m}": F.sum for m in sums}, "_s_last": F.max})
+    carry = carried.select("_k", "_b", *[F.coalesce(f"_s_{m}", F.lit(0)).alias(f"_c_{m}") for m in sums],
+                           F.col("_s_last").alias("_c_last"))
     joined = within.join(carry, ["_k", "_b"], "inner")
     return joined.select(*fact_cols, *[(F.col(f"_w_{m}") + F.col(f"_c_{m}")).cast("long").alias(f"prior_{m}")
                                        for m in sums],

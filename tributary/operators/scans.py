@@ -9,9 +9,13 @@ and the exact running value inside a block is a window over one block only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.time import floor_time
+
 SCAN_BLOCK = 100_000
 
 
@@ -72,3 +76,25 @@ def replay_until(records: DataFrame, end: str, group: list[str] | None = None,
               .groupBy(*group).agg(F.min("offset").alias("_cutoff")))
     joined = records.join(cutoff, group, "left")
     return joined.where(F.col("_cutoff").isNull() | (F.col("offset") < F.col("_cutoff"))).drop("_cutoff")
+
+
+def carried_totals(per_bucket: DataFrame, key: str, bucket: str, totals: dict[str, Callable],
+                   span_seconds: int = 86400) -> DataFrame:
+    """``key, bucket`` and, for each column of ``totals``, its total over the key's earlier buckets (null for the first).
+
+    ``per_bucket`` has one row per key and time bucket, and ``totals`` names ``F.sum`` or ``F.max`` for each column.
+    Totals are carried over whole spans first and then over the buckets of one span, so no task sorts all buckets of
+    a frequent key.
+    """
+    spans = per_bucket.withColumn("_span", floor_time(bucket, span_seconds))
+    per_span = spans.groupBy(key, "_span").agg(*[total(c).alias(c) for c, total in totals.items()])
+    earlier_spans = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = Window.partitionBy(key, "_span").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_span.select(key, "_span", *[total(c).over(earlier_spans).alias(f"_far_{c}") for c, total in totals.items()])
+    near = spans.select(key, bucket, "_span", *[total(c).over(earlier_buckets).alias(f"_near_{c}") for c, total in totals.items()])
+
+    def combined(c: str, total: Callable) -> F.Column:
+        far, close = F.col(f"_far_{c}"), F.col(f"_near_{c}")
+        return F.greatest(far, close) if total is F.max else F.coalesce(far + close, far, close)
+
+    return near.join(before, [key, "_span"]).select(key, bucket, *[combined(c, total).alias(c) for c, total in totals.items()])
