@@ -27,7 +27,14 @@ def test_builtin_queries_have_no_python_or_pair_joins(spark, sf001, query):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(ticks.symbol_tick_counts(spark, sf001))
-    assert "ReadSchema: struct<key:string,value:string,topic:string,partition:int,offset:bigint,timestamp" in plan
+    assert "ReadSchema" in plan and "topic:string" not in plan
+
+
+@pytest.mark.parametrize("query", [ticks.tick_ingest, ticks.symbol_hourly_ohlc, ticks.symbol_latest_price],
+                         ids=lambda q: q.__name__)
+def test_raw_ticks_are_not_shuffled(spark, sf001, query):
+    exchanges = _exchanges(_plan(query(spark, sf001)))
+    assert exchanges and all("value#" not in line and "topic#" not in line for line in exchanges)
 
 
 def test_location_versions_are_broadcast(spark, sf001):

@@ -16,7 +16,7 @@ from tributary.operators import custom
 from tributary.operators import ticks as tk
 from tributary.operators.transactions import instalment_candidates, with_account
 from tributary.plans.cards import card_landing
-from tributary.plans.ticks import tick_records
+from tributary.plans.ticks import typed_ticks
 from tributary.session import scratch_path
 from tributary.sources.topics import distinct_records, read_table, table_path
 from tributary.streaming import jobs, runner, sinks
@@ -61,7 +61,7 @@ def _average(acc: tuple[int, int]) -> dict:
 
 def fold_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute tick windows per symbol folded by user code: count, total, truncated average."""
-    valid = tk.valid_ticks(tick_records(spark, base_dir)).select("symbol", "price", *tk.TICK_ORDER)
+    valid = typed_ticks(spark, base_dir).select("symbol", "price", *tk.TICK_ORDER)
     return custom.fold_by_key(valid, ["symbol"], tk.TICK_ORDER, FOLD_SCHEMA, initializer=_start_fold,
                               aggregator=_add_tick, finish=_average, window_seconds=60)
 

@@ -21,7 +21,9 @@ LOCATION_ORDER = ["timestamp", "offset"]
 
 
 def employees(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_employees(distinct_records(read_table(spark, base_dir, EMPLOYEE_TABLE)))
+    """Parsed employee lines, one row per record; only what the jobs use is shuffled to remove copies."""
+    lines = read_table(spark, base_dir, EMPLOYEE_TABLE).select("partition", "offset", "timestamp", "value")
+    return parse_employees(distinct_records(lines))
 
 
 def locations(spark: SparkSession, base_dir: str) -> DataFrame:

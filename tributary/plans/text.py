@@ -15,7 +15,9 @@ TEXT_TABLE = "text_lines"
 
 
 def text_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_records(read_table(spark, base_dir, TEXT_TABLE)).where(F.col("value").isNotNull())
+    """Non-null lines, one row per record; the topic name is not carried."""
+    lines = read_table(spark, base_dir, TEXT_TABLE).where(F.col("value").isNotNull())
+    return distinct_records(lines.select("partition", "offset", "timestamp", "key", "value"))
 
 
 def word_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:

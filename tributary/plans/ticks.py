@@ -19,15 +19,21 @@ def tick_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_records(read_table(spark, base_dir, TICK_TABLE))
 
 
+def typed_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ticks as typed rows, parsed where they are read, so that copies are removed from narrow rows."""
+    valid = tk.valid_ticks(read_table(spark, base_dir, TICK_TABLE))
+    return distinct_records(valid.select("partition", "offset", "symbol", "price", "timestamp"))
+
+
 def tick_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ticks: symbol, 32-bit price and record time."""
-    return tk.valid_ticks(tick_records(spark, base_dir)).select("partition", "offset", "symbol", "price", "timestamp")
+    return typed_ticks(spark, base_dir)
 
 
 def tick_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine side of tick ingest."""
-    return (tk.with_price(tick_records(spark, base_dir)).where(F.col("reject_reason").isNotNull())
-            .select("partition", "offset", "timestamp", "key", "value", "reject_reason"))
+    rejects = tk.with_price(read_table(spark, base_dir, TICK_TABLE)).where(F.col("reject_reason").isNotNull())
+    return distinct_records(rejects.select("partition", "offset", "timestamp", "key", "value", "reject_reason"))
 
 
 def _blocked_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +58,7 @@ def stock_second_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tick_window_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute windows over the whole history, every valid tick counted however late."""
-    valid = tk.with_window(tk.valid_ticks(tick_records(spark, base_dir)), 60)
+    valid = tk.with_window(typed_ticks(spark, base_dir), 60)
     return tk.window_average(valid).select("symbol", "window_start", "window_end", "n", "total", "avg_price")
 
 
@@ -75,14 +81,15 @@ def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def symbol_latest_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valid price per symbol by record time."""
-    valid = tk.valid_ticks(tick_records(spark, base_dir))
+    valid = typed_ticks(spark, base_dir)
     latest = latest_by_key(valid, ["symbol"], tk.TICK_ORDER, ["price", "timestamp"])
     return latest.select("symbol", "price", "timestamp", F.col("versions").alias("ticks"))
 
 
 def symbol_tick_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid and invalid ticks per symbol, with the time range they cover."""
-    ticks = tk.with_price(tick_records(spark, base_dir)).where(F.col("symbol").isNotNull())
+    priced = tk.with_price(read_table(spark, base_dir, TICK_TABLE)).where(F.col("symbol").isNotNull())
+    ticks = distinct_records(priced.select("partition", "offset", "timestamp", "symbol", "price"))
     return ticks.groupBy("symbol").agg(
         F.count_if(F.col("price").isNotNull()).alias("valid"),
         F.count_if(F.col("price").isNull()).alias("invalid"),
@@ -99,7 +106,7 @@ def record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def symbol_hourly_ohlc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly open, high, low, close and tick count per symbol."""
-    valid = tk.valid_ticks(tick_records(spark, base_dir)).withColumn("hour_start", floor_time("timestamp", 3600))
+    valid = typed_ticks(spark, base_dir).withColumn("hour_start", floor_time("timestamp", 3600))
     order = F.struct(*tk.TICK_ORDER)
     return valid.groupBy("symbol", "hour_start").agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"),
