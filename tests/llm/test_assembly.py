@@ -6,6 +6,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from tributary.llm.components import first_ancestors
 from tributary.llm.packing import packed_pieces
 from tributary.llm.quotes import linked_conversations
 from tributary.llm.urllists import captures_on_lists
@@ -74,3 +75,14 @@ def test_lists_count_as_they_stood_at_the_fetch(spark):
     assert got == {1: [], 2: ["spam"], 3: ["adult", "spam"], 4: ["adult"], 5: [], 6: ["spam"], 7: [], 8: [], 9: [], 10: ["spam"]}
     assert captures_on_lists(spark, captures.limit(0), changes).count() == 0
     assert {r.blocked for r in captures_on_lists(spark, captures, changes.limit(0)).collect()} == {False}
+
+
+def test_first_ancestors_of_long_and_short_branches(spark):
+    parents = {i: i - 1 for i in range(1, 40)} | {100: 20, 101: 100, 201: 200}
+
+    def root(i):
+        return root(parents[i]) if i in parents else i
+
+    rows = spark.createDataFrame(list(parents.items()), "id long, parent_id long")
+    assert sorted((r.id, r.root) for r in first_ancestors(spark, rows).collect()) == sorted((i, root(i)) for i in parents)
+    assert first_ancestors(spark, rows.limit(0)).count() == 0

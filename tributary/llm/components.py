@@ -34,3 +34,23 @@ def smallest_reachable(spark: SparkSession, links: DataFrame) -> DataFrame:
         before, state = state, _distinct_state(edges)
         if state == before:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("root"))
+
+
+def first_ancestors(spark: SparkSession, parents: DataFrame) -> DataFrame:
+    """``id, root`` for each row of ``parents`` (``id, parent_id``): the ancestor that has no parent itself.
+
+    Each id has one parent, smaller than itself.  In each round an id that hasn't reached its root yet jumps to where its
+    present ancestor points, so jumps double in length.  Finished ids take no part in later rounds.
+    """
+    links = saved(spark, parents.select("id", F.col("parent_id").alias("up"), F.lit(False).alias("found")), "parents")
+    tops = links.select(F.col("up").alias("id")).distinct().join(links, "id", "left_anti")
+    known = saved(spark, tops.select("id", F.col("id").alias("up"), F.lit(True).alias("found")), "first-messages")
+    finished, waiting = links.where("found").select("id", F.col("up").alias("root")), links
+    while not waiting.isEmpty():
+        ahead = known.unionByName(waiting).select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("found").alias("last"))
+        moved = saved(spark, waiting.select("id", "up").join(ahead, "up").select(
+            "id", F.col("next").alias("up"), F.col("last").alias("found")), "ancestors")
+        done, waiting = moved.where("found"), moved.where("NOT found")
+        known = known.unionByName(done)
+        finished = finished.unionByName(done.select("id", F.col("up").alias("root")))
+    return finished

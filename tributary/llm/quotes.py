@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.components import smallest_reachable
+from tributary.llm.components import first_ancestors
 from tributary.llm.tables import computed_once, saved
 
 #: The marks before a quoted line, each with the space after it.
@@ -65,7 +65,7 @@ def linked_conversations(spark: SparkSession, messages: DataFrame, id_col: str =
     quotes = parts.where("level = 1").select("id", passage_key(F.col("text")).alias("key"))
     parents = saved(spark, quotes.join(first, "key").where("said_by < id").groupBy("id").agg(F.max("said_by").alias("parent_id")),
                     "parents")
-    roots = smallest_reachable(spark, parents.select(F.col("id").alias("a"), F.col("parent_id").alias("b")))
+    roots = first_ancestors(spark, parents)
     return messages.select("id").distinct().join(own, "id", "left").join(parents, "id", "left").join(
         roots, "id", "left").select(F.coalesce("root", "id").alias("conversation_id"), F.col("id").alias(id_col), "parent_id",
                                     F.coalesce("text", F.lit("")).alias("text"))
