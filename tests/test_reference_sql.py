@@ -6,6 +6,9 @@ from tests.compare import diff, duck_connection
 from tributary.plans import audit, cards, custom, employees, files, offers, staff, text, ticks
 
 CASES = {
+    "account_counts_changelog": (cards.account_counts_changelog, cards.ACCOUNT_COUNT_UPDATES_SQL),
+    "symbol_silences": (ticks.symbol_silences, ticks.HOUR_LONG_SILENCES_SQL),
+    "source_keywords": (text.source_keywords, text.DISTINCTIVE_WORDS_SQL),
     "stream_mirror": (cards.stream_mirror, cards.DISTINCT_CARD_RECORDS_SQL),
     "dedup_redelivered": (cards.dedup_redelivered, cards.EXACTLY_ONCE_LOG_SQL),
     "decode_envelope": (cards.decode_envelope, cards.DECODED_ENVELOPE_SQL),

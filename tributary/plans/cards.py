@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import floor_time
 from tributary.operators import transactions as tx
+from tributary.operators.scans import running_max_before
+from tributary.operators.sessions import sessions
+from tributary.operators.words import running_counts
 from tributary.sources.topics import distinct_records, read_table
 
 CARD_TABLE = "card_txns"
@@ -176,6 +179,26 @@ def hourly_instalment_volume(spark: SparkSession, base_dir: str) -> DataFrame:
                  tx.as_long(F.coalesce(tx.exact_total(F.when(is_cand, F.col("amount"))), F.lit(0))).alias("candidate_total")))
 
 
+def account_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each account's valid transactions grouped into sessions of continuous use, to spot bursts of spending."""
+    valid = valid_card_amounts(spark, base_dir, "topic").withColumnRenamed("account", "account_id")
+    return sessions(valid, "account_id", "amount", gap_seconds)
+
+
+def account_counts_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The count of each account after every record, in order of arrival.
+
+    A record arrives at the greatest time seen so far in its topic partition, its own included.
+    """
+    records = distinct_records(tx.with_account(card_landing(spark, base_dir)).select(
+        "topic", "partition", "offset", "timestamp", "account"))
+    timed = running_max_before(records, "timestamp", "before", group=["topic", "partition"])
+    keyed = timed.withColumn("arrival", F.greatest("timestamp", "before")).where(F.col("account").isNotNull())
+    counted = running_counts(keyed, "account", time="arrival", order=["arrival", "partition", "offset", "topic"])
+    return counted.select("topic", "partition", "offset", F.col("account").alias("account_id"),
+                          F.col("running_count").alias("records"))
+
+
 def topic_replay(spark: SparkSession, base_dir: str, end: str = "2025-06-15T00:00:00Z") -> DataFrame:
     """Each partition from its first offset up to the first record at or after ``end``.
 
@@ -268,3 +291,11 @@ SELECT r."partition", r."offset", r.key, r.value, r."timestamp"
 FROM r LEFT JOIN c ON r."partition" = c."partition"
 WHERE c.cut IS NULL OR r."offset" < c.cut
 """
+
+ACCOUNT_COUNT_UPDATES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key FROM card_txns),
+a AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS arrival FROM r)
+SELECT topic, "partition", "offset", decode(key) AS account_id,
+       count(*) OVER (PARTITION BY key ORDER BY arrival, "partition", "offset", topic ROWS UNBOUNDED PRECEDING) AS records
+FROM a WHERE key IS NOT NULL
+"""

@@ -17,7 +17,7 @@ from tributary.sources.topics import distinct_records, read_table
 
 EMPLOYEE_TABLE = "employee_lines"
 LOCATION_TABLE = "location_lines"
-LOCATION_ORDER = ["timestamp", "offset"]
+LOCATION_ORDER = ["timestamp", "offset", "partition", "topic"]
 
 
 def employees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def lookup_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _location_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    locs = locations(spark, base_dir).select("loc_id", "loc_name", "timestamp", "offset")
+    locs = locations(spark, base_dir).select("loc_id", "loc_name", *LOCATION_ORDER)
     versions = joins.version_intervals(locs, "loc_id", LOCATION_ORDER)
     return versions.select("loc_id", "loc_name", "valid_from", "valid_to")
 

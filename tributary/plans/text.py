@@ -54,6 +54,19 @@ def word_counts_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
 
 
+def source_keywords(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` words that best set each source apart: frequent there, and found in few other sources."""
+    counts = word_counts_by_source(spark, base_dir)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("sources"))
+    every = counts.agg(F.count_distinct("source")).scalar()
+    scored = counts.join(spread, "word").withColumn("_every", every).where("sources < _every").withColumn(
+        "score", F.col("count") * F.log(F.col("_every") / F.col("sources")))
+    # Rounded, so that equal scores reached by different factors tie.
+    best = Window.partitionBy("source").orderBy(F.round("score", 9).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "source", "rank", "word", "count", "sources", "score")
+
+
 def payload_convert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines carried as JSON string literals, and parsed back."""
     lines = text_records(spark, base_dir)
@@ -132,3 +145,10 @@ WORD_COUNTS_PER_SOURCE_SQL = _LINES + """
 , w AS (SELECT key AS source, unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM l WHERE key IS NOT NULL)
 SELECT source, word, count(*) AS count FROM w GROUP BY 1, 2
 """
+
+DISTINCTIVE_WORDS_SQL = "WITH c AS (" + WORD_COUNTS_PER_SOURCE_SQL + """),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS sources, (SELECT count(DISTINCT source) FROM c) AS every FROM c),
+k AS (SELECT *, count * ln(every / sources) AS score FROM s WHERE sources < every),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank FROM k)
+SELECT source, rank, word, count, sources, score FROM r WHERE rank <= 20
+"""

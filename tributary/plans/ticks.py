@@ -9,6 +9,7 @@ from tributary.functions.codec import printable
 from tributary.functions.time import floor_time, millis_between
 from tributary.operators import ticks as tk
 from tributary.operators.scans import distinct_in_blocks
+from tributary.operators.sessions import silences
 from tributary.operators.tables import latest_by_key
 from tributary.sources.topics import distinct_records, read_table
 
@@ -96,6 +97,12 @@ def symbol_tick_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
 
 
+def symbol_silences(spark: SparkSession, base_dir: str, quiet_seconds: int = 3600) -> DataFrame:
+    """Every silence of a symbol that lasts longer than ``quiet_seconds``; unreadable ticks are signs of life too."""
+    ticks = read_table(spark, base_dir, TICK_TABLE).select(F.col("key").alias("symbol"), "timestamp")
+    return silences(ticks, "symbol", quiet_seconds)
+
+
 def record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One audit line per record: topic, partition, offset and value."""
     records = tick_records(spark, base_dir)
@@ -224,3 +231,10 @@ FROM v GROUP BY 1, 2
 KEYED_TEXT_LINES_SQL = """
 SELECT DISTINCT "partition", "offset", coalesce(key, 'null') || ':' || coalesce(value, 'null') AS line FROM stock_ticks
 """
+
+HOUR_LONG_SILENCES_SQL = """
+WITH t AS (SELECT DISTINCT key AS symbol, "timestamp" AS silent_from FROM stock_ticks WHERE key IS NOT NULL),
+n AS (SELECT *, lead(silent_from) OVER (PARTITION BY symbol ORDER BY silent_from) AS silent_until FROM t)
+SELECT * FROM n
+WHERE silent_from + INTERVAL 1 HOUR < coalesce(silent_until, (SELECT max("timestamp") FROM stock_ticks))
+"""
