@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import joins
 from tributary.operators import ticks as tk
-from tributary.operators.lines import employee_value, parse_employees, parse_locations
+from tributary.operators.lines import employee_value, employees_at_locations, parse_employees, parse_locations
 from tributary.operators.staff import conform
 from tributary.schemas import TEXT_ENVELOPE
 
@@ -106,3 +106,12 @@ def test_keyed_text_in_utf16(spark, scratch):
     text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/out/part-*")))
     lines = sorted(text.decode("utf-16-be").split("\n"))
     assert [l for l in lines if l] == ["k:v ü", "null:x"]
+
+
+def test_deleted_location_matches_nobody(spark):
+    locations = spark.createDataFrame(
+        [("1", "Oslo", _at(2), 0, 0, "locations"), ("1", None, _at(4), 1, 0, "locations"), ("1", "Lima", _at(6), 2, 0, "locations")],
+        "loc_id string, loc_name string, timestamp timestamp, offset long, partition int, topic string")
+    lines = [(None, f"Ann,Lee{t},1", "employees", 0, t, _at(t)) for t in (1, 3, 4, 5, 6)]
+    found = employees_at_locations(parse_employees(spark.createDataFrame(lines, TEXT_ENVELOPE)), locations).collect()
+    assert sorted(r.value for r in found) == ["Lee3:Ann:Oslo", "Lee6:Ann:Lima"]

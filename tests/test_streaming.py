@@ -195,15 +195,15 @@ def _line_files(folder, topic, rows_per_file):
         _write_landing_files(folder, None, [t])
 
 
-def test_live_join_uses_state_between_batches(spark, scratch):
+def test_live_join_takes_the_name_of_the_time(spark, scratch):
     # Batch 1: a location and an employee; batch 2: a rename, then an employee
     # stamped before the rename but arriving after it, and a later employee.
     _line_files(f"{scratch}/locs", "locations", [[(2, 0, "1,Oslo")], [(4, 1, "1,Lima")]])
     _line_files(f"{scratch}/emps", "employees", [[(1, 0, "Ann,Lee,1"), (3, 1, "Bo,Kim,1")],
                                                  [(3, 2, "Cy,Roy,1"), (5, 3, "Di,Fox,1")]])
     out = f"{scratch}/joined"
-    runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs", max_files_per_trigger=1),
-                         f"{scratch}/ckpt", sinks.batch_overwriter(out))
+    _finish(jobs.start_live_join(spark, f"{scratch}/emps", f"{scratch}/locs", out, f"{scratch}/ckpt", available_now=True,
+                                 max_files_per_trigger=1))
     got = sorted(r.value for r in spark.read.parquet(out).collect())
     assert got == ["Fox:Di:Lima", "Kim:Bo:Oslo", "Roy:Cy:Oslo"]
 
@@ -251,15 +251,13 @@ def test_periodic_snapshot_keeps_counting_across_triggers(spark, scratch):
     assert second == {"a": "3", "b": "1", "c": "1"}
 
 
-def test_live_join_state_survives_restart(spark, scratch):
+def test_live_join_goes_on_after_restart(spark, scratch):
     _line_files(f"{scratch}/locs", "locations", [[(2, 0, "7,Oslo")]])
     _line_files(f"{scratch}/emps", "employees", [[(3, 0, "Bo,Kim,7")]])
     out, ckpt = f"{scratch}/joined", f"{scratch}/ckpt"
-    runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs"), ckpt,
-                         sinks.batch_overwriter(out))
+    _finish(jobs.start_live_join(spark, f"{scratch}/emps", f"{scratch}/locs", out, ckpt, available_now=True))
     _line_files(f"{scratch}/emps", "employees", [[(9, 1, "Cy,Roy,7")]])
-    runner.run_available(jobs.live_join_stream(spark, f"{scratch}/emps", f"{scratch}/locs"), ckpt,
-                         sinks.batch_overwriter(out))
+    _finish(jobs.start_live_join(spark, f"{scratch}/emps", f"{scratch}/locs", out, ckpt, available_now=True))
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["Kim:Bo:Oslo", "Roy:Cy:Oslo"]
 
 

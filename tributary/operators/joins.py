@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def version_intervals(changes: DataFrame, key: str, order_by: list[str], ts: str = "timestamp") -> DataFrame:
+
+def version_intervals(changes: DataFrame, key: str, order_by: list[str], ts: str = "timestamp",
+                      value: str | None = None) -> DataFrame:
     """Each version of a keyed table with the interval it is current in.
 
     ``valid_from`` is the version's time and ``valid_to`` the next version's time
     (null for the current one).  Versions with equal times get empty intervals
-    except the last in ``order_by``.
+    except the last in ``order_by``.  A row with a null ``value`` deletes the key:
+    it ends the version before it and is no version itself.
     """
     w = Window.partitionBy(key).orderBy(*order_by)
-    return changes.withColumns({"valid_from": F.col(ts), "valid_to": F.lead(ts).over(w)})
+    versions = changes.withColumns({"valid_from": F.col(ts), "valid_to": F.lead(ts).over(w)})
+    return versions.where(F.col(value).isNotNull()) if value else versions
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str = "timestamp") -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import comma_fields
+from tributary.operators.joins import asof_join, version_intervals
 
 EMPLOYEE_FIELDS = ["first_name", "last_name", "loc_id"]
 LOCATION_FIELDS = ["loc_id", "loc_name"]
+LOCATION_ORDER = ["timestamp", "offset", "partition", "topic"]
 
 
 def parse_fields(lines: DataFrame, names: list[str], value: str = "value") -> DataFrame:
@@ -38,3 +40,16 @@ def parse_locations(lines: DataFrame) -> DataFrame:
 def employee_value(last: str = "last_name", first: str = "first_name", name: str = "loc_name") -> F.Column:
     """The enriched value 'last:first:location name'."""
     return F.concat_ws(":", F.col(last), F.col(first), F.col(name))
+
+
+def location_versions(locations: DataFrame) -> DataFrame:
+    """``loc_id, loc_name, valid_from, valid_to`` for each name of a location; a null name deletes the location."""
+    versions = version_intervals(locations.select(*LOCATION_FIELDS, *LOCATION_ORDER), "loc_id", LOCATION_ORDER, value="loc_name")
+    return versions.select("loc_id", "loc_name", "valid_from", "valid_to")
+
+
+def employees_at_locations(employees: DataFrame, locations: DataFrame) -> DataFrame:
+    """Parsed employee lines enriched with the location name current at their time; without one, a line is left out."""
+    joined = asof_join(employees, location_versions(locations), "loc_id")
+    return joined.select(F.col("partition").alias("emp_partition"), F.col("offset").alias("emp_offset"),
+                         "loc_id", employee_value().alias("value"), "timestamp")

@@ -91,14 +91,8 @@ def _exactly_once_log(spark: SparkSession, base_dir: str, table: str, schema=Non
     """Replay a landing into a fresh exactly-once log and return the log's path."""
     log = scratch_path(spark, f"{table}-log")
     landing = read_table(spark, base_dir, table)
-    query = jobs.start_exactly_once_log(spark, table_path(base_dir, table), log, log + "-ckpt",
-                                        schema=schema or landing.schema, available_now=True)
-    try:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        query.stop()
+    runner.finish(jobs.start_exactly_once_log(spark, table_path(base_dir, table), log, log + "-ckpt",
+                                              schema=schema or landing.schema, available_now=True))
     return log
 
 
@@ -114,12 +108,11 @@ def process_with_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def live_table_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Employee and location topics joined live, the location name kept in keyed state."""
+    """Employee and location topics joined live: each employee line with the location name current at its time."""
     emp_log = _exactly_once_log(spark, base_dir, "employee_lines")
     loc_log = _exactly_once_log(spark, base_dir, "location_lines")
     out = scratch_path(spark, "live-join")
-    runner.run_available(jobs.live_join_stream(spark, emp_log, loc_log), out + "-ckpt",
-                         sinks.batch_overwriter(out))
+    runner.finish(jobs.start_live_join(spark, emp_log, loc_log, out, out + "-ckpt", available_now=True))
     return spark.read.parquet(out).drop("batch_id")
 
 

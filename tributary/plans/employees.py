@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import joins
-from tributary.operators.lines import employee_value, parse_employees, parse_locations
+from tributary.operators.lines import (LOCATION_ORDER, employee_value, employees_at_locations, location_versions, parse_employees,
+                                       parse_locations)
 from tributary.operators.tables import latest_by_key
 from tributary.sources.topics import distinct_records, read_table
 
 EMPLOYEE_TABLE = "employee_lines"
 LOCATION_TABLE = "location_lines"
-LOCATION_ORDER = ["timestamp", "offset", "partition", "topic"]
 
 
 def employees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,25 +55,17 @@ def lookup_join(spark: SparkSession, base_dir: str) -> DataFrame:
                          "loc_id", employee_value().alias("value"))
 
 
-def _location_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    locs = locations(spark, base_dir).select("loc_id", "loc_name", *LOCATION_ORDER)
-    versions = joins.version_intervals(locs, "loc_id", LOCATION_ORDER)
-    return versions.select("loc_id", "loc_name", "valid_from", "valid_to")
-
-
 def location_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each location with the interval in which it was current.
 
     Of lines of a location with the same time only the last is ever current.
     """
-    return _location_versions(spark, base_dir).where("valid_to IS NULL OR valid_from < valid_to")
+    return location_versions(locations(spark, base_dir)).where("valid_to IS NULL OR valid_from < valid_to")
 
 
 def employee_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each employee record enriched with the location name current at its time."""
-    joined = joins.asof_join(employees(spark, base_dir), _location_versions(spark, base_dir), "loc_id")
-    return joined.select(F.col("partition").alias("emp_partition"), F.col("offset").alias("emp_offset"),
-                         "loc_id", employee_value().alias("value"), "timestamp")
+    return employees_at_locations(employees(spark, base_dir), locations(spark, base_dir))
 
 
 def unmatched_employee_lines(spark: SparkSession, base_dir: str) -> DataFrame:

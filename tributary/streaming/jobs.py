@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tributary.functions.codec import long_to_bytes, printable
 from tributary.functions.time import parse_duration
 from tributary.operators import ticks as tk
-from tributary.operators.lines import parse_employees, parse_locations
+from tributary.operators.lines import employees_at_locations, parse_employees, parse_locations
 from tributary.operators.transactions import instalment_candidates, parse_transactions
 from tributary.operators.words import token_occurrences
 from tributary.schemas import BINARY_ENVELOPE, TEXT_ENVELOPE
@@ -24,9 +24,8 @@ from tributary.sources.files import DONE_SUFFIX, SOURCE_PREFIX, file_name, lines
 from tributary.sources.topics import append_new_records, read_topic_stream, with_offset_block
 from tributary.session import scratch_path, ship_package, use_rocksdb_state
 from tributary.streaming import runner, sinks
-from tributary.streaming.stateful import (IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, RUNNING_COUNT_OUTPUT,
-                                          RUNNING_COUNT_STATE, WORD_COUNTER_OUTPUT, WordCounter, counting_with_timer,
-                                          live_join_step, running_count_step)
+from tributary.streaming.stateful import (IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE,
+                                          WORD_COUNTER_OUTPUT, WordCounter, counting_with_timer, running_count_step)
 
 
 def start_exactly_once_log(spark: SparkSession, landing: str, log_table: str, checkpoint: str,
@@ -230,18 +229,22 @@ def running_count_stream(spark: SparkSession, log_table: str,
         running_count_step, RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE, "append", "NoTimeout")
 
 
-def live_join_stream(spark: SparkSession, employee_log: str, location_log: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both topics live: each employee matched to the location name held in state at its arrival."""
-    ship_package(spark)
-    emps = parse_employees(_read_log(spark, employee_log, max_files_per_trigger))
-    locs = parse_locations(_read_log(spark, location_log, max_files_per_trigger))
-    cols = ["loc_id", "side", "timestamp", "partition", "offset", "first_name", "last_name", "loc_name"]
-    tagged = emps.select(F.lit(1).alias("side"), F.lit(None).cast("string").alias("loc_name"), "*").select(*cols) \
-        .unionByName(locs.select(F.lit(0).alias("side"), F.lit(None).cast("string").alias("first_name"),
-                                 F.lit(None).cast("string").alias("last_name"), "*").select(*cols))
-    return tagged.groupBy("loc_id").applyInPandasWithState(
-        live_join_step, LIVE_JOIN_OUTPUT, LIVE_JOIN_STATE, "append", "NoTimeout")
+def start_live_join(spark: SparkSession, employee_log: str, location_log: str, out_table: str, checkpoint: str,
+                    available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Both topics live: each new employee line with the location name current at its time.
+
+    Every batch reads the location log as it stands and joins its versions, so the lines of a frequent location stay
+    spread over tasks and no state is kept.  An employee line whose location arrives only after its batch gives nothing.
+    """
+    write = sinks.batch_overwriter(out_table)
+    schema = _log_schema(spark, location_log)
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        locations = parse_locations(batch.sparkSession.read.schema(schema).parquet(location_log))
+        write(employees_at_locations(parse_employees(batch), locations), batch_id)
+
+    return runner.start(_read_log(spark, employee_log, max_files_per_trigger), checkpoint, join,
+                        available_now=available_now, name="live_join")
 
 
 def start_file_relay(spark: SparkSession, folder: str, topic: str, checkpoint: str,

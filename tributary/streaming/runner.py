@@ -30,7 +30,11 @@ def start(df: DataFrame, checkpoint: str, batch_fn: BatchFn | None = None, outpu
 def run_available(df: DataFrame, checkpoint: str, batch_fn: BatchFn | None = None, output_mode: str = "append",
                   **kwargs) -> None:
     """Process everything available now, however long it takes, then stop."""
-    query = start(df, checkpoint, batch_fn, output_mode, available_now=True, **kwargs)
+    finish(start(df, checkpoint, batch_fn, output_mode, available_now=True, **kwargs))
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query that ends by itself has ended, and raise the error that stopped it, if any."""
     try:
         query.awaitTermination()
         if query.exception() is not None:

@@ -1,4 +1,4 @@
-"""Keyed state for streams: a live table join and a word counter with timers."""
+"""Keyed state for streams: word counters, with and without timers."""
 
 from __future__ import annotations
 
@@ -7,46 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
-
-LIVE_JOIN_OUTPUT = StructType([
-    StructField("emp_partition", IntegerType()),
-    StructField("emp_offset", LongType()),
-    StructField("loc_id", StringType()),
-    StructField("value", StringType()),
-    StructField("timestamp", TimestampType()),
-])
-LIVE_JOIN_STATE = StructType([StructField("loc_name", StringType())])
-
-
-def live_join_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Match the employees of one location id against the latest location name.
-
-    Rows of the micro-batch arrive in chunks and unordered; they are gathered
-    and ordered by time, location lines first on ties, then offset.  Each
-    employee takes the name of the last location line before it (in this batch
-    or, failing that, from state); the last name is kept in state.
-    """
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["timestamp", "side", "offset"], kind="stable")
-    names = frame["loc_name"].where(frame["side"] == 0)
-    if state.exists:
-        names = pd.concat([pd.Series([state.get[0]]), names], ignore_index=True).ffill().iloc[1:]
-    else:
-        names = names.ffill()
-    names.index = frame.index
-    emps = frame[(frame["side"] == 1) & names.notna()]
-    last = names.dropna()
-    if len(last):
-        state.update((str(last.iloc[-1]),))
-    out = pd.DataFrame({
-        "emp_partition": emps["partition"].astype("int32"),
-        "emp_offset": emps["offset"].astype("int64"),
-        "loc_id": emps["loc_id"],
-        "value": emps["last_name"] + ":" + emps["first_name"] + ":" + names[emps.index],
-        "timestamp": emps["timestamp"],
-    })
-    yield out
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
 class WordCounter(StatefulProcessor):
