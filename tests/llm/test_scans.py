@@ -7,7 +7,7 @@ import pytest
 
 from tributary.llm.decontaminate import ItemIndex, benchmark_passages, drop_contaminated, edit_budget
 from tributary.llm.licenses import DOCUMENTS_WITH_NOTICE_SQL, NOTICES, document_licenses, license_notices
-from tributary.llm.secrets import fit_random_strings, fixed_spans, secret_spans
+from tributary.llm.secrets import fit_random_strings, fixed_spans, overlap_test, secret_spans
 from tributary.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, learning_rows, toxicity_scores
 
 LETTERS = "abcdefghij klmnop"
@@ -117,3 +117,12 @@ def test_license_notice_places(spark):
     got = {(r.doc_id, r.license, r.first_word, r.share) for r in license_notices(spark, docs).collect()}
     assert got == {(1, "GPL-3.0", 2, 1.0), (2, "CC-BY-4.0", 0, 1.0), (3, "GPL-3.0", 5000, 1.0)}
     assert license_notices(spark, docs.limit(0)).count() == 0
+
+
+def test_overlap_test_equals_comparing_every_span():
+    rng = random.Random(4)
+    for _ in range(300):
+        spans = sorted((a, "hex", a + rng.randint(1, 9)) for a in (rng.randint(0, 40) for _ in range(rng.randint(0, 6))))
+        start = rng.randint(0, 45)
+        end = start + rng.randint(1, 9)
+        assert overlap_test(spans)(start, end) == any(a < end and b > start for a, _, b in spans)
