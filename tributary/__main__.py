@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-PLAN_MODULES = ["cards", "ticks", "employees", "text", "files", "staff", "ledger", "offers", "audit", "custom"]
+PLAN_MODULES = ["cards", "ticks", "employees", "text", "files", "staff", "ledger", "limits", "offers", "audit", "custom"]
 
 
 def find_query(name: str):
