@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tributary.llm.decontaminate import ItemIndex, benchmark_passages, drop_contaminated, edit_budget
-from tributary.llm.licenses import DOCUMENTS_WITH_NOTICE_SQL, NOTICES, document_licenses, license_notices
+from tributary.llm.licenses import DOCUMENTS_WITH_NOTICE_SQL, document_licenses, license_notices
 from tributary.llm.secrets import fit_random_strings, fixed_spans, overlap_test, secret_spans
 from tributary.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, learning_rows, toxicity_scores
 
@@ -109,8 +109,34 @@ def test_license_notices_equal_plain_search(spark, sf001):
     assert found == set(con.execute(DOCUMENTS_WITH_NOTICE_SQL).fetchall())
 
 
+def test_every_license_line_is_found(spark, data_root):
+    lines = {"Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+             "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0"}
+    for folder in ("sf0.1", "odd"):
+        docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()
+        expected = {(r.doc_id, name) for r in docs for line, name in lines.items() if line in (r.text or "")}
+        assert {name for _, name in expected} == set(lines.values())
+        assert {(r.doc_id, r.license) for r in document_licenses(spark, f"{data_root}/{folder}").collect()} == expected
+
+
+def test_wordings_of_licenses(spark):
+    lines = [("# This file is distributed under the MIT license (see LICENSE)", {"MIT"}),
+             ("// SPDX-License-Identifier: MIT", {"MIT"}),
+             ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+             ("# under the terms of the GNU Lesser General Public License as published by\n# the Free Software Foundation; either"
+              " version 3 of the License", {"LGPL-3.0"}),
+             ("Creative Commons Attribution-ShareAlike 4.0 International License", {"CC-BY-SA-4.0"}),
+             ("Available under the BSD 3-Clause License", {"BSD-3-Clause"}),
+             ("Licensed under the Apache License, Version 1.1", set()), ("The students met at MIT. License plates were new.", set())]
+    docs = spark.createDataFrame([(i, f"Some words before. {line}\nand after") for i, (line, _) in enumerate(lines)],
+                                 "doc_id long, text string")
+    found = license_notices(spark, docs).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(lines))] == [names for _, names in lines]
+
+
 def test_license_notice_places(spark):
-    gpl, cc = NOTICES["GPL-3.0"], NOTICES["CC-BY-4.0"]
+    gpl, cc = "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY 4.0."
     rows = [(1, "one two " + gpl.upper().replace(" ", "\n ")), (2, cc), (3, "word " * 5000 + gpl), (4, None), (5, ""),
             (6, "licensed under nothing at all"), (None, gpl)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, license string")
