@@ -59,6 +59,19 @@ def test_quotes_link_replies(spark):
     assert linked_conversations(spark, docs.limit(0)).count() == 0
 
 
+def parents_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string")
+    return [r.parent_id for r in linked_conversations(spark, docs).orderBy("message_id").collect()]
+
+
+def test_equal_messages_are_told_apart_by_what_they_quote(spark):
+    texts = [  # messages made up for the test
+        "Is it Monday?", "Is it Tuesday?", "> Is it Monday?\nYes.", "> Is it Tuesday?\nYes.",
+        ">> Is it Tuesday?\n> Yes.\nGood.", ">> Is it Monday?\n> Yes.\nFine.", "> Yes.\n>> Is it Monday?\n\nAt last.",
+        ">> Is it Sunday?\n> Yes.\nReally?", "Hello", "> Hello\nHi, first", "Hello", "> Hello\nHi, second", "Hello"]
+    assert parents_of(spark, texts) == [None, None, 1, 2, 4, 3, 3, None, None, 9, None, 11, None]
+
+
 def test_lists_count_as_they_stood_at_the_fetch(spark):
     def day(n):
         return dt.datetime(2025, 6, n)
