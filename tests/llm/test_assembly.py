@@ -72,6 +72,15 @@ def test_equal_messages_are_told_apart_by_what_they_quote(spark):
     assert parents_of(spark, texts) == [None, None, 1, 2, 4, 3, 3, None, None, 9, None, 11, None]
 
 
+def test_parts_of_a_message_are_quoted(spark):
+    texts = [  # messages made up for the test
+        "Hi all,\nthe office moves in May.\nBring boxes.\n\nWho orders\nthe van?\n\nBye", "Hi all,\nlunch is at one.\n\nBye",
+        "> Bring boxes.\nHow many?", "> Who orders the van?\nI do.", "> the office moves in May.\nGood.\n> Who orders\n> the van?\nNot me.",
+        "> Hi all,\n> something nobody here wrote\nWhat?", "> Hi all,\n> lunch is at one.\nSee you.",
+        ">> Bring boxes.\n> How many?\nTen."]
+    assert parents_of(spark, texts) == [None, None, 1, 1, 1, None, 2, 3]
+
+
 def test_lists_count_as_they_stood_at_the_fetch(spark):
     def day(n):
         return dt.datetime(2025, 6, n)

@@ -23,13 +23,15 @@ def passage_key(text: Column) -> Column:
 
 
 def pieces(text: Column) -> Column:
-    """The parts of a passage by which it is found."""
-    return F.array(text)
+    """The parts of a passage by which it is found: the whole, its paragraphs and its lines, without blank ones."""
+    cut = F.concat(F.array(text), F.split(text, r"\n[ \t]*\n"), F.split(text, r"\n"))
+    return F.array_distinct(F.filter(F.transform(cut, lambda piece: F.trim(piece)), lambda piece: piece != ""))
 
 
 def context_keys(text: Column) -> Column:
-    """Digests by which a passage is known as the context of another."""
-    return F.array(passage_key(text))
+    """Digests by which a passage is known as the context of another: the whole, its first line and its last."""
+    lines = F.filter(F.split(text, r"\n"), lambda line: F.trim(line) != "")
+    return F.array(passage_key(text), passage_key(F.get(lines, F.lit(0))), passage_key(F.element_at(lines, -1)))
 
 
 def quoted_passages(messages: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def linked_conversations(spark: SparkSession, messages: DataFrame, id_col: str =
     Ids must grow with time.  A message answers the latest of the messages whose own text it quotes at the first level.
     Of messages with the same text, the latest earlier one counts that also quotes what the reply quotes a level deeper.
     Without a deeper quote the text alone decides; with one, it does so only if a single earlier message has it.  A passage
-    that one message alone can have said goes before one that several have said.  ``conversation_id`` is the first message that replies lead back
+    that one message alone can have said goes before one that several have said.  A reply may quote single paragraphs or
+    lines of a message.  ``conversation_id`` is the first message that replies lead back
     to, and the order of ids within a conversation puts every reply after its parent.  A message that quotes nothing
     known has no parent.  A null text counts as empty.  Rows without an id are left out, and rows that repeat an id count as
     one message with all their lines.
