@@ -99,6 +99,15 @@ def test_lists_count_as_they_stood_at_the_fetch(spark):
     assert {r.blocked for r in captures_on_lists(spark, captures, changes.limit(0)).collect()} == {False}
 
 
+def test_each_capture_of_a_page_has_its_own_lists(spark):
+    days = [dt.datetime(2025, 6, n) for n in (1, 3, 6)]
+    changes = spark.createDataFrame([("spam", "example.com", True, dt.datetime(2025, 6, 2)), ("spam", "example.com", False, dt.datetime(2025, 6, 5))],
+                                    "list string, domain string, listed boolean, changed_at timestamp")
+    captures = spark.createDataFrame([(1, "http://example.com/", day) for day in days], "page_id long, url string, fetched_at timestamp")
+    got = {r.fetched_at: r.lists for r in captures_on_lists(spark, captures, changes).collect()}
+    assert got == dict(zip(days, [[], ["spam"], []], strict=True))
+
+
 def test_first_ancestors_of_long_and_short_branches(spark):
     parents = {i: i - 1 for i in range(1, 40)} | {100: 20, 101: 100, 201: 200}
 

@@ -34,10 +34,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 def captures_on_lists(spark: SparkSession, captures: DataFrame, changes: DataFrame, id_col: str = "page_id",
                       url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
-    """``id_col, host, blocked, lists`` for each capture: the lists that had its host, or a domain above it, when fetched.
+    """``id_col, host, time_col, blocked, lists`` for each capture: the lists that had its host, or a domain above it, when fetched.
 
     ``lists`` is sorted, and empty if ``blocked`` is false.  A capture without a host or a fetch time is on no list.
-    Captures without an id are left out, and captures that repeat an id share the lists of all of them.
+    Captures without an id are left out, and of several captures with one id each has the lists of its own fetch time.
     """
     seen = captures.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
                            F.col(time_col).alias("fetched_at")).where("id IS NOT NULL")
@@ -45,9 +45,9 @@ def captures_on_lists(spark: SparkSession, captures: DataFrame, changes: DataFra
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
         F.slice(labels, i, F.size(labels)), "."))
-    named = seen.where("host IS NOT NULL").select("id", "fetched_at", F.explode(domains).alias("domain"))
+    named = seen.where("host IS NOT NULL").select("id", "host", "fetched_at", F.explode(domains).alias("domain"))
     hits = named.join(intervals, "domain").where("fetched_at >= since AND (until IS NULL OR fetched_at < until)")
-    lists = hits.groupBy("id").agg(F.array_sort(F.collect_set("list")).alias("lists"))
-    return seen.join(lists, "id", "left").select(
-        F.col("id").alias(id_col), "host", F.col("lists").isNotNull().alias("blocked"),
+    lists = hits.groupBy("id", "host", "fetched_at").agg(F.array_sort(F.collect_set("list")).alias("lists"))
+    return seen.join(lists, ["id", "host", "fetched_at"], "left").select(
+        F.col("id").alias(id_col), "host", F.col("fetched_at").alias(time_col), F.col("lists").isNotNull().alias("blocked"),
         F.coalesce("lists", F.array().cast("array<string>")).alias("lists"))
