@@ -176,9 +176,9 @@ def _small_set_links(spark: SparkSession, docs: DataFrame, single: DataFrame, la
     return rows.join(first, "subset").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
 
-def _largest_small(members: DataFrame, percent: int) -> int:
-    """The set size up to which subsets cost less than scanning the inverted lists (``size, n``: a list's length)."""
-    scans = {row["size"]: (row["sets"], row["steps"]) for row in members.where(F.col("size") <= LARGEST_SMALL).groupBy("size").agg(
+def _largest_small(lists: DataFrame, percent: int) -> int:
+    """The set size up to which subsets cost less than scanning the inverted ``lists``, each ``n`` long."""
+    scans = {row["size"]: (row["sets"], row["steps"]) for row in lists.where(F.col("size") <= LARGEST_SMALL).groupBy("size").agg(
         F.count_distinct("id").alias("sets"), F.sum("n").alias("steps")).collect()}
     best, saving, total = 0, 0, 0
     for size in range(1, LARGEST_SMALL + 1):
@@ -204,14 +204,13 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
     classes = saved(spark, sets.where("size > 0").groupBy("same").agg(F.min("id").alias("a"), F.count("*").alias("copies")), "equal-sets")
     copies = classes.where("copies > 1").select("same", "a")
     several = sets.where("size > 0").join(copies, "same", "left")
-    single = several.where("a IS NULL OR a = id")
-    entries = single.select("id", "size", F.posexplode("first").alias("place", "shingle")).distinct()
-
+    single = several.where("a IS NULL").unionByName(several.where("a = id").dropDuplicates(["id", "same"]))
+    entries = single.select("id", "size", F.posexplode("first").alias("place", "shingle"))
+    shared = saved(spark, entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    lists = saved(spark, entries.join(shared, "shingle"), "inverted-lists")
     # The member for which a shared shingle comes earliest has the fewest of its own, so it is similar to most others.
-    lists = saved(spark, entries.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min(F.struct("place", "id", "size")).alias("hub")).where("n > 1"), "inverted-lists")
-    members = saved(spark, entries.join(lists, "shingle"), "list-members")
-    small = _largest_small(members, percent)
+    members = lists.join(lists.groupBy("shingle").agg(F.min(F.struct("place", "id", "size")).alias("hub")), "shingle")
+    small = _largest_small(lists, percent)
 
     def possible(other: str):
         return F.expr(f"{100 + percent} * least(size - place, {other}size - {other}place) >= {percent} * (size + {other}size) "
@@ -224,7 +223,7 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
     links = saved(spark, _similar(spark, docs, first, width, percent).unionByName(same_id), "first-links")
     roots = smallest_reachable(spark, links)
 
-    placed = members.join(roots, "id", "left").select("shingle", "id", "size", "place", F.coalesce("root", "id").alias("root"))
+    placed = lists.join(roots, "id", "left").select("shingle", "id", "size", "place", F.coalesce("root", "id").alias("root"))
     open_lists = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     placed = saved(spark, placed.join(open_lists.select("shingle"), "shingle"), "open-lists")
     others = placed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "place", "root")))
