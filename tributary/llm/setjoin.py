@@ -203,8 +203,9 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
     sets = saved(spark, _rarest_first(spark, docs, width, percent), "shingle-sets")
     classes = saved(spark, sets.where("size > 0").groupBy("same").agg(F.min("id").alias("a"), F.count("*").alias("copies")), "equal-sets")
     copies = classes.where("copies > 1").select("same", "a")
-    several = sets.where("size > 0").join(copies, "same", "left")
-    single = several.where("a IS NULL").unionByName(several.where("a = id").dropDuplicates(["id", "same"]))
+    alone = sets.join(copies, "same", "left_anti").where("size > 0")
+    leading = sets.join(copies.withColumnRenamed("a", "id"), ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
+    single = alone.unionByName(leading)
     entries = single.select("id", "size", F.posexplode("first").alias("place", "shingle"))
     shared = saved(spark, entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
     lists = saved(spark, entries.join(shared, "shingle"), "inverted-lists")
@@ -219,8 +220,8 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
     by_subset = _small_set_links(spark, docs, single, small, width, percent)
     by_list = members.where("id <> hub.id").where(possible("hub.")).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
     first = saved(spark, by_subset.unionByName(by_list).distinct(), "first-pairs")
-    same_id = several.where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    links = saved(spark, _similar(spark, docs, first, width, percent).unionByName(same_id), "first-links")
+    equal = sets.select("id", "same").join(copies, "same").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    links = saved(spark, _similar(spark, docs, first, width, percent).unionByName(equal), "first-links")
     roots = smallest_reachable(spark, links)
 
     placed = lists.join(roots, "id", "left").select("shingle", "id", "size", "place", F.coalesce("root", "id").alias("root"))
