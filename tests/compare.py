@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LOG_AND_SIDE_TABLES = ["card_txns", "stock_ticks", "employee_lines", "location_lines", "text_lines",
+LOG_AND_SIDE_TABLES = ["card_txns", "stock_ticks", "auction_ticks", "employee_lines", "location_lines", "text_lines",
                        "staff_records", "source_files", "ledger_entries", "offer_outcomes", "documents"]
 
 

@@ -54,6 +54,7 @@ CASES = {
 
 STREAMED = {
     "process_with_state": (custom.process_with_state, text.WORD_COUNTS_SQL),
+    "window_average_changelog_stream": (ticks.window_average_changelog_stream, ticks.WINDOW_REVISIONS_BY_DAY_SQL),
     "live_table_join": (custom.live_table_join, employees.EMPLOYEES_WITH_LOCATION_AS_OF_SQL),
 }
 

@@ -6,11 +6,14 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from collections import Counter
 
 from tributary.operators.transactions import instalment_candidates
+from tributary.operators.upserts import read_keyed_table
 from tributary.sources.topics import distinct_records
 from tributary.streaming import jobs, runner, sinks
 
@@ -159,7 +162,6 @@ def test_latest_transactions_stream_passes_deletions(spark, scratch):
         _write_landing_files(f"{scratch}/log", None, [t])
     _finish(jobs.start_latest_transactions(spark, f"{scratch}/log", f"{scratch}/table", f"{scratch}/changes",
                                            f"{scratch}/ckpt", available_now=True, max_files_per_trigger=1))
-    from tributary.operators.upserts import read_keyed_table
     table = {r.account_id: bytes(r.value) for r in read_keyed_table(spark, f"{scratch}/table").collect()}
     assert table == {"k2": b"v3"}
     changes = [(r.account_id, r.value) for r in spark.read.parquet(f"{scratch}/changes").orderBy("batch_id").collect()]
@@ -209,7 +211,6 @@ def test_live_join_takes_the_name_of_the_time(spark, scratch):
 
 
 def test_location_table_stream_equals_batch(spark, sf001, scratch):
-    from tributary.operators.upserts import read_keyed_table
     from tributary.plans.employees import current_locations
     table = pq.read_table(f"{sf001}/location_lines.parquet")
     n = table.num_rows
@@ -291,11 +292,50 @@ def test_stream_time_window_averages_equal_batch(spark, sf001, scratch):
     args = (spark, f"{scratch}/landing", f"{scratch}/avg", f"{scratch}/changes", f"{scratch}/log",
             f"{scratch}/times", f"{scratch}/ckpt")
     _finish(jobs.start_window_averages_by_stream_time(*args, available_now=True, max_files_per_trigger=1))
-    got = spark.read.parquet(f"{scratch}/avg").select(
+    got = read_keyed_table(spark, f"{scratch}/avg").select(
         "symbol", "window_start", "window_end", "n", "total", F.expr("total div n").alias("avg_price"))
     assert _rows(got) == _rows(stock_window_average(spark, sf001))
 
 
+def test_window_job_may_stop_after_any_write(spark, scratch, monkeypatch):
+    day = 86400
+    # Made-up prices: an unreadable one, a day without a kept tick, a late tick and a copy of the first.
+    _tick_files(f"{scratch}/landing", [("10", 0), ("x", 5)])
+    _tick_files(f"{scratch}/landing", [("x", day), ("20", day + 1), ("30", 6), ("40", 3 * day), ("99", 7)], first_offset=2)
+    _tick_files(f"{scratch}/landing", [("10", 0)])
+    args = (spark, f"{scratch}/landing", f"{scratch}/avg", f"{scratch}/changes", f"{scratch}/counted", f"{scratch}/times",
+            f"{scratch}/ckpt")
+    write, start, at, stops = DataFrameWriter.parquet, runner.start, {}, set()
+
+    def start_noting_batches(stream, checkpoint, batch_fn, **options):
+        def noted(batch, batch_id):
+            at.update(batch=batch_id, writes=0)
+            batch_fn(batch, batch_id)
+        return start(stream, checkpoint, noted, **options)
+
+    def write_and_stop(self, *to, **options):
+        write(self, *to, **options)
+        at["writes"] += 1
+        if (at["batch"], at["writes"]) not in stops:
+            stops.add((at["batch"], at["writes"]))
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_stop)
+    monkeypatch.setattr(runner, "start", start_noting_batches)
+    for _ in range(30):
+        try:
+            runner.finish(jobs.start_window_averages_by_stream_time(*args, available_now=True, max_files_per_trigger=3))
+            break
+        except StreamingQueryException as stopped:
+            assert "stopped by the test" in str(stopped)
+    assert {batch for batch, _ in stops} == {0, 1, 2} and len(stops) == 5 + 5 + 4
+    changes = [(str(r.batch_date)[5:], r.window_start.strftime("%d %H:%M"), r.n, r.total) for r in spark.read.parquet(
+        f"{scratch}/changes").collect()]
+    assert sorted(changes) == [("06-01", "01 00:00", 1, 10), ("06-02", "01 00:00", 2, 40), ("06-02", "02 00:00", 1, 20),
+                               ("06-04", "04 00:00", 1, 40)]
+    assert {(r.n, r.total) for r in read_keyed_table(spark, f"{scratch}/avg").collect()} == {(2, 40), (1, 20), (1, 40)}
+
+
 def test_line_reader_numbers_lines_across_splits(spark, scratch):
     from tributary.sources.files import lines_of_files, read_text_files, read_text_lines
     folder = f"{scratch}/files"

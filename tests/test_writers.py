@@ -134,12 +134,23 @@ def test_additive_merge_ignores_a_replayed_batch(spark, scratch):
     second = spark.createDataFrame([("a", 3, 30), ("c", 1, 5)], "k string, n long, total long")
     changed = merge_add(second, table, ["k"], ["n", "total"], batch_id=1, shards=2)
     replay = merge_add(second, table, ["k"], ["n", "total"], batch_id=1, shards=2)
-    got = {r.k: (r.n, r.total) for r in spark.read.parquet(table).collect()}
+    got = {r.k: (r.n, r.total) for r in read_keyed_table(spark, table).collect()}
     assert got == {"a": (4, 40), "b": (2, 20), "c": (1, 5)}
     assert {r.k for r in changed.collect()} == {"a", "c"}
     assert {(r.k, r.n) for r in replay.collect()} == {("a", 4), ("c", 1)}
 
 
+def test_merges_without_rows_leave_the_table(spark, scratch):
+    from tributary.operators.upserts import merge_add
+    kind = "k string, n long"
+    none, one = spark.createDataFrame([], kind), spark.createDataFrame([("a", 1)], kind)
+    for table, merge in ((f"{scratch}/sums", lambda rows, b: merge_add(rows, f"{scratch}/sums", ["k"], ["n"], batch_id=b)),
+                         (f"{scratch}/latest", lambda rows, b: merge_latest(rows, f"{scratch}/latest", ["k"], ["n"]))):
+        for batch_id, rows in enumerate((none, one, none, none)):
+            merge(rows, batch_id)
+            assert read_keyed_table(spark, table).count() == min(batch_id, 1)
+
+
 def test_merge_touches_thousands_of_folders(spark, scratch):
     from tributary.sources.topics import touched_partitions
     rows = spark.range(40).selectExpr("id", "id % 20 AS block")

@@ -11,7 +11,9 @@ from tributary.operators import ticks as tk
 from tributary.operators.scans import distinct_in_blocks
 from tributary.operators.sessions import silences
 from tributary.operators.tables import latest_by_key
-from tributary.sources.topics import distinct_records, read_table
+from tributary.session import scratch_path
+from tributary.sources.topics import distinct_records, read_table, table_path
+from tributary.streaming import jobs, runner
 
 TICK_TABLE = "stock_ticks"
 
@@ -52,6 +54,19 @@ def stock_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return _window_average(spark, base_dir, 60)
 
 
+def window_average_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each revision of the streaming minute averages of both tick topics, by delivery day.
+
+    Runs the streaming job over the topics as they have landed; its first batch takes all delivery days at once.
+    """
+    run = scratch_path(spark, "window-revisions")
+    landings = [table_path(base_dir, name) for name in (TICK_TABLE, "auction_ticks")]
+    runner.finish(jobs.start_window_averages_by_stream_time(
+        spark, landings, f"{run}/averages", f"{run}/changes", f"{run}/counted", f"{run}/times", f"{run}/checkpoint",
+        available_now=True))
+    return spark.read.parquet(f"{run}/changes").select("batch_date", "symbol", "window_start", "n", "total", "avg_price")
+
+
 def stock_second_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same average over one-second windows."""
     return _window_average(spark, base_dir, 1)
@@ -183,6 +198,23 @@ SELECT "partition", "offset", symbol, window_start, n, total,
 FROM c
 """
 
+WINDOW_REVISIONS_BY_DAY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stock_ticks UNION SELECT DISTINCT * FROM auction_ticks),
+t AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time,
+             to_timestamp(floor(epoch("timestamp") / 60) * 60) AS window_start
+      FROM r),
+d AS (SELECT key AS symbol, window_start, CAST(greatest(stream_time, "timestamp") AS DATE) AS batch_date,
+             count(*) AS n, sum(CAST(value AS BIGINT)) AS total
+      FROM t
+      WHERE key IS NOT NULL AND regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INTEGER) IS NOT NULL
+        AND (stream_time IS NULL OR window_start + INTERVAL 1 MINUTE >= stream_time - INTERVAL 1 DAY)
+      GROUP BY ALL),
+c AS (SELECT batch_date, symbol, window_start, CAST(sum(n) OVER w AS BIGINT) AS n, CAST(sum(total) OVER w AS BIGINT) AS total
+      FROM d WINDOW w AS (PARTITION BY symbol, window_start ORDER BY batch_date))
+SELECT *, CAST(CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END AS BIGINT) AS avg_price FROM c
+"""
+
 LATE_TICKS_SQL = _TICKS_WITH_STREAM_TIME + """
 SELECT "partition", "offset", key AS symbol, "timestamp", stream_time,
        epoch_ms(stream_time) - epoch_ms("timestamp") AS lag_ms,

@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 RECORD_ID = ["topic", "partition", "offset"]
 # Records of one topic partition are grouped into blocks of this many offsets in
@@ -88,7 +88,8 @@ def append_new_records(batch: DataFrame, table: str, id_cols: list[str],
     fresh = batch.dropDuplicates(id_cols)
     if _path_exists(spark, table):
         keys = list(dict.fromkeys(partition_cols + id_cols))
-        present = touched_partitions(spark.read.parquet(table), fresh, partition_cols).select(*keys)
+        stored = spark.read.schema(fresh.select(*keys).schema).parquet(table)  # a log may start with an empty batch
+        present = touched_partitions(stored, fresh, partition_cols)
         fresh = fresh.join(present, on=keys, how="left_anti")
     fresh.write.mode("append").partitionBy(*partition_cols).parquet(table)
 
@@ -106,6 +107,14 @@ def touched_partitions(table: DataFrame, batch: DataFrame, partition_cols: list[
     return table.where(folder().isin([row["folder"] for row in touched]))
 
 
+def rows_before_batch(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What a table written batch by batch (partitioned by ``batch_id``) held before a batch, whether or not that ran before."""
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not _path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).where(F.col("batch_id") < batch_id)
+
+
 def write_records(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "append") -> None:
     writer = df.write.mode(mode)

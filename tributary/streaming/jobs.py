@@ -8,21 +8,27 @@ table (no unbounded de-duplication state).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tributary.functions.codec import long_to_bytes, printable
-from tributary.functions.time import parse_duration
+from tributary.functions.time import parse_duration, utc_date
 from tributary.operators import ticks as tk
 from tributary.operators.lines import employees_at_locations, parse_employees, parse_locations
-from tributary.operators.transactions import instalment_candidates, parse_transactions
+from tributary.operators.scans import running_max_before
+from tributary.operators.transactions import INSTALMENT_THRESHOLD, parse_transactions
+from tributary.operators.upserts import merge_add, merge_latest
 from tributary.operators.words import token_occurrences
 from tributary.schemas import BINARY_ENVELOPE, TEXT_ENVELOPE
 from tributary.sources.files import DONE_SUFFIX, SOURCE_PREFIX, file_name, lines_of_files, read_text_files_stream
-from tributary.sources.topics import append_new_records, read_topic_stream, with_offset_block
-from tributary.session import scratch_path, ship_package, use_rocksdb_state
+from tributary.sources.topics import (RECORD_ID, append_new_records, read_topic_stream, rows_before_batch, touched_partitions,
+                                      with_offset_block)
+from tributary.session import ship_package, use_rocksdb_state
 from tributary.streaming import runner, sinks
 from tributary.streaming.stateful import (IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE,
                                           WORD_COUNTER_OUTPUT, WordCounter, counting_with_timer, running_count_step)
@@ -52,7 +58,7 @@ def start_instalment_candidates(spark: SparkSession, landing: str, out_table: st
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_transactions(with_offset_block(batch), full=False).persist()
         try:
-            cands = parsed.where(F.col("is_valid") & (F.col("amount") > 2000)).drop("is_valid", "reject_reason")
+            cands = parsed.where(F.col("is_valid") & (F.col("amount") > INSTALMENT_THRESHOLD)).drop("is_valid", "reject_reason")
             append_new_records(cands, out_table, ["topic", "partition", "offset"], ["partition", "offset_block"])
             rejects = parsed.where(~F.col("is_valid")).select(
                 "topic", "partition", "offset", "offset_block", "timestamp",
@@ -83,66 +89,58 @@ def window_average_stream(spark: SparkSession, landing: str, window: str = "1 mi
                       "n", "total", F.expr("total div n").alias("avg_price"))
 
 
-def start_window_averages_by_stream_time(spark: SparkSession, landing: str, out_table: str, changelog: str,
-                                         tick_log: str, stream_times: str, checkpoint: str,
+def start_window_averages_by_stream_time(spark: SparkSession, landings: str | list[str], out_table: str, changelog: str,
+                                         counted: str, stream_times: str, checkpoint: str,
                                          window: str = "1 minute", grace: str = "1 day", available_now: bool = False,
                                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Window averages with lateness judged per topic partition, as the batch query defines it.
 
-    A tick is dropped when its window ended more than ``grace`` before the
-    greatest record time at a smaller offset in its partition.  Each
-    micro-batch keeps only records not yet in ``tick_log`` (copies removed),
-    takes stream time from the per-partition maxima in ``stream_times`` plus a
-    window over the batch, folds the kept ticks into ``out_table`` with an
-    additive merge guarded by batch id, writes the changed windows to
-    ``changelog``, and only then records the batch in the log and the maxima.
-    A replayed batch therefore changes nothing twice.  Records of a partition
-    are assumed to arrive in offset order across micro-batches, as a topic
-    consumer delivers them.
-    """
-    from pyspark import StorageLevel
-    from pyspark.sql import Window
-
-    from tributary.operators.upserts import merge_add
-    from tributary.sources.topics import _path_exists, touched_partitions
+    Several topics make one stream.  A tick is dropped when its window ended more than ``grace`` before the greatest
+    record time at a smaller offset in its partition.  Its delivery day is that of the greatest record time up to it.
+    ``changelog`` gets a row for each delivery day and window with a kept tick: the window's count, total and average by
+    the end of that day.  ``out_table`` is the keyed table of final averages, ``counted`` names the records seen so far,
+    and ``stream_times`` has the greatest record times.
 
+    Each batch reads only what earlier batches wrote and puts its own output in a place of its own, so it may stop between
+    any two writes and run again.  Records of a partition are assumed to arrive in offset order across batches, as a
+    topic consumer delivers them, and whole delivery days together; a day that is split over batches gives rows in each.
+    """
     seconds, grace_seconds = parse_duration(window), parse_duration(grace)
-    stream = read_topic_stream(spark, landing, TEXT_ENVELOPE, max_files_per_trigger)
+    streams = [read_topic_stream(spark, path, TEXT_ENVELOPE, max_files_per_trigger)
+               for path in ([landings] if isinstance(landings, str) else landings)]
     write_changes, write_times = sinks.batch_overwriter(changelog), sinks.batch_overwriter(stream_times)
-    ids = ["topic", "partition", "offset"]
+    blocks, key = ["topic", "partition", "offset_block"], ["symbol", "window_start", "window_end"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = with_offset_block(batch.dropDuplicates(ids))
-        if _path_exists(session, tick_log):
-            seen = touched_partitions(session.read.parquet(tick_log), fresh, ["partition", "offset_block"])
-            fresh = fresh.join(seen.select("partition", "offset_block", *ids), ["partition", "offset_block", *ids],
-                               "left_anti")
+        ids = with_offset_block(batch).select(*blocks, "offset")
+        seen = touched_partitions(rows_before_batch(session, counted, ids.schema, batch_id), ids, blocks)
+        fresh = with_offset_block(batch.dropDuplicates(RECORD_ID)).join(seen, [*blocks, "offset"], "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(
-                Window.unboundedPreceding, -1)
-            timed = fresh.withColumn("_local", F.max("timestamp").over(earlier))
-            if _path_exists(session, stream_times):
-                carry = session.read.parquet(stream_times).where(F.col("batch_id") < batch_id).groupBy("topic", "partition").agg(
-                    F.max("max_ts").alias("_carry"))
-                timed = timed.join(carry, ["topic", "partition"], "left")
-            else:
-                timed = timed.withColumn("_carry", F.lit(None).cast("timestamp"))
-            timed = tk.with_window(timed.withColumn("stream_time", F.greatest("_local", "_carry")), seconds)
-            kept = tk.valid_ticks(timed).where(~tk.too_late(grace_seconds=grace_seconds))
-            increments = kept.groupBy("symbol", "window_start", "window_end").agg(
-                F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("long")).alias("total"))
-            changed = merge_add(increments, out_table, ["symbol", "window_start", "window_end"], ["n", "total"],
-                                batch_id)
-            write_changes(changed.withColumn("avg_price", F.expr("total div n")).drop("last_batch"), batch_id)
             maxima = fresh.groupBy("topic", "partition").agg(F.max("timestamp").alias("max_ts"))
+            carry = rows_before_batch(session, stream_times, maxima.schema, batch_id).groupBy("topic", "partition").agg(
+                F.max("max_ts").alias("_before"))
+            timed = running_max_before(fresh, "timestamp", "_within", ["topic", "partition"]).join(
+                carry, ["topic", "partition"], "left").withColumn("stream_time", F.greatest("_within", "_before"))
+            kept = tk.valid_ticks(tk.with_window(timed, seconds)).where(~tk.too_late(grace_seconds=grace_seconds))
+            daily = kept.groupBy(*key, utc_date(F.greatest("stream_time", "timestamp")).alias("batch_date")).agg(
+                F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("long")).alias("total")).persist()
+            increments = daily.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            final = merge_add(increments, out_table, key, ["n", "total"], batch_id, part=utc_date("window_start").cast("string"))
+            later = Window.partitionBy(*key).orderBy(F.desc("batch_date")).rowsBetween(Window.unboundedPreceding, -1)
+            after = [F.coalesce(F.sum(c).over(later), F.lit(0)).alias(f"_{c}") for c in ("n", "total")]
+            revisions = daily.select(*key, "batch_date", *after).join(final, key).select(
+                "batch_date", *key, (F.col("n") - F.col("_n")).alias("n"), (F.col("total") - F.col("_total")).alias("total"))
+            write_changes(revisions.withColumn("avg_price", F.expr("total div n")), batch_id)
             write_times(maxima, batch_id)
-            append_new_records(fresh, tick_log, ids, ["partition", "offset_block"])
+            sinks.batch_overwriter(counted, by=blocks)(fresh.select(*blocks, "offset"), batch_id)
+            daily.unpersist()
         finally:
             fresh.unpersist()
 
-    return runner.start(stream, checkpoint, write, available_now=available_now, name="window_averages_by_stream_time")
+    return runner.start(reduce(DataFrame.unionByName, streams), checkpoint, write, available_now=available_now,
+                        name="window_averages_by_stream_time")
 
 
 def start_window_averages(spark: SparkSession, landing: str, out_table: str, checkpoint: str,
@@ -293,7 +291,6 @@ def start_location_table(spark: SparkSession, location_log: str, table: str, cha
     to a changelog and merged into the keyed table.  The state is bounded by
     the number of locations.
     """
-    from tributary.operators.upserts import merge_latest
     locs = parse_locations(_read_log(spark, location_log, max_files_per_trigger))
     agg = locs.groupBy("loc_id").agg(
         F.max_by(F.struct("loc_name", "timestamp"), F.struct("timestamp", "offset")).alias("_w"),
@@ -330,7 +327,6 @@ def start_latest_transactions(spark: SparkSession, card_log: str, table: str, ch
     Changed keys, deletions included (null value), go to the changelog; the
     keyed table is merged with tombstones for deleted keys.
     """
-    from tributary.operators.upserts import merge_latest
     records = _read_log(spark, card_log, max_files_per_trigger).where(F.col("key").isNotNull())
     latest = records.groupBy(F.col("key").cast("string").alias("account_id")).agg(
         F.max_by(F.struct("value", "timestamp", "partition", "offset"),

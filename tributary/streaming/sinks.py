@@ -19,18 +19,18 @@ def log_appender(table: str, partition: str = "partition", offset: str = "offset
     return append
 
 
-def batch_overwriter(table: str, transform=None):
+def batch_overwriter(table: str, transform=None, by: list[str] | None = None):
     """A batch function writing each batch to its own ``batch_id`` partition.
 
     A retried batch overwrites its own partition only, so the table holds each
-    batch's output exactly once.  Readers take the rows of all batches (a
+    batch's output exactly once.  ``by`` names columns that cut the table first.  Readers take the rows of all batches (a
     changelog) or the latest row per key.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
+         .partitionBy(*(by or []), "batch_id").parquet(table))
     return write
 
 
