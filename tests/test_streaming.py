@@ -1,7 +1,9 @@
 """Streaming jobs: stream equals batch, restarts neither lose nor double, late data, file selection."""
 
 import datetime as dt
+import glob
 import os
+import time
 
 import pandas as pd
 import pyarrow as pa
@@ -252,6 +254,50 @@ def test_periodic_snapshot_keeps_counting_across_triggers(spark, scratch):
     assert second == {"a": "3", "b": "1", "c": "1"}
 
 
+def _wait_for(condition, seconds=90):
+    end = time.time() + seconds
+    while not condition():
+        assert time.time() < end
+        time.sleep(0.5)
+
+
+def test_all_counts_appear_again_without_input(spark, scratch):
+    _text_files(f"{scratch}/log", [["a b a"]])
+    topic = f"{scratch}/topic"
+    query = jobs.start_word_count_snapshots(spark, f"{scratch}/log", f"{scratch}/snap", f"{scratch}/ckpt",
+                                            interval="1 second", topic=topic)
+    try:
+        _wait_for(lambda: len(glob.glob(f"{topic}/batch_id=*/*.parquet")) and len(query.recentProgress) > 3)
+    finally:
+        query.stop()
+    snapshots = spark.read.parquet(topic).groupBy("batch_id").agg(F.sort_array(F.collect_list(F.concat("word", "count"))).alias("all"))
+    found = [tuple(row["all"]) for row in snapshots.collect()]
+    assert len(found) >= 2 and set(found) == {("a2", "b1")}
+
+
+def test_silence_alerts_come_without_input_and_late_ticks_withdraw_them(spark, scratch):
+    started = int(time.time()) - TICK_BASE.replace(tzinfo=dt.timezone.utc).timestamp()
+    _tick_files(f"{scratch}/log", [("1", started - 100)])
+    alerts = f"{scratch}/alerts"
+    query = jobs.start_silence_alerts(spark, f"{scratch}/log", alerts, f"{scratch}/ckpt", quiet="30 seconds", interval="1 second")
+
+    def told():
+        if not glob.glob(f"{alerts}/batch_id=*/*.parquet"):
+            return []
+        return [(r.status, int((r.silent_from - TICK_BASE).total_seconds() - started)) for r in
+                spark.read.parquet(alerts).orderBy("batch_id", "silent_from").collect()]
+
+    try:
+        _wait_for(lambda: told() == [("silent", -100)])
+        _tick_files(f"{scratch}/log", [("1", started - 80)], first_offset=1)
+        _wait_for(lambda: len(told()) == 3)
+        _tick_files(f"{scratch}/log", [("1", started - 40)], first_offset=2)
+        _wait_for(lambda: len(told()) == 5)
+    finally:
+        query.stop()
+    assert told() == [("silent", -100), ("withdrawn", -100), ("silent", -80), ("over", -80), ("silent", -40)]
+
+
 def test_live_join_goes_on_after_restart(spark, scratch):
     _line_files(f"{scratch}/locs", "locations", [[(2, 0, "7,Oslo")]])
     _line_files(f"{scratch}/emps", "employees", [[(3, 0, "Bo,Kim,7")]])

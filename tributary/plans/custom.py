@@ -97,14 +97,16 @@ def _exactly_once_log(spark: SparkSession, base_dir: str, table: str, schema=Non
 
 
 def process_with_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Durable per-word counts kept in keyed state by a stateful processor; the latest
-    count emitted per word (counts over keyed, non-null lines, each line once)."""
+    """Durable per-word counts kept in keyed state by a stateful processor (keyed, non-null lines, each line once).
+
+    A timer emits a word's count a second after its last input; the result is the last of these per word.
+    """
     log = _exactly_once_log(spark, base_dir, "text_lines")
     out = scratch_path(spark, "word-counter")
-    runner.run_available(jobs.word_counter_stream(spark, log), out + "-ckpt", sinks.batch_overwriter(out),
-                         output_mode="update")
-    emitted = spark.read.parquet(out)
-    return emitted.groupBy("word").agg(F.max("count").alias("count"))
+    runner.finish_timers(runner.start(jobs.word_counter_stream(spark, log, settle_ms=1000), out + "-ckpt",
+                                      sinks.batch_overwriter(out), output_mode="update", processing_time="0 seconds"))
+    settled = spark.read.parquet(out).where(F.col("source") == "timer")
+    return settled.groupBy("word").agg(F.max("count").alias("count"))
 
 
 def live_table_join(spark: SparkSession, base_dir: str) -> DataFrame:

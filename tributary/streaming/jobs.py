@@ -8,8 +8,10 @@ table (no unbounded de-duplication state).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ from tributary.sources.topics import (RECORD_ID, append_new_records, read_topic_
                                       with_offset_block)
 from tributary.session import ship_package, use_rocksdb_state
 from tributary.streaming import runner, sinks
-from tributary.streaming.stateful import (IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE,
-                                          WORD_COUNTER_OUTPUT, WordCounter, counting_with_timer, running_count_step)
+from tributary.streaming.stateful import (RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE, SILENCE_OUTPUT, WORD_COUNTER_OUTPUT,
+                                          SilenceWatcher, WordCounter, running_count_step)
 
 
 def start_exactly_once_log(spark: SparkSession, landing: str, log_table: str, checkpoint: str,
@@ -172,45 +174,70 @@ def start_word_count_changelog(spark: SparkSession, log_table: str, token_topic:
 
 
 def start_word_count_snapshots(spark: SparkSession, log_table: str, out_folder: str, checkpoint: str,
-                               interval: str = "10 seconds", available_now: bool = False,
+                               interval: str = "10 seconds", available_now: bool = False, topic: str | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep a count per non-empty word and replace the full snapshot (decimal text) every interval."""
+    """Keep a count per non-empty word and publish all counts (decimal text) every interval, with or without new lines.
+
+    ``out_folder`` has the last snapshot; ``topic``, if given, keeps every one under its ``batch_id``.  A clock that adds
+    nothing to the counts runs beside the lines, so that there is something to process in each interval.
+    """
     lines = _read_log(spark, log_table, max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull())
-    counts = token_occurrences(lines, with_empty=False).groupBy(F.col("token").alias("word")).agg(
-        F.count(F.lit(1)).alias("n"))
+    words = token_occurrences(lines, with_empty=False).select(F.col("token").alias("word"))
+    if not available_now:
+        clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        words = words.unionByName(clock.select(F.lit(None).cast("string").alias("word")))
+    counts = words.where("word IS NOT NULL").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     snapshot = counts.select("word", F.col("n").cast("string").alias("count"))
-    return runner.start(snapshot, checkpoint, sinks.snapshot_writer(out_folder), output_mode="complete",
-                        available_now=available_now, processing_time=None if available_now else interval,
-                        name="word_count_snapshot")
+    replace, keep = sinks.snapshot_writer(out_folder), sinks.batch_overwriter(topic) if topic else None
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace(batch, batch_id)
+        if keep:
+            keep(batch.sparkSession.read.schema(batch.schema).parquet(out_folder), batch_id)
+
+    return runner.start(snapshot, checkpoint, publish, output_mode="complete", available_now=available_now,
+                        processing_time=None if available_now else interval, name="word_count_snapshot")
+
+
+def _counts_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = batch.column("word").value_counts()
+        yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
 
-def word_counter_stream(spark: SparkSession, log_table: str, snapshot_ms: int | None = None,
+def word_counter_stream(spark: SparkSession, log_table: str, settle_ms: int | None = None, repeat: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Durable per-word counts in keyed state, emitted on input (and on timers when given)."""
+    """Durable per-word counts in keyed state, emitted on input and by timers (see :class:`WordCounter`).
+
+    Words are counted where lines are read, so a frequent word reaches its state as a few rows.  With timers the stream
+    does not end by itself; :func:`runner.finish_timers` ends it.
+    """
     ship_package(spark)
     use_rocksdb_state(spark)
     lines = _read_log(spark, log_table, max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull())
-    occ = token_occurrences(lines, with_empty=False).select(F.col("token").alias("word"), F.lit(1).alias("n"))
+    occ = token_occurrences(lines, with_empty=False).select(F.col("token").alias("word")).mapInArrow(
+        _counts_of_batches, "word string, n long")
     return occ.groupBy("word").transformWithStateInPandas(
-        WordCounter(snapshot_ms), WORD_COUNTER_OUTPUT, "Update", "ProcessingTime" if snapshot_ms else "None")
+        WordCounter(settle_ms, repeat), WORD_COUNTER_OUTPUT, "Update", "None" if settle_ms is None else "ProcessingTime")
 
 
-def timed_word_count_stream(spark: SparkSession, log_table: str, interval_ms: int = 10_000,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-word counts in keyed state, emitted on input and re-emitted by a wall-clock
-    timer every ``interval_ms`` while a word sees no input.
+def start_silence_alerts(spark: SparkSession, tick_log: str, alerts: str, checkpoint: str, quiet: str = "1 hour",
+                         interval: str = "10 seconds") -> StreamingQuery:
+    """Alerts for symbols without a tick for longer than ``quiet``, also while no input arrives at all.
 
-    Run it with a processing-time trigger: pending timeouts keep scheduling
-    batches, so an availableNow run does not end by itself.
+    ``status`` is ``silent`` when the clock passes the limit, ``over`` when a later tick ends the silence, and
+    ``withdrawn`` when a late tick shows that the symbol was not silent then.
     """
     ship_package(spark)
-    lines = _read_log(spark, log_table, max_files_per_trigger).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull())
-    occ = token_occurrences(lines, with_empty=False).select(F.col("token").alias("word"), F.lit(1).alias("n"))
-    return occ.groupBy("word").applyInPandasWithState(
-        counting_with_timer(interval_ms), IDLE_COUNT_OUTPUT, IDLE_COUNT_STATE, "update", "ProcessingTimeTimeout")
+    use_rocksdb_state(spark)
+    ticks = _read_log(spark, tick_log).where(F.col("key").isNotNull()).select(
+        F.col("key").alias("symbol"), F.unix_millis("timestamp").alias("ms"))
+    watched = ticks.groupBy("symbol").transformWithStateInPandas(
+        SilenceWatcher(parse_duration(quiet) * 1000), SILENCE_OUTPUT, "Update", "ProcessingTime")
+    return runner.start(watched, checkpoint, sinks.batch_overwriter(alerts), output_mode="update", processing_time=interval,
+                        name="silence_alerts")
 
 
 def running_count_stream(spark: SparkSession, log_table: str,

@@ -41,3 +41,22 @@ def finish(query: StreamingQuery) -> None:
             raise query.exception()
     finally:
         query.stop()
+
+
+def finish_timers(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
+    """End a query with timers once it has taken all input and none of its timers is left to expire."""
+    seen, waiting = -1, 0
+    try:
+        while query.isActive:
+            for progress in query.recentProgress:
+                if progress["batchId"] > seen:
+                    seen = progress["batchId"]
+                    timers = progress["stateOperators"][0]["customMetrics"]
+                    waiting += timers["numRegisteredTimers"] - timers["numDeletedTimers"] - timers["numExpiredTimers"]
+                    if progress["numInputRows"] == 0 and waiting <= 0:
+                        return
+            query.awaitTermination(poll_seconds)
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        query.stop()

@@ -11,36 +11,80 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 
 class WordCounter(StatefulProcessor):
-    """A durable count per word, emitted when input arrives and, optionally, on
-    a wall-clock timer every ``snapshot_ms`` (which re-emits unchanged counts)."""
+    """A durable count per word.  It is emitted when input arrives and again by a wall-clock timer ``settle_ms`` after the
+    word's last input; with ``repeat`` the timer starts anew each time."""
 
-    def __init__(self, snapshot_ms: int | None = None):
-        self.snapshot_ms = snapshot_ms
+    def __init__(self, settle_ms: int | None = None, repeat: bool = False):
+        self.settle_ms, self.repeat = settle_ms, repeat
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.count = handle.getValueState("count", StructType([StructField("count", LongType())]))
 
-    def _current(self) -> int:
-        return int(self.count.get()[0]) if self.count.exists() else 0
+    def _restart_timer(self, now: int) -> None:
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(now + self.settle_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        added = sum(int(batch["n"].sum()) for batch in rows)
-        total = self._current() + added
+        total = sum(int(batch["n"].sum()) for batch in rows) + (int(self.count.get()[0]) if self.count.exists() else 0)
         self.count.update((total,))
-        if self.snapshot_ms and not list(self.handle.listTimers()):
-            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.snapshot_ms)
+        if self.settle_ms is not None:
+            self._restart_timer(timerValues.getCurrentProcessingTimeInMs())
         yield pd.DataFrame({"word": [key[0]], "count": [total], "source": ["input"]})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.snapshot_ms:
-            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.snapshot_ms)
-        yield pd.DataFrame({"word": [key[0]], "count": [self._current()], "source": ["timer"]})
+        if self.repeat:
+            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.settle_ms)
+        yield pd.DataFrame({"word": [key[0]], "count": [int(self.count.get()[0])], "source": ["timer"]})
 
     def close(self) -> None:
         pass
 
 
+class SilenceWatcher(StatefulProcessor):
+    """Tells when a symbol has had no tick for longer than ``quiet_ms`` by the clock, and takes it back if a late tick shows
+    otherwise.  The state is the time of the newest tick and whether its silence has been told."""
+
+    def __init__(self, quiet_ms: int):
+        self.quiet_ms = quiet_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.newest = handle.getValueState("newest", "ms long, told boolean")
+
+    def _alert(self, symbol: str, since: int, until: int | None, status: str) -> pd.DataFrame:
+        times = pd.to_datetime(pd.Series([since, until], dtype="Int64"), unit="ms")
+        return pd.DataFrame({"symbol": [symbol], "silent_from": times[:1], "silent_until": [times[1]], "status": [status]})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        before, told = self.newest.get() if self.newest.exists() else (None, False)
+        newest, following = before, None
+        for batch in rows:
+            newest = max([int(batch["ms"].max())] + ([] if newest is None else [newest]))
+            later = batch["ms"][batch["ms"] > before] if told else []
+            if len(later):
+                following = min([int(later.min())] + ([] if following is None else [following]))
+        if newest == before:
+            return
+        if told:
+            over = following - before > self.quiet_ms
+            yield self._alert(key[0], before, following if over else None, "over" if over else "withdrawn")
+        self.newest.update((newest, False))
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(newest + self.quiet_ms + 1)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        newest = self.newest.get()[0]
+        self.newest.update((newest, True))
+        yield self._alert(key[0], newest, None, "silent")
+
+    def close(self) -> None:
+        pass
+
+
+SILENCE_OUTPUT = "symbol string, silent_from timestamp, silent_until timestamp, status string"
 WORD_COUNTER_OUTPUT = "word string, count long, source string"
 
 
@@ -67,27 +111,3 @@ def running_count_step(key: tuple, batches: Iterator[pd.DataFrame], state: Group
     state.update((start + len(frame),))
     yield pd.DataFrame({"partition": frame["partition"].astype("int32"), "offset": frame["offset"].astype("int64"),
                         "pos": frame["pos"].astype("int32"), "token": frame["token"], "running_count": counts})
-
-
-IDLE_COUNT_OUTPUT = StructType([
-    StructField("word", StringType()),
-    StructField("count", LongType()),
-    StructField("source", StringType()),
-])
-IDLE_COUNT_STATE = StructType([StructField("count", LongType())])
-
-
-def counting_with_timer(interval_ms: int):
-    """A per-word counter that emits its count when input arrives and again every
-    ``interval_ms`` of processing time while the word is idle (a wall-clock timer)."""
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = int(state.get[0]) if state.exists else 0
-        if state.hasTimedOut:
-            source = "timer"
-        else:
-            current += sum(int(b["n"].sum()) for b in batches)
-            state.update((current,))
-            source = "input"
-        state.setTimeoutDuration(interval_ms)
-        yield pd.DataFrame({"word": [key[0]], "count": [current], "source": [source]})
-    return step
