@@ -6,6 +6,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from tributary.llm import packing
 from tributary.llm.components import first_ancestors
 from tributary.llm.packing import packed_pieces
 from tributary.llm.quotes import linked_conversations
@@ -14,13 +15,12 @@ from tributary.llm.urllists import captures_on_lists
 
 def test_packing_keeps_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
-    texts = [None, "", " ", "a  b \n c", "it's 'quoted' text\n\n and   more ", "naïve café 42 <|endoftext|>", "word " * 3000,
+    texts = [None, "", " ", "a  b \n c", "it's 'quoted' text\n\n and   more ", "naïve café 42 <|endoftext|>", "a<|endoftext|>b  <|endoftext|> c", "word " * 3000,
              "x" * 5000, *(f"document {i} " * (i + 1) for i in range(40))]
     docs = spark.createDataFrame([(i, t, f"s{i % 3}" if i % 5 else None, 0) for i, t in enumerate(texts)],
                                  "doc_id long, text string, source string, tokens int")
     pieces = packed_pieces(spark, docs, folder).toPandas().sort_values(["doc_id", "start"])
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = pieces[pieces.doc_id == i]
         ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
@@ -33,13 +33,29 @@ def test_packing_keeps_every_token_once(spark):
     assert packed_pieces(spark, docs.limit(0), folder).count() == 0
 
 
-def test_sources_keep_their_share_in_every_stretch(spark):
+def test_sources_keep_their_share_in_every_sequence(spark):
     rows = [(i, "some words here " * 20, "large" if i % 4 else "small") for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     pieces = packed_pieces(spark, docs, os.environ["TOKENIZER_DIR"]).toPandas()
     pieces["small"] = pieces.length.where(pieces.doc_id % 4 == 0, 0)
-    stretch = pieces.groupby(pieces.sequence_id % 2**32 // 8)[["small", "length"]].sum()
-    assert ((stretch.small / stretch.length - 0.25).abs() < 0.08).all()
+    sequences = pieces.groupby("sequence_id")[["small", "length"]].sum()
+    assert len(sequences) > 20
+    assert ((sequences.small / sequences.length - 0.25).abs() < 0.01)[sequences.length == 1024].all()
+
+
+def test_lots_keep_all_tokens_and_small_sources_send_useful_pieces(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SEQUENCES_PER_LOT", 4)
+    rows = [(i, "some words here " * 60, "large") for i in range(300)] + [(i, "few words", "small") for i in range(900, 960)]
+    rows += [(7, "the same id again", "large"), (7, "word " * 9000, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packed_pieces(spark, docs, os.environ["TOKENIZER_DIR"]).toPandas()
+    placed = pieces.sort_values(["sequence_id", "offset"])
+    assert (placed.offset == placed.groupby("sequence_id").length.cumsum() - placed.length).all()
+    assert (placed.groupby("sequence_id").length.sum() <= 1024).all() and placed.sequence_id.nunique() <= pieces.length.sum() / 1024 * 1.1
+    whole = pieces.groupby(["doc_id", "doc_tokens"]).length.sum().reset_index()
+    assert len(whole) == len(rows) and (whole.length == whole.doc_tokens).all()
+    small = pieces[pieces.doc_id >= 900].groupby("sequence_id").length.sum()
+    assert small.median() >= 32
 
 
 def test_quotes_link_replies(spark):

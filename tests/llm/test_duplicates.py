@@ -60,6 +60,12 @@ def test_exact_groups_keep_the_smallest_id(spark):
     assert kept.where("doc_id IS NULL").count() == 1
 
 
+def test_rows_of_one_id_go_only_with_their_own_text(spark):
+    rows = [(1, "a first text"), (2, "a first  text"), (2, "another text"), (2, "another text"), (3, "another text"), (4, None), (5, "")]
+    kept = drop_exact_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, "a first text"), (2, "another text"), (4, "")]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_near_copies_equal_brute_force(spark, width, percent):
     texts = made_up_texts()

@@ -1,6 +1,7 @@
 """Toxicity, secrets, benchmark passages and license notices, on texts made up for the tests."""
 
 import random
+import string
 
 import duckdb
 import pytest
@@ -89,6 +90,26 @@ def test_fixed_patterns(text, spans):
     assert [(kind, start, end) for start, kind, end in fixed_spans(text)] == spans
 
 
+def test_code_identifiers_are_seldom_called_random(spark, sf001):
+    names = """buildShippingAddressFromOrder MAX_CONCURRENT_DOWNLOADS_PER_HOST EmployeeDirectoryController parse_optional_timestamp
+        InventoryReservationService unsubscribeFromAllChannels default_partition_assignment_strategy createInvoiceLineItems
+        ScheduledReportGenerator PAYMENT_GATEWAY_TIMEOUT_SECONDS normalize_phone_number_prefix LocationHistoryRepository
+        validateCreditCardExpiryDate first_name_last_name_index RollingWindowAverageCalculator STATE_STORE_DIRECTORY_PREFIX
+        OrderConfirmationMailTemplate convert_currency_to_euro HealthCheckEndpointConfiguration flushPendingNotifications""".split()
+    rng = random.Random(11)  # keys made up for the test
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=k)) for k in (20, 24, 32, 40) * 25]
+    model = fit_random_strings(spark, spark.read.parquet(f"{sf001}/documents.parquet"))
+    assert sum(model.score(name) >= model.least for name in names) <= len(names) // 4
+    assert sum(model.score(key) >= model.least for key in keys) >= 0.97 * len(keys)
+
+
+def test_without_labelled_secrets_nothing_is_random(spark):
+    docs = spark.createDataFrame([(1, "only ordinary words here, and aZ3kQ9xW7vB2nM5tR8yU1pL4")], "doc_id long, text string")
+    model = fit_random_strings(spark, docs)
+    assert secret_spans(spark, docs, model).first().spans == []
+    assert secret_spans(spark, docs.limit(0), fit_random_strings(spark, docs.limit(0))).count() == 0
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     rng = random.Random(2)
     words = ["customer", "account", "service", "message", "window", "average", "stream", "location"]

@@ -110,17 +110,20 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "d
                           text_col: str = "text") -> DataFrame:
     """The documents without those whose text equals that of a document with a smaller id; all columns stay.
 
-    Texts compare as in :func:`exact_duplicates`.  Of rows that share an id, one stays.  Rows without an id stay.
+    Texts compare as in :func:`exact_duplicates`.  Of rows that are equal in id and text, one stays.  Rows without an id stay.
     """
     texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text")).where("id IS NOT NULL")
     members = duplicate_members(spark, texts)
     dropped = saved(spark, members.where("id <> keep_id").select(F.col("id").alias(id_col)).distinct(), "dropped")
     repeated = saved(spark, docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
                      .select(id_col), "repeated-ids")
-    left = docs.join(dropped, id_col, "left_anti")
-    once = left.join(repeated, id_col, "left_anti")
-    again = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return once.unionByName(again).select(*docs.columns)
+    once = docs.join(repeated.unionByName(dropped), id_col, "left_anti")
+    # Rows that share an id may differ in text, so only those go whose own text is that of an earlier document.
+    own = docs.join(repeated, id_col, "left_semi").withColumn("_text", normalised(F.col(text_col))).dropDuplicates([id_col, "_text"])
+    kept_texts = members.where("id <> keep_id").select(F.col("id").alias(id_col), "keep_id").distinct().join(
+        repeated, id_col, "left_semi").join(texts.select(F.col("id").alias("keep_id"), F.col("text").alias("_text")), "keep_id")
+    again = own.join(kept_texts, [id_col, "_text"], "left_anti")
+    return once.unionByName(again.drop("_text")).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
