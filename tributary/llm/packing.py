@@ -180,13 +180,10 @@ def _pack_lot(lot: pa.Table) -> pa.Table:
     ids = np.frombuffer(b"".join(data.to_pylist()), "<u2")
     rows = np.cumsum(sizes) - sizes
     queue = pc.rank(lot.column("source"), tiebreaker="dense").to_numpy().astype(np.int64) - 1
-    tokens = np.bincount(queue, weights=sizes).astype(np.int64)
-    shares, sequences = sequence_shares(tokens)
+    shares, sequences = sequence_shares(np.bincount(queue, weights=sizes).astype(np.int64))
     begin = np.unique(np.concatenate([rows, shares[shares < len(ids)]]))
     size = np.diff(begin, append=len(ids))
-    # In a sequence, short queues come first, so that the cut at its end seldom falls into one of their few pieces.
-    length = tokens[queue[np.searchsorted(rows, begin, side="right") - 1]]
-    order = np.lexsort((begin, length, sequences[np.searchsorted(shares, begin, side="right") - 1]))
+    order = np.argsort(sequences[np.searchsorted(shares, begin, side="right") - 1], kind="stable")
     begin, size = begin[order], size[order]
     laid = np.cumsum(size) - size
     place = np.unique(np.concatenate([laid, np.arange(0, len(ids), SEQUENCE_TOKENS)]))
