@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from tributary.operators import joins
 from tributary.operators import ticks as tk
+from tributary.operators.asof import prior_activity
 from tributary.operators.lines import employee_value, employees_at_locations, parse_employees, parse_locations
 from tributary.operators.staff import conform
 from tributary.schemas import TEXT_ENVELOPE
+from tributary.sources.files import is_drop_file
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -115,3 +117,18 @@ def test_deleted_location_matches_nobody(spark):
     lines = [(None, f"Ann,Lee{t},1", "employees", 0, t, _at(t)) for t in (1, 3, 4, 5, 6)]
     found = employees_at_locations(parse_employees(spark.createDataFrame(lines, TEXT_ENVELOPE)), locations).collect()
     assert sorted(r.value for r in found) == ["Lee3:Ann:Oslo", "Lee6:Ann:Lima"]
+
+
+def test_only_files_directly_in_the_folder_are_relayed(spark):
+    names = ["inbox/file-source-1", "inbox/inbox/file-source-1", "inbox/old-inbox/file-source-1", "other/inbox/file-source-1"]
+    rows = spark.createDataFrame([(name,) for name in names], "path string")
+    assert [r.path for r in rows.where(is_drop_file("path", "inbox/")).collect()] == names[:1]
+
+
+def test_very_large_amounts_before_an_offer_do_not_overflow(spark):
+    day = [dt.datetime(2025, 6, n) for n in (1, 2, 3, 4)]
+    facts = spark.createDataFrame([("a", day[1]), ("a", day[3])], "account string, timestamp timestamp")
+    events = spark.createDataFrame([("a", day[0], 2**62), ("a", day[2], 2**62), ("a", day[2], 2**62)],
+                                   "account string, timestamp timestamp, total long")
+    got = prior_activity(facts, events, "account", ["total"]).orderBy("timestamp").collect()
+    assert [r.prior_total for r in got] == [2**62, None]

@@ -47,6 +47,7 @@ CASES = {
     "conform_records": (staff.conform_records, staff.CONFORMED_STAFF_SQL),
     "avro_employee_roundtrip": (staff.avro_employee_roundtrip, staff.ACCEPTED_EMPLOYEES_SQL),
     "offer_acceptance_rates": (offers.offer_acceptance_rates, offers.ACCEPTANCE_BY_TENURE_SQL),
+    "offers_on_open_accounts": (offers.offers_on_open_accounts, offers.OFFERS_ON_OPEN_ACCOUNTS_SQL),
     "offset_gap_audit": (audit.offset_gap_audit, audit.OFFSET_GAPS_SQL),
     "fold_by_key": (custom.fold_by_key, ticks.MINUTE_WINDOW_RECOMPUTE_SQL),
     "map_values": (custom.map_values, custom.EMPLOYEES_REKEYED_BY_LOCATION_SQL),

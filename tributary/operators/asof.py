@@ -33,17 +33,18 @@ def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str
     (latest event time) over the key's events stamped strictly before the fact.
 
     Events with the fact's exact time are not before it.  Sums are 0 and
-    ``prior_last`` null when there are none.
+    ``prior_last`` null when there are none.  A sum beyond 64 bits is null.
     """
     fact_cols = facts.columns
-    zero = {m: F.lit(0).cast("long") for m in sums}
+    kinds = {m: "decimal(20,0)" if dict(events.dtypes)[m] == "bigint" else "long" for m in sums}
+    zero = {m: F.lit(0).cast(kinds[m]) for m in sums}
     f = facts.select(*[F.col(c) for c in fact_cols], F.col(key).alias("_k"), F.col(fact_ts).alias("_t"),
                      F.lit(0).alias("_tie"), F.lit(True).alias("_is_fact"),
                      *[v.alias(f"_m_{m}") for m, v in zero.items()], F.lit(None).cast("timestamp").alias("_ets"))
     e = events.select(*[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols],
                       F.col(key).alias("_k"), F.col(event_ts).alias("_t"), F.lit(1).alias("_tie"),
                       F.lit(False).alias("_is_fact"),
-                      *[F.col(m).cast("long").alias(f"_m_{m}") for m in sums], F.col(event_ts).alias("_ets"))
+                      *[F.col(m).cast(kinds[m]).alias(f"_m_{m}") for m in sums], F.col(event_ts).alias("_ets"))
     # Both the in-bucket window and the bucket totals read these rows.  When
     # the events come from a de-duplicating aggregate, both branches share its
     # shuffle (Spark reuses the identical exchange), so the events are read and
@@ -65,6 +66,23 @@ def prior_activity(facts: DataFrame, events: DataFrame, key: str, sums: list[str
     carry = carried.select("_k", "_b", *[F.coalesce(f"_s_{m}", F.lit(0)).alias(f"_c_{m}") for m in sums],
                            F.col("_s_last").alias("_c_last"))
     joined = within.join(carry, ["_k", "_b"], "inner")
-    return joined.select(*fact_cols, *[(F.col(f"_w_{m}") + F.col(f"_c_{m}")).cast("long").alias(f"prior_{m}")
+    return joined.select(*fact_cols, *[(F.col(f"_w_{m}") + F.col(f"_c_{m}")).try_cast("long").alias(f"prior_{m}")
                                        for m in sums],
                          F.greatest("_w_last", "_c_last").alias("prior_last"))
+
+
+def latest_version(facts: DataFrame, versions: DataFrame, key: str, version: str, fact_ts: str = "timestamp",
+                   bucket_seconds: int = 60) -> DataFrame:
+    """Add to each fact the newest ``version`` of its key at or before its time, null where there is none.
+
+    ``version`` is a struct whose fields order the versions, the first being ``timestamp``.  It should name a record rather
+    than hold its payload.  The newest version is carried over time buckets, so neither a frequent key's history nor its
+    facts end up in one task, and the versions may be too many to broadcast.
+    """
+    as_facts = facts.select(F.col(key).alias("_k"), F.col(fact_ts).alias("_t"), F.struct(*facts.columns).alias("_fact"))
+    as_versions = versions.select(F.col(key).alias("_k"), F.col(version)["timestamp"].alias("_t"), F.col(version).alias("_v"))
+    rows = as_facts.unionByName(as_versions, allowMissingColumns=True).withColumn("_b", floor_time("_t", bucket_seconds))
+    carried = carried_totals(rows.groupBy("_k", "_b").agg(F.max("_v").alias("_before")), "_k", "_b", {"_before": F.max})
+    inside = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_within", F.max("_v").over(inside)).where("_fact IS NOT NULL").join(carried, ["_k", "_b"])
+    return found.select("_fact.*", F.coalesce("_within", "_before").alias(version))

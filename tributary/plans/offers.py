@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import ml
-from tributary.operators.asof import prior_activity
+from tributary.operators.asof import latest_version, prior_activity
 from tributary.operators.transactions import INSTALMENT_THRESHOLD
 from tributary.plans.cards import valid_card_amounts
 from tributary.session import ensure_rdd_checkpoint_dir, scratch_path
@@ -46,6 +46,21 @@ def offer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_prior.withColumnsRenamed({"prior_last": "last_txn_time"})
 
 
+def offers_on_open_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each offer with its account's card record as it stood when the offer was made; a null value closes the account.
+
+    Offers are matched to record ids first, and payloads are fetched only for the ids found.
+    """
+    cards = read_table(spark, base_dir, "card_txns").where(F.col("key").isNotNull())
+    record = F.struct("timestamp", "partition", "offset", "topic", F.col("value").isNull().alias("closed"))
+    made = offers(spark, base_dir).select("offer_id", "account_id", "offered_at", F.col("account_id").cast("binary").alias("key"))
+    current = latest_version(made, cards.select("key", record.alias("record")), "key", "record", fact_ts="offered_at")
+    found = current.where("NOT record.closed").select("offer_id", "account_id", "record.topic", "record.partition", "record.offset")
+    # A re-delivered record is found more than once.
+    return found.join(cards, ["topic", "partition", "offset"]).dropDuplicates(["offer_id"]).select(
+        "offer_id", "account_id", "value", "timestamp", "partition", "offset")
+
+
 def offers_with_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return offer_features(spark, base_dir).select(
         "offer_id", "prior_txns", "prior_candidates", "prior_total", "last_txn_time")
@@ -85,3 +100,11 @@ SELECT tenure_months, count(*) AS offers, count(accepted) AS answered,
             THEN CAST(count(*) FILTER (WHERE accepted = 1) AS DOUBLE) / count(accepted) END AS rate
 FROM offer_outcomes GROUP BY 1
 """
+
+OFFERS_ON_OPEN_ACCOUNTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM card_txns WHERE key IS NOT NULL),
+f AS (SELECT o.offer_id, o.account_id, c.value, c."timestamp", c."partition", c."offset",
+             row_number() OVER (PARTITION BY o.offer_id ORDER BY c."timestamp" DESC, c."partition" DESC, c."offset" DESC, c.topic DESC) AS r
+      FROM offer_outcomes o JOIN c ON c.key = encode(o.account_id) AND c."timestamp" <= o.offered_at)
+SELECT offer_id, account_id, value, "timestamp", "partition", "offset" FROM f WHERE r = 1 AND value IS NOT NULL
+"""

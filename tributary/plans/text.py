@@ -61,8 +61,8 @@ def source_keywords(spark: SparkSession, base_dir: str, n: int = 20) -> DataFram
     every = counts.agg(F.count_distinct("source")).scalar()
     scored = counts.join(spread, "word").withColumn("_every", every).where("sources < _every").withColumn(
         "score", F.col("count") * F.log(F.col("_every") / F.col("sources")))
-    # Rounded, so that equal scores reached by different factors tie.
-    best = Window.partitionBy("source").orderBy(F.round("score", 9).desc(), "word")
+    # Logarithms are rounded, so that scores tie which differ by a billionth or less, as equal ones by other factors may.
+    best = Window.partitionBy("source").orderBy(F.round(F.log("score"), 9).desc(), "word")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "source", "rank", "word", "count", "sources", "score")
 

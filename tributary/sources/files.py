@@ -88,7 +88,7 @@ def is_drop_file(path: str | F.Column, folder: str) -> F.Column:
     p = F.col(path) if isinstance(path, str) else path
     folder = folder.rstrip("/")
     name = file_name(p)
-    directly_inside = p.startswith(folder + "/") & ~F.substring_index(p, folder + "/", -1).contains("/")
+    directly_inside = p.startswith(folder + "/") & ~F.substring(p, len(folder) + 2, 2**31 - 1).contains("/")
     return directly_inside & name.startswith(SOURCE_PREFIX) & ~name.endswith(DONE_SUFFIX)
 
 
