@@ -203,9 +203,7 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
     sets = saved(spark, _rarest_first(spark, docs, width, percent), "shingle-sets")
     classes = saved(spark, sets.where("size > 0").groupBy("same").agg(F.min("id").alias("a"), F.count("*").alias("copies")), "equal-sets")
     copies = classes.where("copies > 1").select("same", "a")
-    alone = sets.join(copies, "same", "left_anti").where("size > 0")
-    leading = sets.join(copies.withColumnRenamed("a", "id"), ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
-    single = alone.unionByName(leading)
+    single = sets.join(classes.select(F.col("a").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
     entries = single.select("id", "size", F.posexplode("first").alias("place", "shingle"))
     shared = saved(spark, entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
     lists = saved(spark, entries.join(shared, "shingle"), "inverted-lists")
