@@ -102,3 +102,18 @@ def test_reject_summary_card_row(spark, setup):
     row = [r for r in audit.reject_summary(spark, base).collect() if r.topic == "card-transactions"][0]
     valid = sum(1 for r in recs if r["parsed"])
     assert (row.records, row.valid, row.rejected) == (len(recs), valid, len(recs) - valid)
+
+
+def test_unusual_transactions_equal_a_plain_count_of_each_history(spark, odd):
+    week = dt.timedelta(days=7)
+    records = [r for r in cards.valid_card_amounts(spark, odd, "topic").collect() if r.account is not None]
+    by_account = defaultdict(list)
+    for r in records:
+        by_account[r.account].append(r)
+    want = set()
+    for r in records:
+        history = [h.amount for h in by_account[r.account] if r.timestamp - week <= h.timestamp < r.timestamp]
+        if len(history) >= 10 and r.amount * len(history) > 5 * sum(history):
+            want.add((r.topic, r.partition, r.offset, r.account, r.timestamp, r.amount, len(history), sum(history)))
+    got = [(*r[:7], int(r.prior_total)) for r in cards.unusual_transactions(spark, odd).collect()]
+    assert want and len(got) == len(want) and set(got) == want

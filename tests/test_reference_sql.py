@@ -1,6 +1,7 @@
 """Each query with an exact answer equals its reference SQL run by DuckDB."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import diff, duck_connection
 from tributary.plans import audit, cards, custom, employees, files, offers, staff, text, ticks
@@ -35,6 +36,8 @@ CASES = {
     "employee_locations": (employees.employee_locations, employees.EMPLOYEES_WITH_LOCATION_AS_OF_SQL),
     "unmatched_employee_lines": (employees.unmatched_employee_lines, employees.EMPLOYEES_WITHOUT_LOCATION_SQL),
     "location_changelog": (employees.location_changelog, employees.LOCATION_RENAMES_SQL),
+    "employee_stays": (employees.employee_stays, employees.STAYS_SQL),
+    "location_daily_peaks": (employees.location_daily_peaks, employees.DAILY_PEAKS_SQL),
     "location_headcount": (employees.location_headcount, employees.HEADCOUNT_PER_LOCATION_SQL),
     "word_count_changelog": (text.word_count_changelog, text.TOKEN_COUNTS_SQL),
     "word_count_snapshot": (text.word_count_snapshot, text.WORD_COUNTS_AS_TEXT_SQL),
@@ -53,6 +56,12 @@ CASES = {
     "map_values": (custom.map_values, custom.EMPLOYEES_REKEYED_BY_LOCATION_SQL),
 }
 
+def _rounded_pairs(spark, base_dir):
+    return text.word_collocations(spark, base_dir).withColumn("score", F.round("score", 5))
+
+
+CASES["word_collocations"] = (_rounded_pairs, text.WORD_PAIRS_SQL)
+
 STREAMED = {
     "process_with_state": (custom.process_with_state, text.WORD_COUNTS_SQL),
     "window_average_changelog_stream": (ticks.window_average_changelog_stream, ticks.WINDOW_REVISIONS_BY_DAY_SQL),

@@ -98,3 +98,26 @@ def carried_totals(per_bucket: DataFrame, key: str, bucket: str, totals: dict[st
         return F.greatest(far, close) if total is F.max else F.coalesce(far + close, far, close)
 
     return near.join(before, [key, "_span"]).select(key, bucket, *[combined(c, total).alias(c) for c, total in totals.items()])
+
+
+def in_order(rows: DataFrame, key: str, order: list[str], values: list[str], out: str, latest_first: bool = False,
+             span_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: a row's ``place`` among its key's rows (from 1), their number ``of``, and the ``values`` one place ``before``.
+
+    ``order`` starts with a timestamp and leaves no ties; ``before`` is null for the first row.  With ``latest_first`` rows
+    are taken from the last to the first.  Keys must not be null.  Rows are put in order within time spans, and only one row
+    per span is carried on, so a frequent key is spread over tasks.
+    """
+    ordered, newest_of = (F.desc, F.min_by) if latest_first else (F.asc, F.max_by)
+    spans = rows.withColumn("_span", floor_time(order[0], span_seconds))
+    per_span = spans.groupBy(key, "_span").agg(
+        F.count(F.lit(1)).alias("_n"), newest_of(F.struct(*values), F.struct(*order)).alias("_last"))
+    across = Window.partitionBy(key).orderBy(ordered("_span"))
+    carried = per_span.select(
+        key, "_span", F.lag("_last").over(across).alias("_far"), F.sum("_n").over(Window.partitionBy(key)).alias("_of"),
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy(key, "_span").orderBy(*[ordered(c) for c in order])
+    placed = spans.withColumns({"_near": F.lag(F.struct(*values)).over(inside), "_row": F.row_number().over(inside)})
+    return placed.join(carried, [key, "_span"]).withColumn(out, F.struct(
+        (F.col("_earlier") + F.col("_row")).alias("place"), F.col("_of").alias("of"),
+        F.coalesce("_near", "_far").alias("before"))).drop("_span", "_near", "_row", "_far", "_of", "_earlier")

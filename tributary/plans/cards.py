@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.time import floor_time
+from tributary.functions.time import MICROS_PER_SECOND, floor_time, parse_duration
 from tributary.operators import transactions as tx
-from tributary.operators.scans import running_max_before
+from tributary.operators.scans import carried_totals, running_max_before
 from tributary.operators.sessions import sessions
 from tributary.operators.words import running_counts
 from tributary.sources.topics import distinct_records, read_table
@@ -237,6 +237,29 @@ def approx_heavy_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return hh.select(F.col("account").alias("account_id"), F.col("cnt").alias("records"))
 
 
+def unusual_transactions(spark: SparkSession, base_dir: str, span: str = "7 days", factor: int = 5, min_records: int = 10) -> DataFrame:
+    """Records whose amount is more than ``factor`` times the average of their account in the ``span`` before.
+
+    Running totals up to a record's time, less those up to the start of its span, give its history.  They are carried per
+    account and instant, so neither pairs of records nor whole accounts are put together.
+    """
+    seconds = parse_duration(span)
+    valid = valid_card_amounts(spark, base_dir, "topic").where("account IS NOT NULL")
+    moved = F.timestamp_micros(F.unix_micros("timestamp") - seconds * MICROS_PER_SECOND)
+    amount, nothing = F.col("amount").cast("decimal(28,0)"), F.lit(0).cast("decimal(28,0)")
+    points = valid.select("account", F.stack(F.lit(2), "timestamp", F.lit(1), amount, moved, F.lit(0), nothing).alias("at", "n", "total"))
+    instants = points.groupBy("account", "at").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    earlier = carried_totals(instants, "account", "at", {"n": F.sum, "total": F.sum}, span_seconds=3600).na.fill(0)
+    at_end = earlier.select("account", F.col("at").alias("timestamp"), F.col("n").alias("_n"), F.col("total").alias("_total"))
+    at_start = earlier.select("account", F.col("at").alias("_start"), F.col("n").alias("_n0"), F.col("total").alias("_total0"))
+    judged = valid.withColumn("_start", moved).join(at_end, ["account", "timestamp"]).join(at_start, ["account", "_start"])
+    return judged.withColumns({"prior_n": F.col("_n") - F.col("_n0"),
+                               "prior_total": (F.col("_total") - F.col("_total0")).cast("decimal(38,0)")}).where(
+        (F.col("prior_n") >= min_records)
+        & (F.col("amount").cast("decimal(19,0)") * F.col("prior_n").cast("decimal(12,0)") > F.col("prior_total") * factor)).select(
+        "topic", "partition", "offset", F.col("account").alias("account_id"), "timestamp", "amount", "prior_n", "prior_total")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # queries whose result plain SQL states exactly.
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.time import utc_date
 from tributary.operators import joins
 from tributary.operators.lines import (LOCATION_ORDER, employee_value, employees_at_locations, location_versions, parse_employees,
                                        parse_locations)
+from tributary.operators.scans import carried_totals, in_order
 from tributary.operators.tables import latest_by_key
 from tributary.sources.topics import distinct_records, read_table
 
@@ -98,6 +100,46 @@ def location_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.groupBy("loc_id", "loc_name").agg(F.count(F.lit(1)).alias("headcount"))
 
 
+
+def _arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid employee lines with their record id, one row per record; an employee is a first and a last name."""
+    lines = parse_employees(read_table(spark, base_dir, EMPLOYEE_TABLE)).where("is_valid")
+    return distinct_records(lines.select("topic", "partition", "offset", "timestamp", "loc_id",
+                                         F.struct("first_name", "last_name").alias("employee")))
+
+
+def employee_stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who was at which location, from when until when: a stay is a run of an employee's lines with one location."""
+    order = ["timestamp", "partition", "offset", "topic"]
+    lines = in_order(_arrivals(spark, base_dir), "employee", order, ["loc_id"], "line")
+    moves = lines.where("line.before IS NULL OR line.before.loc_id <> loc_id").withColumn("place", F.col("line.place"))
+    stays = in_order(moves, "employee", order, ["timestamp", "place"], "next", latest_first=True)
+    end = F.coalesce("next.before.place", F.col("line.of") + 1)
+    return stays.select("topic", "partition", "offset", "employee.first_name", "employee.last_name", "loc_id",
+                        F.col("timestamp").alias("arrived_at"), F.col("next.before.timestamp").alias("left_at"),
+                        (end - F.col("place")).alias("lines"))
+
+
+def location_daily_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most employees present at once, per location and UTC day, and since when.
+
+    Arrivals and departures are summed per instant, and the headcount is carried from one instant to the next.  Each day
+    starts with an instant at midnight that changes nothing, so days without a move have a headcount too.
+    """
+    lines = _arrivals(spark, base_dir)
+    last_day = lines.agg(utc_date(F.max("timestamp"))).scalar()
+    days = lines.groupBy("loc_id").agg(utc_date(F.min("timestamp")).alias("first")).withColumn("last", last_day).select(
+        "loc_id", F.explode(F.sequence("first", "last")).alias("day"))
+    midnights = days.select("loc_id", F.timestamp_seconds(F.unix_date("day").cast("long") * 86400).alias("at"), F.lit(0).alias("change"))
+    moves = employee_stays(spark, base_dir).select(
+        "loc_id", F.stack(F.lit(2), "arrived_at", F.lit(1), "left_at", F.lit(-1)).alias("at", "change")).where("at IS NOT NULL")
+    changes = moves.unionByName(midnights).groupBy("loc_id", "at").agg(F.sum("change").alias("change"))
+    before = carried_totals(changes, "loc_id", "at", {"change": F.sum}, span_seconds=3600).withColumnRenamed("change", "before")
+    present = changes.join(before, ["loc_id", "at"]).withColumn("peak", F.coalesce("before", F.lit(0)) + F.col("change"))
+    return present.where("peak > 0").groupBy("loc_id", utc_date("at").alias("day")).agg(
+        F.max("peak").alias("peak"), F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_from"))
+
+
 # Reference SQL (DuckDB dialect) for the employee and location queries.
 
 _PARSED_LINES = """
@@ -169,3 +211,29 @@ fin AS (SELECT loc_id, loc_name FROM (
           FROM loc WHERE is_valid) WHERE rn = 1)
 SELECT c.loc_id, f.loc_name, count(*) AS headcount FROM cur c JOIN fin f ON c.loc_id = f.loc_id GROUP BY 1, 2
 """
+
+_STAYS = """
+WITH e AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", string_split(regexp_replace(value, ',+$', ''), ',') AS f
+           FROM employee_lines WHERE value IS NOT NULL),
+a AS (SELECT topic, "partition", "offset", "timestamp", f[1] AS first_name, f[2] AS last_name, f[3] AS loc_id FROM e WHERE len(f) = 3),
+m AS (SELECT *, loc_id IS DISTINCT FROM lag(loc_id) OVER w AS moved FROM a
+      WINDOW w AS (PARTITION BY first_name, last_name ORDER BY "timestamp", "partition", "offset", topic)),
+r AS (SELECT *, sum(moved::INT) OVER (PARTITION BY first_name, last_name ORDER BY "timestamp", "partition", "offset", topic) AS run FROM m),
+n AS (SELECT first_name, last_name, run, count(*) AS lines FROM r GROUP BY ALL),
+s AS (SELECT topic, "partition", "offset", first_name, last_name, loc_id, "timestamp" AS arrived_at,
+             lead("timestamp") OVER (PARTITION BY first_name, last_name ORDER BY run) AS left_at, lines
+      FROM r JOIN n USING (first_name, last_name, run) WHERE moved)
+"""
+
+STAYS_SQL = _STAYS + "SELECT * FROM s"
+
+# The headcount can only reach its peak at midnight or when somebody arrives.
+DAILY_PEAKS_SQL = _STAYS + """
+, d AS (SELECT loc_id, unnest(generate_series(date_trunc('day', min("timestamp")), (SELECT max("timestamp") FROM a), INTERVAL 1 DAY)) AS instant
+        FROM a GROUP BY 1),
+i AS (SELECT loc_id, instant FROM d UNION SELECT loc_id, arrived_at FROM s),
+h AS (SELECT i.loc_id, i.instant, count(*) AS headcount FROM i JOIN s ON s.loc_id = i.loc_id AND s.arrived_at <= i.instant
+      AND (s.left_at IS NULL OR i.instant < s.left_at) GROUP BY ALL),
+p AS (SELECT *, row_number() OVER (PARTITION BY loc_id, date_trunc('day', instant) ORDER BY headcount DESC, instant) AS r FROM h)
+SELECT loc_id, CAST(instant AS DATE) AS day, headcount AS peak, instant AS peak_from FROM p WHERE r = 1
+"""

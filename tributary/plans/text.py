@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.codec import json_string_literal, json_string_value
@@ -67,6 +67,29 @@ def source_keywords(spark: SparkSession, base_dir: str, n: int = 20) -> DataFram
         "source", "rank", "word", "count", "sources", "score")
 
 
+def word_collocations(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` pairs of successive words that stand together far more often than chance explains, by log-likelihood ratio."""
+    line = text_records(spark, base_dir).select(words("value").alias("w")).where(F.size("w") > 1)
+    pairs = line.select(F.inline(F.arrays_zip(F.expr("slice(w, 1, size(w) - 1)").alias("first_word"),
+                                              F.expr("slice(w, 2, size(w) - 1)").alias("second_word"))))
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("_f"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("_s"))
+    every = counts.agg(F.sum("count").cast("double")).scalar()
+    known = counts.join(firsts, "first_word").join(seconds, "second_word").withColumn("_n", every)
+
+    def part(cell: Column, first_total: Column, second_total: Column) -> Column:
+        return F.when(cell > 0, cell * F.log(cell * F.col("_n") / first_total / second_total)).otherwise(0.0)
+
+    both, first, second, total = (F.col(c).cast("double") for c in ("count", "_f", "_s", "_n"))
+    score = 2 * (part(both, first, second) + part(first - both, first, total - second)
+                 + part(second - both, total - first, second) + part(total - first - second + both, total - first, total - second))
+    scored = known.where(both * total > first * second).withColumn("score", score)
+    best = [F.round(F.log("score"), 9).desc(), F.asc("first_word"), F.asc("second_word")]
+    rank = F.row_number().over(Window.orderBy(*best)).cast("int")
+    return scored.orderBy(*best).limit(n).select(rank.alias("rank"), "first_word", "second_word", "count", "score")
+
+
 def payload_convert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines carried as JSON string literals, and parsed back."""
     lines = text_records(spark, base_dir)
@@ -152,3 +175,17 @@ k AS (SELECT *, count * ln(every / sources) AS score FROM s WHERE sources < ever
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank FROM k)
 SELECT source, rank, word, count, sources, score FROM r WHERE rank <= 20
 """
+
+WORD_PAIRS_SQL = _LINES + """
+, t AS (SELECT regexp_extract_all(value, '[A-Za-z0-9_]+') AS w FROM l),
+p AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM t WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, count(*) AS count FROM p GROUP BY ALL),
+k AS (SELECT *, count::DOUBLE AS a, sum(count) OVER (PARTITION BY first_word)::DOUBLE AS f,
+             sum(count) OVER (PARTITION BY second_word)::DOUBLE AS s, (SELECT sum(count) FROM c)::DOUBLE AS n FROM c),
+g AS (SELECT *, 2 * (a * ln(a * n / f / s) + CASE WHEN f > a THEN (f - a) * ln((f - a) * n / f / (n - s)) ELSE 0 END
+                     + CASE WHEN s > a THEN (s - a) * ln((s - a) * n / (n - f) / s) ELSE 0 END
+                     + CASE WHEN n - f - s + a > 0 THEN (n - f - s + a) * ln((n - f - s + a) * n / (n - f) / (n - s)) ELSE 0 END) AS score
+      FROM k WHERE a * n > f * s)
+SELECT CAST(row_number() OVER (ORDER BY round(ln(score), 9) DESC, first_word, second_word) AS INTEGER) AS rank,
+       first_word, second_word, count, round(score, 5) AS score FROM g ORDER BY rank LIMIT 100
+"""
