@@ -54,3 +54,24 @@ def test_fold_leaves_out_null_keys(spark):
     df = spark.createDataFrame([(1, 2), (1, 3), (None, 4), (None, 5)], "k long, v long")
     out = custom.fold_by_key(df, ["k"], ["v"], "k long, value long", reducer=lambda a, b: a + b, value="v")
     assert [tuple(r) for r in out.collect()] == [(1, 5)]
+
+
+def _add_to_runs(runs, record):
+    return _join_runs(runs, [(record["place"], 1)])
+
+
+def _join_runs(earlier, later):
+    """Runs of equal places; the last earlier one and the first later one may be the same run."""
+    if earlier and later and earlier[-1][0] == later[0][0]:
+        return [*earlier[:-1], (later[0][0], earlier[-1][1] + later[0][1]), *later[1:]]
+    return earlier + later
+
+
+def test_merged_folds_of_a_frequent_key_equal_one_fold(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 10 = 0, 'rare', 'hot') AS who", "timestamp_seconds(id * 60) AS timestamp",
+                                        "CAST(floor(id / 700) % 3 AS STRING) AS place")
+    folds = [custom.fold_by_key(rows, ["who"], ["timestamp"], "who string, runs string", initializer=list, aggregator=_add_to_runs,
+                                finish=lambda runs: {"runs": str(runs)}, merge=merge) for merge in (None, _join_runs)]
+    one, merged = [sorted(tuple(r) for r in fold.collect()) for fold in folds]
+    assert one == merged and len(one) == 2
+    assert one[0][1] == "[('0', 630), ('1', 630), ('2', 630), ('0', 630), ('1', 180)]"

@@ -63,6 +63,7 @@ def _rounded_pairs(spark, base_dir):
 CASES["word_collocations"] = (_rounded_pairs, text.WORD_PAIRS_SQL)
 
 STREAMED = {
+    "staff_change_log": (staff.staff_change_log, staff.FIELD_CHANGES_SQL),
     "process_with_state": (custom.process_with_state, text.WORD_COUNTS_SQL),
     "window_average_changelog_stream": (ticks.window_average_changelog_stream, ticks.WINDOW_REVISIONS_BY_DAY_SQL),
     "live_table_join": (custom.live_table_join, employees.EMPLOYEES_WITH_LOCATION_AS_OF_SQL),

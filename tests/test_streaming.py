@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from collections import Counter
 
+from tests.compare import diff, duck_connection
 from tributary.operators.transactions import instalment_candidates
 from tributary.operators.upserts import read_keyed_table
+from tributary.plans import staff
 from tributary.sources.topics import distinct_records
 from tributary.streaming import jobs, runner, sinks
 
@@ -419,3 +421,21 @@ def test_word_counter_state_survives_restart(spark, scratch):
                          output_mode="update")
     rows = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
     assert rows == [(0, "a", 2), (0, "b", 1), (1, "a", 3), (1, "c", 1)]
+
+
+def test_staff_changes_resume_and_correct_updates_that_arrive_out_of_order(spark, odd, scratch):
+    table = pq.read_table(f"{odd}/staff_records.parquet").sort_by([("firstName", "ascending"), ("updated_at", "descending")])
+    third = table.num_rows // 3
+    landing, topic = f"{scratch}/landing", f"{scratch}/topic"
+    for pieces in ([table.slice(0, third), table.slice(third - 20, third)], [table.slice(2 * third - 20)]):
+        _write_landing_files(landing, table, pieces)
+        for query in jobs.start_staff_publication(spark, landing, topic, f"{scratch}/rejected", f"{scratch}/publication",
+                                                  available_now=True, max_files_per_trigger=1):
+            _finish(query)
+        _finish(jobs.start_staff_changes(spark, topic, f"{scratch}/updates", f"{scratch}/changes", f"{scratch}/reader",
+                                         available_now=True, max_files_per_trigger=1))
+    changes = spark.read.parquet(f"{scratch}/changes")
+    assert changes.select("batch_id").distinct().count() >= 3
+    assert diff(staff.current_changes(changes), duck_connection(odd), staff.FIELD_CHANGES_SQL) is None
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert rejected.count() > 0 and rejected.where("reject_reason IS NULL").count() == 0

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.operators.staff import EMPLOYEE_COLUMNS, accepted, conform, latest_per_key
+from tributary.operators.staff import EMPLOYEE_COLUMNS, EMPLOYEE_FIELDS, accepted, conform, latest_per_key
 from tributary.session import scratch_path
 from tributary.sources.avro import EMPLOYEE_RECORD_SCHEMA, read_avro, write_avro
-from tributary.sources.topics import read_table
+from tributary.sources.topics import read_table, table_path
+from tributary.streaming import jobs, runner
 
 STAFF_TABLE = "staff_records"
 
@@ -39,6 +41,23 @@ def avro_employee_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_avro(spark, path, EMPLOYEE_RECORD_SCHEMA).select(*EMPLOYEE_COLUMNS)
 
 
+def current_changes(changelog: DataFrame) -> DataFrame:
+    """The last row that the change log has of each update."""
+    return changelog.groupBy("key", "updated_at").agg(F.max_by(F.struct("changed"), "batch_id").alias("_w")).select(
+        "key", "updated_at", "_w.changed")
+
+
+def staff_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields each update of an employee changed: staff records published as an Avro stream, and read as one."""
+    path = scratch_path(spark, "staff-changes")
+    for query in jobs.start_staff_publication(spark, table_path(base_dir, STAFF_TABLE), f"{path}/topic", f"{path}/rejected",
+                                              f"{path}/publication", available_now=True):
+        runner.finish(query)
+    runner.finish(jobs.start_staff_changes(spark, f"{path}/topic", f"{path}/updates", f"{path}/changes", f"{path}/reader",
+                                           available_now=True))
+    return current_changes(spark.read.parquet(f"{path}/changes"))
+
+
 # Reference SQL (DuckDB dialect) for staff conformance.
 
 _CONFORMED = """
@@ -70,3 +89,14 @@ SELECT key, firstName, nickName, lastName, age, emails, phoneNumber, status, upd
 ACCEPTED_EMPLOYEES_SQL = _CONFORMED + """
 SELECT key, firstName, nickName, lastName, age, emails, phoneNumber, status FROM c WHERE reject_reason IS NULL
 """
+
+_CHANGED = ", ".join(f"CASE WHEN count(DISTINCT {{'v': a.{c}}}) > 1 THEN '{c}' END" for c in EMPLOYEE_FIELDS)
+
+FIELD_CHANGES_SQL = _CONFORMED + f"""
+, a AS (SELECT * FROM c WHERE reject_reason IS NULL),
+u AS (SELECT key, updated_at, lag(updated_at) OVER (PARTITION BY key ORDER BY updated_at) AS before
+      FROM (SELECT DISTINCT key, updated_at FROM a)),
+f AS (SELECT u.key, u.updated_at, u.before, [{_CHANGED}] AS names
+      FROM u JOIN a ON a.key = u.key AND (a.updated_at = u.updated_at OR a.updated_at = u.before) GROUP BY ALL)
+SELECT key, updated_at, CASE WHEN before IS NOT NULL THEN list_filter(names, lambda x: x IS NOT NULL) END AS changed FROM f
+"""

@@ -46,5 +46,8 @@ EMPLOYEE_RECORD = StructType([
     StructField("status", StringType()),
 ])
 
+# The same with the time of the update.
+EMPLOYEE_UPDATE = StructType([EMPLOYEE_RECORD["key"], StructField("updated_at", TimestampType()), *EMPLOYEE_RECORD.fields[1:]])
+
 # Allowed employee status symbols, in the order the record schema declares them.
 EMPLOYEE_STATUSES = ["RETIRED", "SALARY", "HOURLY", "PART_TIME"]

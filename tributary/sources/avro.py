@@ -12,6 +12,10 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tributary.streaming import runner
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -45,6 +49,10 @@ def keyed_record_schema(fields: list[dict], name: str = "EmployeeRecord",
 
 EMPLOYEE_RECORD_SCHEMA = keyed_record_schema(EMPLOYEE_FIELDS)
 
+# The same record with the time of its update.
+EMPLOYEE_UPDATE_SCHEMA = keyed_record_schema(
+    [{"name": "updated_at", "type": {"type": "long", "logicalType": "timestamp-micros"}}, *EMPLOYEE_FIELDS], "EmployeeUpdate")
+
 
 def write_avro(df: DataFrame, path: str, schema_json: str, mode: str = "errorifexists") -> None:
     df.write.format(AVRO_FORMAT).option("avroSchema", schema_json).mode(mode).save(path)
@@ -55,3 +63,19 @@ def read_avro(spark: SparkSession, path: str, schema_json: str | None = None) ->
     if schema_json:
         reader = reader.option("avroSchema", schema_json)
     return reader.load(path)
+
+
+def start_avro_sink(records: DataFrame, path: str, schema_json: str, checkpoint: str, available_now: bool = False,
+                    name: str | None = None) -> StreamingQuery:
+    """Publish a stream as Avro files; the sink's own log lists the files of finished batches, so a stop repeats nothing."""
+    return runner.start(records, checkpoint, available_now=available_now, name=name, sink_format=AVRO_FORMAT, path=path,
+                        options={"avroSchema": schema_json})
+
+
+def read_avro_stream(spark: SparkSession, path: str, schema: StructType, schema_json: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Avro files as they appear; ``schema`` has the columns of the reader schema ``schema_json``."""
+    reader = spark.readStream.format(AVRO_FORMAT).schema(schema).option("avroSchema", schema_json)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

@@ -23,10 +23,12 @@ from tributary.functions.time import parse_duration, utc_date
 from tributary.operators import ticks as tk
 from tributary.operators.lines import employees_at_locations, parse_employees, parse_locations
 from tributary.operators.scans import running_max_before
+from tributary.operators.staff import EMPLOYEE_COLUMNS, changed_fields, conform, merged_ranges, value_ranges
 from tributary.operators.transactions import INSTALMENT_THRESHOLD, parse_transactions
 from tributary.operators.upserts import merge_add, merge_latest
 from tributary.operators.words import token_occurrences
-from tributary.schemas import BINARY_ENVELOPE, TEXT_ENVELOPE
+from tributary.schemas import BINARY_ENVELOPE, EMPLOYEE_UPDATE, TEXT_ENVELOPE
+from tributary.sources.avro import EMPLOYEE_UPDATE_SCHEMA, read_avro_stream, start_avro_sink
 from tributary.sources.files import DONE_SUFFIX, SOURCE_PREFIX, file_name, lines_of_files, read_text_files_stream
 from tributary.sources.topics import (RECORD_ID, append_new_records, read_topic_stream, rows_before_batch, touched_partitions,
                                       with_offset_block)
@@ -372,3 +374,43 @@ def start_latest_transactions(spark: SparkSession, card_log: str, table: str, ch
 
     return runner.start(rows, checkpoint, write, output_mode="update", available_now=available_now,
                         name="latest_transactions")
+
+
+def start_staff_publication(spark: SparkSession, records: str, topic: str, quarantine: str, checkpoint: str,
+                            available_now: bool = False,
+                            max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Publish conforming staff records as Avro, and set the others aside with a reason; two queries, each with a checkpoint."""
+    checked = conform(read_topic_stream(spark, records, _log_schema(spark, records), max_files_per_trigger))
+    unnamed = F.when(F.col("key").isNull() | F.col("updated_at").isNull(), F.lit("missing_key"))
+    checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", unnamed))
+    published = start_avro_sink(
+        checked.where("reject_reason IS NULL").select("updated_at", *EMPLOYEE_COLUMNS), topic, EMPLOYEE_UPDATE_SCHEMA,
+        checkpoint + "/published", available_now, "staff_published")
+    rejected = runner.start(checked.where("reject_reason IS NOT NULL"), checkpoint + "/rejected", available_now=available_now,
+                            name="staff_rejected", path=quarantine)
+    return published, rejected
+
+
+def start_staff_changes(spark: SparkSession, topic: str, updates: str, changelog: str, checkpoint: str,
+                        available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Log which fields each update of an employee changed, from the Avro topic.
+
+    An update that arrives late changes the row after it too, so both are written again; of the rows of an update, the one
+    with the greatest ``batch_id`` holds.  ``updates`` keeps the values of each update, written batch by batch.  A batch reads
+    there what earlier ones had of its employees, so it gives the same rows when it runs again.
+    """
+    log_changes, keep = sinks.batch_overwriter(changelog), sinks.batch_overwriter(updates)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = merged_ranges(value_ranges(batch)).persist()
+        try:
+            earlier = rows_before_batch(batch.sparkSession, updates, fresh.schema, batch_id).drop("batch_id").join(
+                fresh.select("key").distinct(), "key", "left_semi")
+            both = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            log_changes(changed_fields(merged_ranges(both, "is_new"), "is_new"), batch_id)
+            keep(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return runner.start(read_avro_stream(spark, topic, EMPLOYEE_UPDATE, EMPLOYEE_UPDATE_SCHEMA, max_files_per_trigger),
+                        checkpoint, write, available_now=available_now, name="staff_changes")

@@ -12,9 +12,9 @@ BatchFn = Callable[[DataFrame, int], None]
 
 def start(df: DataFrame, checkpoint: str, batch_fn: BatchFn | None = None, output_mode: str = "append",
           available_now: bool = False, processing_time: str | None = None, name: str | None = None,
-          sink_format: str | None = None, path: str | None = None) -> StreamingQuery:
-    """Start ``df`` with a checkpoint, into ``batch_fn`` or a file sink."""
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+          sink_format: str | None = None, path: str | None = None, options: dict[str, str] | None = None) -> StreamingQuery:
+    """Start ``df`` with a checkpoint, into ``batch_fn`` or a file sink with its ``options``."""
+    writer = df.writeStream.options(**(options or {})).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     if available_now:
