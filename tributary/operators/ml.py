@@ -24,20 +24,23 @@ def _nearest(points: list[str], centres: list[tuple[float, ...]]) -> F.Column:
 
 
 def converged_kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 7,
-                     max_rounds: int = 200) -> tuple[DataFrame, list[tuple[float, ...]]]:
+                     starts: int = 5) -> tuple[DataFrame, list[tuple[float, ...]]]:
     """Cluster ``points`` into ``k`` non-empty groups at a fixed point of Lloyd's algorithm.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd rounds
     then repeat until the centres are the means of their members, so every
-    point is nearest to its own centre.  Each round is one distributed pass;
+    point is nearest to its own centre, however many rounds that takes.  If a
+    group gets empty, other first centres are tried, up to ``starts`` times in
+    all; points with fewer than ``k`` different places have no such clusters.
+    Each round is one distributed pass;
     only the ``k`` centres reach the driver.  ``points`` should be cached or
     checkpointed by the caller.
     """
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
-    for attempt in range(5):
+    for attempt in range(starts):
         model = KMeans(k=k, seed=seed + attempt, featuresCol="_features", maxIter=50, tol=0.0).fit(vec)
         centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-        for _ in range(max_rounds):
+        while True:
             assigned = points.withColumn("segment", _nearest(cols, centres))
             rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
             means = {r["segment"]: tuple(float(r[c]) for c in cols) for r in rows}
@@ -49,7 +52,7 @@ def converged_kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 7,
                    for old, mean in zip(centres, new, strict=True) for a, b in zip(old, mean, strict=True)):
                 return assigned, centres
             centres = new
-    raise RuntimeError("k-means did not reach a fixed point with all groups non-empty")
+    raise ValueError(f"found no {k} non-empty groups from {starts} starts")
 
 
 ACCEPTANCE_FEATURES = ["log_amount", "log_prior_txns", "log_prior_candidates", "log_prior_total", "recency_days"]
