@@ -56,6 +56,23 @@ def test_contaminated_documents_go(spark):
     assert benchmark_passages(spark, docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_as_whole_words_and_drop_nothing(spark):
+    docs = spark.createDataFrame([(1, "Paris, not Parish; PARIS"), (2, "comparison"), (3, "paris")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Paris"), (8, ""), (9, "paris")], "item_id long, text string")
+    found = {tuple(r) for r in benchmark_passages(spark, docs, items).collect()}
+    assert found == {(d, i, s, s + 5, 0) for d, s in ((1, 0), (1, 19), (3, 0)) for i in (7, 9)}
+    assert drop_contaminated(spark, docs, items).count() == 3
+
+
+def test_repeated_characters_are_counted_piece_by_piece(monkeypatch):
+    code = ["if ready:\n" + " " * 60 + f"start({i})" for i in range(5)]
+    text = " " * 200 + code[4] + " " * 200
+    whole = ItemIndex.of(list(range(5)), code).passages(text)
+    monkeypatch.setattr("tributary.llm.decontaminate.PAIRS_AT_ONCE", 1000)
+    assert ItemIndex.of(list(range(5)), code).passages(text) == whole
+    assert (4, 200, 200 + len(code[4]), 0) in whole
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = document_toxicity(spark, folder)

@@ -25,6 +25,8 @@ Q = 12
 EDIT_RATE = 0.05
 #: Items are searched for in blocks of about this many characters, so that what is broadcast stays small.
 BLOCK_CHARS = 1_000_000
+#: Shared q-grams that are counted at a time; repeated characters can share very many with an item.
+PAIRS_AT_ONCE = 4_000_000
 _TABLE_BITS = 22
 
 
@@ -55,7 +57,10 @@ def banded_ends(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, i
 
 @dataclass
 class ItemIndex:
-    """The q-grams of a block of items: sorted hashes, each with the item and position it comes from."""
+    """The q-grams of a block of items: sorted hashes, each with the item and position it comes from.
+
+    ``short`` has the items without a q-gram: by length and characters, their numbers.
+    """
 
     ids: list
     items: list[np.ndarray]
@@ -64,11 +69,17 @@ class ItemIndex:
     owner: np.ndarray
     place: np.ndarray
     known: np.ndarray
+    short: dict[int, dict[bytes, list[int]]]
 
     @cached_property
     def least(self) -> int:
         """The fewest shared q-grams that are enough for any item."""
-        return min(len(codes) + 1 - Q * (int(k) + 1) for codes, k in zip(self.items, self.budgets, strict=True))
+        return min((len(codes) + 1 - Q * (int(k) + 1) for codes, k in zip(self.items, self.budgets, strict=True) if len(codes) >= Q),
+                   default=1)
+
+    @cached_property
+    def longest(self) -> int:
+        return max(len(codes) for codes in self.items)
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> ItemIndex:
@@ -78,41 +89,63 @@ class ItemIndex:
         order = np.argsort(grams, kind="stable")
         known = np.zeros(1 << _TABLE_BITS, dtype=bool)
         known[grams >> np.uint32(32 - _TABLE_BITS)] = True
+        short: dict[int, dict[bytes, list[int]]] = {}
+        for i, codes in enumerate(items):
+            if 0 < len(codes) < Q:
+                short.setdefault(len(codes), {}).setdefault(codes.tobytes(), []).append(i)
         return cls(ids, items, np.array([edit_budget(len(codes)) for codes in items]), grams[order],
                    np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order],
-                   np.concatenate([np.arange(len(h)) for h in hashes])[order], known)
+                   np.concatenate([np.arange(len(h)) for h in hashes])[order], known, short)
 
-    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and diagonal of each q-gram that the text shares with an item."""
+    def shared(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Item and diagonal of each q-gram that the text shares with an item, in pieces of bounded size."""
         hashes = gram_hashes(codes, (Q,))[Q]
         at = np.flatnonzero(self.known[hashes >> np.uint32(32 - _TABLE_BITS)])
         low, high = (np.searchsorted(self.grams, hashes[at], side) for side in ("left", "right"))
-        counts = high - low
-        which = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.owner[which], np.repeat(at, counts) - self.place[which]
+        ends = np.cumsum(high - low)
+        if not len(ends) or ends[-1] < self.least:
+            return
+        cuts = np.unique(np.searchsorted(ends, np.arange(PAIRS_AT_ONCE, ends[-1], PAIRS_AT_ONCE)))
+        for part in np.split(np.arange(len(at)), cuts):
+            counts = high[part] - low[part]
+            which = np.repeat(low[part] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            yield self.owner[which], np.repeat(at[part], counts) - self.place[which]
 
     def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Item and first diagonal of each band with as many shared q-grams as the edit budget asks for."""
-        owner, diagonal = self.shared(codes)
-        if not len(owner):
-            return
-        budget = self.budgets[owner]
+        span = len(codes) + self.longest + 2
+        bands = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))] * 2
+        for owner, diagonal in self.shared(codes):
+            wide = self.budgets[owner] + 1
+            for shift in (0, 1):  # Each run of budget + 1 diagonals lies whole in a band of one of the two grids.
+                band = (diagonal + wide * shift) // (2 * wide) + self.longest
+                keys, counts = np.unique(owner * span + band, return_counts=True)
+                if len(bands[shift][0]):
+                    keys, where = np.unique(np.concatenate([bands[shift][0], keys]), return_inverse=True)
+                    counts = np.bincount(where, np.concatenate([bands[shift][1], counts])).astype(np.int64)
+                bands[shift] = keys, counts
         found = set()
-        if len(owner) < self.least:
-            return
-        for shift in (0, 1):  # Each run of budget + 1 diagonals lies whole in a band of one of the two grids.
-            band = (diagonal + (budget + 1) * shift) // (2 * (budget + 1))
-            low = int(band.min())
-            keys, counts = np.unique(owner * (int(band.max()) - low + 1) + band - low, return_counts=True)
+        for shift, (keys, counts) in enumerate(bands):
             enough = counts >= self.least
             for key, count in zip(keys[enough], counts[enough], strict=True):
-                item, number = divmod(int(key), int(band.max()) - low + 1)
-                number += low
+                item, number = divmod(int(key), span)
                 wide = int(self.budgets[item]) + 1
                 if count >= len(self.items[item]) + 1 - Q * wide:
-                    found.add((int(item), int(number) * 2 * wide - wide * shift))
+                    found.add((item, (number - self.longest) * 2 * wide - wide * shift))
         yield from sorted(found)
 
+    def short_passages(self, text: str, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Items without a q-gram where they stand as whole words, unchanged."""
+        for length, items in self.short.items():
+            wanted = [gram_hashes(np.frombuffer(item, dtype=np.uint32), (length,))[length][0] for item in items]
+            last = 0
+            for start in np.flatnonzero(np.isin(gram_hashes(codes, (length,))[length], wanted)).tolist():
+                end = start + length
+                same = items.get(codes[start:end].tobytes(), ())
+                if same and start >= last and not text[start - 1:start].isalnum() and not text[end:end + 1].isalnum():
+                    last = end
+                    yield from ((item, start, end, 0) for item in same)
+
     def passages(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """``item, start, end, edits`` of each verified passage; of overlapping ones of an item, the closest."""
         codes = folded_codes(text)
@@ -137,13 +170,13 @@ class ItemIndex:
         for item, start, end, edits in sorted(set(best), key=lambda x: (x[0], x[3], x[1])):
             if all(item != i or end <= s or start >= e for i, s, e, _ in kept):
                 kept.append((item, start, end, edits))
-        return kept
+        return [*kept, *self.short_passages(text or "", codes)]
 
 
 def _item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of the items long enough to have a q-gram, a block at a time."""
+    """Indexes of the items that have a text, a block at a time."""
     ids, texts, size = [], [], 0
-    for row in items.where(F.length("text") >= Q).toLocalIterator():
+    for row in items.where("length(text) > 0").toLocalIterator():
         ids.append(row["item_id"])
         texts.append(row["text"])
         size += len(row["text"])
@@ -160,7 +193,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, i
 
     ``items`` has ``item_id`` and ``text``.  A passage may differ from its item by an edit for each 20 characters; A to Z
     count as lower case and all white space as spaces.  ``start`` and ``end`` are code points, the end exclusive.  Items
-    of fewer than 12 characters and null texts match nothing, rows without an id are left out, and rows that repeat an id
+    of fewer than 12 characters are found only as whole words; null and empty texts match nothing, rows without an id are left out, and rows that repeat an id
     are searched one by one.  Without items or documents the result is empty.
     """
     distribute_package(spark)
@@ -188,9 +221,14 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, i
     return found.withColumnRenamed("id", id_col)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents without those that hold a benchmark passage; all columns stay, and so do rows without an id."""
-    return docs.join(benchmark_passages(spark, docs, items, id_col).select(id_col).distinct(), id_col, "left_anti").select(
+def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
+                      least_chars: int = Q) -> DataFrame:
+    """The documents without those that hold a benchmark passage; all columns stay, and so do rows without an id.
+
+    Items shorter than ``least_chars``, such as the answer "yes", do not count: clean texts have them too.
+    """
+    long_enough = items.where(F.length("text") >= least_chars)
+    return docs.join(benchmark_passages(spark, docs, long_enough, id_col).select(id_col).distinct(), id_col, "left_anti").select(
         *docs.columns)
 
 
