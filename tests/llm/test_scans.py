@@ -5,6 +5,7 @@ import string
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.llm.decontaminate import ItemIndex, benchmark_passages, drop_contaminated, edit_budget
 from tributary.llm.licenses import DOCUMENTS_WITH_NOTICE_SQL, document_licenses, license_notices
@@ -127,6 +128,17 @@ def test_without_labelled_secrets_nothing_is_random(spark):
     assert secret_spans(spark, docs.limit(0), fit_random_strings(spark, docs.limit(0))).count() == 0
 
 
+def test_random_strings_are_learned_from_every_document(spark):
+    """Few of many documents have a secret: those that come last when ids are ordered by hash."""
+    ids = spark.range(20_100).select(F.col("id").alias("doc_id"))
+    last = {r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(100).collect()}
+    rng = random.Random(3)  # secrets made up for the test
+    rows = [(i, "secret=" + "".join(rng.choices(string.ascii_letters + string.digits, k=40)) if i in last else "ordinary_words in a line")
+            for i in range(20_100)]
+    model = fit_random_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.score("".join(rng.choices(string.ascii_letters + string.digits, k=32))) >= model.least
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     rng = random.Random(2)
     words = ["customer", "account", "service", "message", "window", "average", "stream", "location"]

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
@@ -32,8 +33,6 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Runs that ordinary identifiers are learned from.
 IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 KINDS = ("assign", "access", "hex", "random")
-#: At most this many documents, those with the smallest hash of their id, give the labelled strings.
-SAMPLE_DOCUMENTS = 20_000
 #: Pairs of characters count as seen so often already, shared out as in both models together, so that rare ones decide little.
 PRIOR_PAIRS = 40.0
 #: Held-out strings are at least so long.  At most this part of the ordinary ones may be called random.
@@ -70,6 +69,9 @@ def overlap_test(spans: list[tuple[int, str, int]]) -> Callable[[int, int], bool
 def labelled_strings(text: str) -> Iterator[tuple[str, int]]:
     """Values that the fixed patterns take for secrets (1), and the other identifiers of a text (0)."""
     spans = fixed_spans(text)
+    if not spans:
+        yield from ((value, 0) for value in IDENTIFIER.findall(text))
+        return
     for start, kind, end in spans:
         value = ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
         yield value, 1
@@ -112,26 +114,27 @@ def held_out(value: str) -> bool:
     return crc32(value.encode()) % 4 == 0
 
 
-def fit_random_strings(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> RandomStringModel:
-    """Train both Markov models on strings that the fixed patterns label, from a bounded sample of the documents.
+def fit_random_strings(spark: SparkSession, docs: DataFrame, text_col: str = "text") -> RandomStringModel:
+    """Train both Markov models on the strings that the fixed patterns label in all documents.
 
     A quarter of the strings is held out to set the limit.  Where nothing is labelled a secret, no string counts as random.
     """
     distribute_package(spark)
-    chosen = docs.select(id_col).where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS)
+    texts = docs.select(text_col)
+
+    def strings(batch: pa.RecordBatch) -> Counter[tuple[str, int]]:
+        return Counter(chain.from_iterable(labelled_strings(text.as_py() or "") for text in batch.column(0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 128 * 128), dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                for value, label in labelled_strings(text.as_py() or ""):
-                    if not held_out(value):
-                        np.add.at(counts[label], transitions(value), 1)
+            for (value, label), n in strings(batch).items():
+                if not held_out(value):
+                    np.add.at(counts[label], transitions(value), n)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts.reshape(-1)[seen])], ["pair", "n"])
 
-    sample = docs.join(F.broadcast(chosen), id_col, "left_semi").select(text_col)
-    found = sample.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(2 * 128 * 128)
     counts[found["pair"]] = found["n"]
     counts = counts.reshape(2, 128, 128)
@@ -143,13 +146,16 @@ def fit_random_strings(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     model = RandomStringModel((random - ordinary).reshape(-1), np.inf)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = Counter()
         for batch in batches:
-            strings = (s for text in batch.column(0) for s in labelled_strings(text.as_py() or ""))
-            scores = [round(model.score(value), 2) for value, label in strings
-                      if label == 0 and len(value) >= HELD_OUT_LENGTH and held_out(value)]
-            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], ["score"])
-
-    limit = sample.mapInArrow(score, "score double").agg(F.percentile("score", F.lit(1 - FALSE_ALARMS))).first()[0]
+            for (value, label), n in strings(batch).items():
+                if label == 0 and len(value) >= HELD_OUT_LENGTH and held_out(value):
+                    scores[round(model.score(value), 2)] += n
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(scores), pa.float64()), pa.array(list(scores.values()), pa.int64())], ["score", "n"])
+
+    limit = texts.mapInArrow(score, "score double, n long").agg(
+        F.percentile("score", F.lit(1 - FALSE_ALARMS), F.col("n"))).first()[0]
     return RandomStringModel(model.ratios, max(LEAST_RATIO, limit or 0.0))
 
 
