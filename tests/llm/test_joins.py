@@ -71,6 +71,20 @@ def test_a_template_with_own_text_on_each_page_forms_few_pairs(spark, monkeypatc
     assert sum(compared) < 3 * len(pages)
 
 
+def test_only_what_may_match_is_shuffled(spark):
+    texts = [(i, " ".join(f"w{i}-{k}" for k in range(60))) for i in range(100)]
+    texts += [(100 + i, texts[i][1] + " end") for i in range(5)]
+    docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    sets = setjoin._rarest_first(spark, docs, 5, 80)
+    places = setjoin._without_own_shingles(spark, sets).select("id", F.posexplode("first").alias("place", "shingle"))
+    all_places = sets.select("id", F.posexplode("first").alias("place", "shingle"))
+    shared = all_places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = {tuple(r) for r in all_places.join(shared, "shingle").select("id", "place", "shingle").collect()}
+    assert {tuple(r) for r in places.where("shingle IS NOT NULL").collect()} == wanted
+    assert 0 < len({i for i, _, _ in wanted}) <= 10
+    assert {r.id for r in setjoin._with_ids(spark, docs, docs.where("id IN (3, 103)").select("id")).collect()} == {3, 103}
+
+
 def test_repeated_and_missing_ids_and_long_texts(spark):
     long = " ".join(f"w{k}" for k in range(50_000))
     rows = [(1, long), (2, long + " end"), (2, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, long), (4, None)]

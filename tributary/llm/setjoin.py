@@ -19,6 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from tributary.session import distribute_package
 #: Cells of the frequency table, one byte each where it is broadcast, whatever the size of the corpus.
 CELLS = 1 << 22
 SLICES = 64
+#: Bits of a filter that is broadcast to leave rows out before they are shuffled.
+FILTER_BITS = 1 << 27
 #: Sets above this size are never cut into subsets; a set of this size has about ten thousand.
 LARGEST_SMALL = 22
 #: So many comparisons with one document are made by one task at most.
@@ -84,14 +87,15 @@ def _frequency_table(spark: SparkSession, docs: DataFrame, width: int) -> np.nda
         if waiting:
             counts += np.bincount(np.concatenate(waiting), minlength=CELLS).astype(np.uint32)
         for k, part in enumerate(counts.reshape(SLICES, per_slice)):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())],
-                                             ["slice", "counts"])
+            packed = pa.compress(part.tobytes(), codec="zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([packed], pa.binary())], ["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
             for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[k] = totals.get(k, 0) + np.frombuffer(part.as_py(), dtype=np.uint32).astype(np.int64)
+                counts = pa.decompress(part.as_py(), decompressed_size=4 * per_slice, codec="zstd", asbytes=True)
+                totals[k] = totals.get(k, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
         for k, total in totals.items():
             level = np.floor(2 * np.log2(total + 1)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([level.tobytes()], pa.binary())],
@@ -105,13 +109,14 @@ def _frequency_table(spark: SparkSession, docs: DataFrame, width: int) -> np.nda
 
 
 def _rarest_first(spark: SparkSession, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id, size, same, first``: the size and a digest of each document's set, and the rarest shingles of its prefix."""
+    """``id, size, same, first, whole``: the size and a digest of each document's set, the rarest shingles of its prefix, and
+    all of a set that may be cut into subsets."""
     distribute_package(spark)
     levels = spark.sparkContext.broadcast(_frequency_table(spark, docs, width))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, first = [], [], []
+            sizes, digests, first, whole = [], [], [], []
             for text in batch.column("text"):
                 own = shingle_set(text.as_py(), width)
                 level = levels.value[(own % np.uint64(CELLS)).astype(np.int64)]
@@ -119,12 +124,65 @@ def _rarest_first(spark: SparkSession, docs: DataFrame, width: int, percent: int
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 first.append(own[order].view(np.int64))
+                whole.append(own.view(np.int64) if len(own) <= LARGEST_SMALL else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(first, pa.list_(pa.int64()))], ["id", "size", "same", "first"])
+                 pa.array(first, pa.list_(pa.int64())), pa.array(whole, pa.list_(pa.int64()))],
+                ["id", "size", "same", "first", "whole"])
 
     return docs.select("id", "text").mapInArrow(
-        sets, f"id {dict(docs.dtypes)['id']}, size long, same binary, first array<long>")
+        sets, f"id {dict(docs.dtypes)['id']}, size long, same binary, first array<long>, whole array<long>")
+
+
+def _filter_of(spark: SparkSession, hashes: DataFrame) -> Broadcast[bytes]:
+    """A compressed bitmap in which :func:`_may_hold` finds each value of the only column, and few others."""
+    bit = F.pmod(hashes[0], F.lit(FILTER_BITS)) + 1
+    bits = hashes.distinct().select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
+    table = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect():
+        table[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return spark.sparkContext.broadcast(pa.compress(table.tobytes(), codec="zstd", asbytes=True))
+
+
+def _unpacked(held: Broadcast[bytes]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(held.value, decompressed_size=FILTER_BITS // 8, codec="zstd"), dtype=np.uint8)
+
+
+def _may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % FILTER_BITS
+    return (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def _without_own_shingles(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """``sets`` with null in place of most shingles that no other document has in its prefix.
+
+    Reads ``sets`` twice.  Nearly all of their shingles are such, so storing them would take far more room than the rest.
+    """
+    shared = sets.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    held = _filter_of(spark, shared.select("shingle"))
+
+    def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _unpacked(held)
+        for batch in batches:
+            first = batch.column("first")
+            shingles = first.values.to_numpy(zero_copy_only=False)
+            rest = pa.ListArray.from_arrays(first.offsets, pa.array(shingles, pa.int64(), mask=~_may_hold(table, shingles)))
+            yield batch.set_column(batch.schema.get_field_index("first"), "first", rest)
+
+    return sets.mapInArrow(clear, sets.schema)
+
+
+def _with_ids(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of these ids, and few others."""
+    held = _filter_of(spark, ids.select(F.xxhash64("id")))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _unpacked(held)
+        for batch in batches:
+            found = _may_hold(table, batch.column("hash").to_numpy())
+            yield batch.select(["id", "text"]).filter(pa.array(found, pa.bool_()))
+
+    return docs.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(keep, f"id {dict(docs.dtypes)['id']}, text string")
 
 
 def _similar(spark: SparkSession, docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -132,6 +190,7 @@ def _similar(spark: SparkSession, docs: DataFrame, pairs: DataFrame, width: int,
 
     The text of ``a`` travels once for every :data:`COMPARISONS` partners, ahead of theirs.
     """
+    docs = _with_ids(spark, docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARISONS).cast("int").alias("parts"))
     ahead = tasks.join(docs.withColumnRenamed("id", "a"), "a").select(
         "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b"), F.lit(0).alias("turn"), "text")
@@ -157,19 +216,19 @@ def _similar(spark: SparkSession, docs: DataFrame, pairs: DataFrame, width: int,
     return rows.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _small_set_links(spark: SparkSession, docs: DataFrame, single: DataFrame, largest: int, width: int, percent: int) -> DataFrame:
+def _small_set_links(spark: SparkSession, single: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` among small sets: of all that share a subset, each to the first whose size makes them similar."""
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(batch.column("text")):
-                own = shingle_set(text.as_py(), width)
-                for other, keys in subset_keys(own, percent) if len(own) <= largest else ():
+            for i, whole in enumerate(batch.column("whole")):
+                own = whole.values.to_numpy().view(np.uint64)
+                for other, keys in subset_keys(own, percent):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("id").take(pa.array(np.full(len(keys), i))), pa.array(keys.view(np.int64)),
                          pa.array(np.full(len(keys), len(own) <= other))], ["id", "subset", "lesser"])
 
-    rows = docs.join(single.where(F.col("size") <= largest).select("id"), "id", "left_semi").select("id", "text").mapInArrow(
-        subsets, f"id {dict(docs.dtypes)['id']}, subset long, lesser boolean")
+    rows = single.select("id", "whole").mapInArrow(
+        subsets, f"id {dict(single.dtypes)['id']}, subset long, lesser boolean")
     rows = saved(spark, rows, "subsets")
     first = rows.groupBy("subset").agg(F.min(F.when(F.col("lesser"), F.col("id"))).alias("a"), F.count("*").alias("n")).where(
         "n > 1 AND a IS NOT NULL").drop("n")
@@ -200,11 +259,15 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
     Other columns are ignored, and an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    sets = saved(spark, _rarest_first(spark, docs, width, percent), "shingle-sets")
+    sets = saved(spark, _without_own_shingles(spark, _rarest_first(spark, docs, width, percent)), "shingle-sets")
     classes = saved(spark, sets.where("size > 0").groupBy("same").agg(F.min("id").alias("a"), F.count("*").alias("copies")), "equal-sets")
     copies = classes.where("copies > 1").select("same", "a")
-    single = sets.join(classes.select(F.col("a").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
-    entries = single.select("id", "size", F.posexplode("first").alias("place", "shingle"))
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        return rows.join(classes.select(F.col("a").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
+
+    entries = saved(spark, one_of_each(sets).select(
+        "id", "size", F.posexplode("first").alias("place", "shingle")).where("shingle IS NOT NULL"), "places")
     shared = saved(spark, entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
     lists = saved(spark, entries.join(shared, "shingle"), "inverted-lists")
     # The member for which a shared shingle comes earliest has the fewest of its own, so it is similar to most others.
@@ -215,7 +278,7 @@ def similar_set_components(spark: SparkSession, docs: DataFrame, id_col: str = "
         return F.expr(f"{100 + percent} * least(size - place, {other}size - {other}place) >= {percent} * (size + {other}size) "
                       f"AND greatest(size, {other}size) > {small}")
 
-    by_subset = _small_set_links(spark, docs, single, small, width, percent)
+    by_subset = _small_set_links(spark, one_of_each(sets.where(F.col("size") <= small)), percent)
     by_list = members.where("id <> hub.id").where(possible("hub.")).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
     first = saved(spark, by_subset.unionByName(by_list).distinct(), "first-pairs")
     equal = sets.select("id", "same").join(copies, "same").where("a <> id").select("a", F.col("id").alias("b")).distinct()
